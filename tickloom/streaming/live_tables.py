@@ -1,0 +1,162 @@
+"""Tables that are brought up to date after every batch, however late its rows are.
+
+Without a watermark a state store would grow for ever. Here the table is the state: a batch
+is aggregated on its own and merged into the partitions that it touches. The table records
+the batch number in the same commit, so a replayed batch is not counted twice.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.market import (
+    CANDLE_SECONDS,
+    is_usable_trade,
+    notional,
+    rollup_aggregates,
+    trade_date,
+    trade_period,
+)
+from tickloom.functions.times import MINUTE, period_start, plus_seconds
+from tickloom.operators.messages import latest_versions, parse_candles
+from tickloom.operators.ranking import top_rows
+from tickloom.schemas import CANDLE, CANDLE_VALUES, DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from tickloom.session import cached
+from tickloom.sources.candle_table import candle_table
+from tickloom.sources.keyed_table import KeyedTable
+from tickloom.streaming.runtime import Job
+
+_REVISABLE_CANDLE = record(CANDLE, notional=DOUBLE, open_offset=LONG, close_offset=LONG)
+_MINUTE_CANDLE = record(record(symbol=STRING, minute_start=TIMESTAMP), CANDLE_VALUES, candles=LONG)
+_PRINT = record(trade_time=LONG, log_offset=LONG, price=DOUBLE)
+_TICKER = record(
+    symbol=STRING,
+    trade_date=DATE,
+    first=_PRINT,
+    last=_PRINT,
+    day_high=DOUBLE,
+    day_low=DOUBLE,
+    day_volume=DOUBLE,
+    day_trades=LONG,
+)
+
+
+def revised_candles_job(trades: DataFrame, folder: str, width_s: int = CANDLE_SECONDS) -> Job:
+    """Keep candles that show open windows at once and take in trades of any age."""
+    start = trade_period(width_s)
+    one_trade_candles = trades.where(is_usable_trade()).select(
+        "symbol",
+        start.alias("window_start"),
+        plus_seconds(start, width_s).alias("window_end"),
+        notional().alias("notional"),
+        F.col("quantity").alias("volume"),
+        F.lit(1).alias("trade_count"),
+        *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
+        *(F.col("log_offset").alias(name) for name in ("open_offset", "close_offset")),
+    )
+    table = _revisable_table(trades.sparkSession, folder)
+    return _folding_job(one_trade_candles, _fold_candles, table, folder)
+
+
+def revised_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """The candles of :func:`revised_candles_job` that have volume."""
+    return _revisable_table(spark, folder).read().where(F.col("volume") != 0).select(*CANDLE.names)
+
+
+def ticker_job(trades: DataFrame, folder: str) -> Job:
+    """Keep each symbol's last price and the open, high, low and volume of its latest day."""
+    one_trade_days = trades.where(is_usable_trade()).select(
+        "symbol",
+        trade_date().alias("trade_date"),
+        *(F.struct(*_PRINT.names).alias(name) for name in ("first", "last")),
+        *(F.col("price").alias(name) for name in ("day_high", "day_low")),
+        F.col("quantity").alias("day_volume"),
+        F.lit(1).alias("day_trades"),
+    )
+    table = _ticker_table(trades.sparkSession, folder)
+    return _folding_job(one_trade_days, _fold_days, table, folder)
+
+
+def ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of :func:`ticker_job`."""
+    days = _ticker_table(spark, folder).read()
+    return days.select(
+        "symbol",
+        "trade_date",
+        F.col("last.price").alias("last_price"),
+        F.col("last.trade_time").alias("last_trade_time"),
+        F.col("first.price").alias("day_open"),
+        "day_high",
+        "day_low",
+        "day_volume",
+        "day_trades",
+    )
+
+
+def minute_rollup_job(messages: DataFrame, folder: str) -> Job:
+    """Keep one-minute candles made of the latest version of each candle in the log.
+
+    A replaced high or low cannot be subtracted, so the candles are stored as well, and the
+    minutes that a batch touches are computed from them again.
+    """
+    spark = messages.sparkSession
+    candles, minutes = candle_table(spark, f"{folder}/candles"), _minute_table(spark, folder)
+    minute = period_start("window_start", MINUTE).alias("minute_start")
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        with cached(latest_versions(batch)) as changed:
+            candles.upsert(changed)
+            members = candles.read_around(changed).select("*", minute)
+            affected = members.join(changed.select("symbol", minute), minutes.key, "left_semi")
+            minutes.upsert(affected.groupBy(*minutes.key).agg(*rollup_aggregates()))
+
+    parsed = parse_candles(messages).drop("message")
+    return Job(spark, parsed.writeStream.foreachBatch(refresh), folder)
+
+
+def minute_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of :func:`minute_rollup_job`."""
+    return _minute_table(spark, folder).read().select(*_MINUTE_CANDLE.names)
+
+
+def _folding_job(
+    parts: DataFrame, fold: Callable[[DataFrame], DataFrame], table: KeyedTable, folder: str
+) -> Job:
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_applied(batch_id):
+            table.merge(fold(batch), lambda stored, new: fold(stored.unionByName(new)), batch_id)
+
+    return Job(parts.sparkSession, parts.writeStream.foreachBatch(absorb), folder)
+
+
+def _fold_candles(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "window_start", "window_end").agg(
+        F.try_divide(F.sum("notional"), F.sum("volume")).alias("vwap"),
+        *(F.sum(name).alias(name) for name in ("notional", "volume", "trade_count")),
+        *(F.min(name).alias(name) for name in ("low", "open_offset")),
+        *(F.max(name).alias(name) for name in ("high", "close_offset")),
+        F.min_by("open", "open_offset").alias("open"),
+        F.max_by("close", "close_offset").alias("close"),
+    )
+
+
+def _fold_days(parts: DataFrame) -> DataFrame:
+    days = parts.groupBy("symbol", "trade_date").agg(
+        *(F.min(name).alias(name) for name in ("first", "day_low")),
+        *(F.max(name).alias(name) for name in ("last", "day_high")),
+        *(F.sum(name).alias(name) for name in ("day_volume", "day_trades")),
+    )
+    return top_rows(days, ["symbol"], [F.desc("trade_date")], 1)
+
+
+def _revisable_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return candle_table(spark, f"{folder}/candles", _REVISABLE_CANDLE)
+
+
+def _ticker_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/ticker", _TICKER, ["symbol"])
+
+
+def _minute_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return candle_table(spark, f"{folder}/minutes", _MINUTE_CANDLE, "minute_start")
