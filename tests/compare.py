@@ -50,10 +50,12 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, absolute: float = 1e-1
     got, wanted = tuples(actual), tuples(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for row, wanted_row in zip(got, wanted):
-        agree = row == wanted_row or all(
-            _same(a, b, rel, absolute) for a, b in zip(row, wanted_row, strict=True)
-        )
-        assert agree, f"{row} instead of {wanted_row}"
+        assert same_row(row, wanted_row, rel, absolute), f"{row} instead of {wanted_row}"
+
+
+def same_row(first: tuple, second: tuple, rel: float = 1e-9, absolute: float = 1e-12) -> bool:
+    values = zip(first, second)
+    return len(first) == len(second) and all(_same(a, b, rel, absolute) for a, b in values)
 
 
 def _sort_key(value) -> tuple:

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.functions.times import HOUR, plus_seconds, utc_date, utc_hour
 from tickloom.operators.audits import constraint_violations
@@ -13,6 +13,7 @@ from tickloom.sources.keyed_table import KeyedTable
 
 RECENT_DAYS = 3
 
+STORED_CANDLE = StructType([StructField(c.name, c.dataType, nullable=False) for c in CANDLE])
 HOURLY_CANDLE = record(CANDLE, candles=LONG)
 
 
@@ -21,7 +22,7 @@ class ConstraintError(ValueError):
 
 
 def candle_table(
-    spark: SparkSession, path: str, schema: StructType = CANDLE, time: str = "window_start"
+    spark: SparkSession, path: str, schema: StructType = STORED_CANDLE, time: str = "window_start"
 ) -> KeyedTable:
     """Candles keyed by symbol and ``time``, partitioned by UTC date.
 

@@ -30,6 +30,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._child(inside)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last entry, in sorted order, whose path matches a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._child(name))
 

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.schemas import STRING, record
 from tickloom.session import cached
@@ -42,7 +42,8 @@ class Version(NamedTuple):
 class KeyedTable:
     """A table with one row per ``key``, partitioned by columns derived from that key.
 
-    The first entry of ``partition_by``, if there is one, must be a date.
+    The first entry of ``partition_by``, if there is one, must be a date. A write fails if it
+    has a null where ``schema`` allows none.
     """
 
     def __init__(
@@ -137,10 +138,9 @@ class KeyedTable:
         ]
 
     def _current(self) -> Version:
-        number = self._version.number
-        if not self._folder.has(_file_of(number)) or self._folder.has(_file_of(number + 1)):
-            for newest in self._folder.names("versions")[-1:]:
-                self._version = Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
+        newest = self._folder.last_name("versions/*.json")
+        if newest and f"versions/{newest}" != _file_of(self._version.number):
+            self._version = Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
         return self._version
 
     def _sizes(self, rows: DataFrame) -> dict[str, int]:
@@ -161,7 +161,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = self._folder.new_name("data/write=")
         columns = list(self.partition_by)
-        placed = rows.select(*self.schema.names).withColumns(self.partition_by)
+        placed = rows.select(*map(_checked, self.schema)).withColumns(self.partition_by)
         try:
             writer = clustered(placed, columns, self.key).write.partitionBy(*columns)
             writer.parquet(self._folder.path_of(write))
@@ -188,6 +188,12 @@ class KeyedTable:
             self._folder.discard(self._replaced.popleft()[1])
 
 
+def _checked(field: StructField) -> Column:
+    if field.nullable:
+        return F.col(field.name)
+    return F.coalesce(field.name, F.raise_error(f"{field.name} must not be null")).alias(field.name)
+
+
 def _file_of(version: int) -> str:
     return f"versions/{version:012d}.json"
 

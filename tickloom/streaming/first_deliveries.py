@@ -4,7 +4,7 @@
 every arrival renews the memory, so the ids are kept in a table that each batch rewrites.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, period_number, plus_seconds
@@ -28,7 +28,7 @@ def first_deliveries_job(
     Time is that of arrival, in which batches must follow each other. Trades without a
     symbol or an id always pass.
     """
-    seen = KeyedTable(trades.sparkSession, f"{folder}/seen_ids", _SEEN, TRADE_KEY)
+    seen = remembered_ids(trades.sparkSession, folder)
     has_id = F.col("symbol").isNotNull() & F.col("agg_trade_id").isNotNull()
 
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,6 +43,11 @@ def first_deliveries_job(
     return Job(trades.sparkSession, trades.writeStream.foreachBatch(filter_batch), folder)
 
 
+def remembered_ids(spark: SparkSession, folder: str) -> KeyedTable:
+    """The state of :func:`first_deliveries_job`: when each recent id was last seen."""
+    return KeyedTable(spark, f"{folder}/seen_ids", _SEEN, TRADE_KEY)
+
+
 def _first_arrivals(trades: DataFrame, remembered: DataFrame, memory_s: int) -> DataFrame:
     """The trades that repeat nothing.
 

@@ -17,9 +17,9 @@ from tickloom.functions.market import (
 from tickloom.functions.times import MINUTE
 from tickloom.operators.messages import candle_message
 from tickloom.schemas import CANDLE, DOUBLE, LONG, STRING, record
-from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.logs import Log, ParquetLog
 from tickloom.streaming.runtime import Job
+from tickloom.streaming.store import CandleStore
 
 BURST_GAP_SECONDS = 5
 
@@ -71,14 +71,19 @@ def candle_log_job(
     delay_s: int = WATERMARK_SECONDS,
 ) -> Job:
     """Publish each finished candle to ``candle_log`` as a JSON message."""
-    candles = closed_candles(trades, width_s, delay_s)
-    messages = candles.select("symbol", candle_message().alias("message"))
+    # A batch holds each candle once, so the batch's time can order a candle's versions.
+    messages = closed_candles(trades, width_s, delay_s).select(
+        F.unix_micros(F.current_timestamp()).alias("log_offset"),
+        F.current_timestamp().alias("appended_at"),
+        "symbol",
+        candle_message().alias("message"),
+    )
     return Job(trades.sparkSession, candle_log.sink(messages), folder)
 
 
 def candle_table_job(
     trades: DataFrame,
-    table: KeyedTable,
+    table: CandleStore,
     folder: str,
     width_s: int = CANDLE_SECONDS,
     delay_s: int = WATERMARK_SECONDS,
