@@ -90,8 +90,8 @@ def _trades(random: Random) -> list[dict]:
 def _payloads(random: Random, trades: list[dict]) -> list[dict]:
     sound = [brute_force.encode(row) for row in trades if None not in row.values()]
     mangled = (
-        random.choice([payload] * 20 + [None, b"", payload[:-1], payload[:13], payload + b"\x58\x01"])
-        for payload in sound
+        random.choice([whole] * 20 + [None, b"", whole[:-1], whole[:13], whole + b"\x58\x01"])
+        for whole in sound
     )
     return logged("payload", *mangled)
 

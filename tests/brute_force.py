@@ -132,7 +132,8 @@ def range_bars(trades: list[dict], ratio: float = 1.005) -> list[tuple]:
             complete = high >= low * ratio
             if complete or trade is history[-1]:
                 times = bar[0]["trade_time"], trade["trade_time"]
-                rows.append((symbol, bar_no, *times, first, high, low, last, volume, count, complete))
+                prices = first, high, low, last
+                rows.append((symbol, bar_no, *times, *prices, volume, count, complete))
                 bar, bar_no = [], bar_no + 1
     return rows
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 from tickloom.schemas import TABLES
+from tickloom.session import SESSION_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -14,13 +15,12 @@ def spark(tmp_path_factory):
     """A session in a zone far from UTC, which must not show in any result."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -12,6 +12,8 @@ from tickloom.operators.bars import range_bars
 from tickloom.operators.candles import build_candles, corrected_candles
 from tickloom.schemas import CANDLE, RAW_TRADES
 
+PRICE_WALKS = st.lists(st.integers(995, 1008), min_size=1, max_size=40)
+
 # The fifth trade arrives last in its window, but was made first.
 TRADES = [
     trade(1, 1, 100.0, 2.0),
@@ -54,7 +56,7 @@ def test_a_window_closes_exactly_five_seconds_after_its_end(spark):
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.integers(995, 1008), min_size=1, max_size=40), min_size=12, max_size=12))
+@given(st.lists(PRICE_WALKS, min_size=12, max_size=12))
 def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, walks):
     drifts = [[1000 + step / 50 for step in range(600)], [1000] * 100, [1000, 2000] * 50]
     rows = [
@@ -66,7 +68,8 @@ def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, walks):
 
 
 def test_reconciling_tells_all_four_outcomes_apart(spark):
-    stored = [candle(-10), candle(0, 100 + 1e-8), candle(10), candle(30, vwap=NAN), candle(40, 99.0)]
+    stored = [candle(-10), candle(0, 100 + 1e-8), candle(10)]
+    stored += [candle(30, vwap=NAN), candle(40, 99.0)]
     computed = [candle(seconds) for seconds in (0, 20, 30, 40, 50)]
     report = audits.reconcile_candles(*(to_frame(spark, CANDLE, c) for c in (stored, computed)))
 

@@ -43,7 +43,7 @@ def test_three_services_turn_frames_into_a_chart(spark, run, folder, log_kind):
     Path(folder, "frames").mkdir()
     lines = [frame_text(1, p="5"), frame_text(2, p="6"), "{", frame_text(20)]
     Path(folder, "frames", "0.jsonl").write_text("\n".join(lines))
-    candle_log, url = f"{log_kind}{folder}/candles", embedded_url(spark)
+    candle_log, url = f"{log_kind}{folder}/candles", embedded_url(spark, f"{folder}/database")
     stages = [
         ("ingest", f"text:{folder}/frames", f"{folder}/trades"),
         ("aggregate --width 5 --delay 1", f"{folder}/trades", candle_log),
@@ -52,7 +52,8 @@ def test_three_services_turn_frames_into_a_chart(spark, run, folder, log_kind):
     ]
     for number, (service, source, target) in enumerate(stages):
         run(f"stream {service} --source {source} --target {target} --folder {folder}/{number}")
-    run(f"panel ohlc --table {folder}/table --symbol AAAUSD --end 2024-01-01T01 --save {folder}/out")
+    chart = "panel ohlc --symbol AAAUSD --end 2024-01-01T01:00"
+    run(f"{chart} --table {folder}/table --save {folder}/out")
 
     assert tuples(spark.read.parquet(f"{folder}/out")) == [(micros(0), 5, 6, 5, 6)]
     assert tuples(CandleDatabase(spark, url, "bars").read().select("window_end")) == [(micros(5),)]

@@ -10,8 +10,9 @@ from tickloom.sources.database import CandleDatabase, embedded_url
 
 
 @pytest.fixture
-def database(spark):
-    database = CandleDatabase(spark, embedded_url(spark), table='odd "name', batch_rows=2)
+def database(spark, folder):
+    url = embedded_url(spark, f"{folder}/database")
+    database = CandleDatabase(spark, url, table='odd "name', batch_rows=2)
     database.create()
     return database
 

@@ -138,17 +138,19 @@ def test_forecasts_fall_back_when_history_never_varies(spark):
     flat = to_frame(spark, CANDLE, [candle(10 * step, trade_count=3) for step in range(10)])
 
     assert [row[-1] for row in tuples(next_candle.forecast_trade_count(flat).predictions)] == [3, 3]
-    assert all(0.99 < row[-1] < 1 for row in tuples(next_candle.predict_direction(flat).predictions))
+    directions = tuples(next_candle.predict_direction(flat).predictions)
+    assert [0.99 < row[-1] < 1 for row in directions] == [True, True]
 
 
 def test_volatility_model_is_the_best_of_its_grid(spark, data_dir):
+    histories = brute.by_symbol(brute.priced_candles(data_dir), "window_start")
     returns = {
         symbol: [
             10_000 * math.log(row["close"] / before["close"])
             for before, row in pairwise(history)
             if row["window_start"] - before["window_start"] == 10**7
         ]
-        for symbol, history in brute.by_symbol(brute.priced_candles(data_dir), "window_start").items()
+        for symbol, history in histories.items()
     }
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
     result = tuples(fitted.fit_volatility_model(spark, data_dir))

@@ -31,7 +31,7 @@ IGNORED = [
 INVALID = [
     *(None, "", " ", "{", "pong", "1,2", "NaN", "01", "{'e':1}", '{"e":1,}', '["a\tb"]'),
     *(BASE[:-1], BASE + "x", BASE + "]", BASE + "}", BASE + ",1]", BASE + BASE, BASE + "//"),
-    *('{"m":true,' + BASE[1:], '{"id":1,"id":1}'),
+    *('{"m":true,' + BASE[1:], BASE[:-1] + ',"m":true}', '{"id":1,"id":1}'),
 ]
 BAD_KEYS = {
     frame_text(E=None, T=MISSING): "E",

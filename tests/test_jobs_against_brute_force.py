@@ -5,7 +5,6 @@ import math
 from datetime import UTC, datetime
 
 import numpy as np
-import pytest
 
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, duck, records, same_row, tuples

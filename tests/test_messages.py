@@ -68,6 +68,7 @@ def test_only_invalid_messages_reach_the_rejects_table_and_unchanged(spark, fold
     data_dir = write_tables(folder, candle_messages=logged("message", BASE, "{ ", BASE, None))
     verdicts = candle_log.validate_candle_messages(spark, data_dir, folder)
 
-    assert [row[1] for row in tuples(verdicts)] == ["superseded", "bad_json", "accepted", "bad_json"]
+    statuses = [row[1] for row in tuples(verdicts)]
+    assert statuses == ["superseded", "bad_json", "accepted", "bad_json"]
     rejects = spark.read.parquet(f"{folder}/rejected_messages").select("log_offset", "message")
     assert tuples(rejects) == [(2, "{ "), (4, None)]

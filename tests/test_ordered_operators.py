@@ -64,7 +64,7 @@ def test_trailing_windows_reach_across_blocks(numbers, block_rows):
 
 
 @pytest.mark.parametrize("max_quantiles", [1024, 8])
-def test_balanced_blocks_keep_the_order_and_split_a_crowded_value(spark, monkeypatch, max_quantiles):
+def test_balanced_blocks_are_ordered_and_split_a_crowded_value(spark, monkeypatch, max_quantiles):
     monkeypatch.setattr(blocks, "MAX_QUANTILES", max_quantiles)
     time = F.when(F.col("id") % 3 == 0, 10**9).otherwise(F.col("id") ** 3).cast("long")
     rows = spark.range(6000).select(time.alias("time"), "id")

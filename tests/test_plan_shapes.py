@@ -6,12 +6,16 @@ import pytest
 
 from tests.builders import at
 from tickloom import catalog
+from tickloom.operators.frames import accepted_trades, classify_frames
 from tickloom.operators.panels import vwap_series
 from tickloom.session import configured
 from tickloom.sources.candle_table import create_candle_table
 from tickloom.sources.tables import read_table
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "999",
+}
 
 
 @pytest.fixture
@@ -50,10 +54,13 @@ def test_the_health_dashboard_reads_only_its_range(plan_of):
     assert pushed and all("GreaterThanOrEqual(ts," in filters for filters in pushed)
 
 
-@pytest.mark.parametrize("name", ["classify_frames", "candle_freshness"])
-def test_json_is_parsed_in_the_jvm_and_at_most_once(plan_of, name):
-    plan = plan_of(name)
-    assert plan.count("parseJson") <= 1 and not re.search("Python|Arrow", plan)
+def test_filters_do_not_make_the_jvm_parse_json_again(spark, awkward, explain, plan_of):
+    frames = read_table(spark, awkward, "feed_frames")
+    plans = explain(lambda: accepted_trades(classify_frames(frames))), plan_of("candle_freshness")
+
+    for plan in plans:
+        assert plan.count("parseJson") == plan.count("from_json") == 1
+        assert not re.search("Python|Arrow", plan)
 
 
 @pytest.mark.parametrize(

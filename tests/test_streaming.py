@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -33,7 +34,7 @@ from tickloom.schemas import (
 from tickloom.sources.candle_table import candle_table
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.logs import ParquetLog, TextLog
-from tickloom.streaming import alerts, ingest, live_tables, metrics, store, windows
+from tickloom.streaming import alerts, ingest, live, metrics, store, windows
 from tickloom.streaming.first_deliveries import first_deliveries_job, remembered_ids
 from tickloom.streaming.replay import replay
 from tickloom.streaming.runtime import Job, drain, serve
@@ -69,9 +70,10 @@ def feed_with_crash(monkeypatch) -> Callable:
             work(*arguments)
             raise OSError("made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(owner, method, work_then_crash)
-            inbox.feed(job, rows)
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                inbox.feed(job, rows)
         drain(job)
 
     return feed
@@ -135,7 +137,8 @@ def test_a_failed_write_stops_the_store_and_is_replayed(spark, folder, feed_with
 
     assert tuples(table.read().select("close", "volume")) == [(3, 1), (4, 1)]
     attempts = store.flush_log(spark, folder)
-    assert [row[4:8] for row in tuples(attempts)] == [(2, 0, 1, True), (3, 1, 0, False), (3, 1, 2, True)]
+    outcomes = [row[4:8] for row in tuples(attempts)]
+    assert outcomes == [(2, 0, 1, True), (3, 1, 0, False), (3, 1, 2, True)]
     assert tuples(delivery_counts(attempts))[-1][4:] == (8, 2, 3, 2, 1)
     rejects = ParquetLog(f"{folder}/rejected_messages").read(spark, CANDLE_MESSAGES)
     assert tuples(rejects.select("message")) == [("{",)]
@@ -170,10 +173,10 @@ def test_serving_raises_the_error_of_a_failed_job(spark, trades, folder):
 
 
 def test_a_late_trade_corrects_its_candle_and_counts_once(spark, trades, folder, feed_with_crash):
-    job = live_tables.revised_candles_job(trades.stream, folder)
+    job = live.revised_candles_job(trades.stream, folder)
 
     def candles() -> list[tuple]:
-        return [row[3:] for row in tuples(live_tables.revised_candles(spark, folder))]
+        return [row[3:] for row in tuples(live.revised_candles(spark, folder))]
 
     trades.feed(job, [trade(1, 1, 100.0, 0.0), trade(2, 90_000, 7.0)])
     assert candles() == [(7, 1, 1, 7, 7, 7, 7)]
@@ -183,22 +186,23 @@ def test_a_late_trade_corrects_its_candle_and_counts_once(spark, trades, folder,
 
 def test_a_replaced_candle_leaves_its_minute(spark, folder, feed_with_crash):
     inbox = Inbox(spark, folder, CANDLE_MESSAGES)
-    job = live_tables.minute_rollup_job(inbox.stream, folder)
+    job = live.minute_rollup_job(inbox.stream, folder)
 
     inbox.feed(job, logged("message", message_text(0, 5.0), message_text(10, 900.0)))
     correction = logged("message", message_text(10, 6.0), first_offset=3)
     feed_with_crash(inbox, job, correction, KeyedTable, "merge")
 
-    assert tuples(live_tables.minute_candles(spark, folder)) == [
+    assert tuples(live.minute_candles(spark, folder)) == [
         ("AAAUSD", micros(0), 5.5, 2, 2, 5, 6, 5, 6, 2)
     ]
 
 
 def test_the_ticker_moves_only_forward(spark, trades, folder):
-    job = live_tables.ticker_job(trades.stream, folder)
-    trades.feed(job, [trade(1, -5, 1.0), trade(2, 30, 20.0)], [trade(3, 9, 10.0), trade(4, -1, 99.0)])
+    job = live.ticker_job(trades.stream, folder)
+    trades.feed(job, [trade(1, -5, 1.0), trade(2, 30, 20.0)])
+    trades.feed(job, [trade(3, 9, 10.0), trade(4, -1, 99.0)])
 
-    (row,) = tuples(live_tables.ticker(spark, folder))
+    (row,) = tuples(live.ticker(spark, folder))
     assert row[2:] == (20, millis(30), 10, 20, 10, 2, 2)
 
 
@@ -268,16 +272,23 @@ def test_failed_scrapes_are_recorded_and_samples_stored_by_date(spark, folder):
     assert tuples(failed) == [(1, "no_answer"), (2, "cut_short"), (3, "bad_line")]
 
 
-def test_a_replay_delivers_every_row_once_in_order_and_keeps_ties_together(spark, folder):
+def test_a_replay_delivers_every_row_once_and_in_order_despite_a_crash(spark, folder):
     rows = spark.range(600).select(F.pmod(F.hash("id"), F.lit(40)).alias("place"), "id")
-    batches = []
+    batches, crashes = [], [OSError("made-up crash")]
+
+    def receive(batch, batch_id: int) -> None:
+        if batch_id == 3 and crashes:
+            raise crashes.pop()
+        batches.append(tuples(batch))
 
     def connect(stream) -> Job:
-        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch)))
-        return Job(spark, writer, folder)
+        return Job.for_each_batch(stream, receive, folder)
 
-    replay(rows, "place", connect, segments=11)
+    with pytest.raises(StreamingQueryException):
+        replay(rows, "place", folder, connect, segment_rows=55)
+    for _ in range(2):
+        replay(rows, "place", folder, connect, segment_rows=55)
 
     assert len(batches) >= 10
     assert [row for batch in batches for row in batch] == tuples(rows)
-    assert all(early[-1][0] < late[0][0] for early, late in zip(batches, batches[1:]))
+    assert all(early[-1][0] < late[0][0] for early, late in pairwise(batches))

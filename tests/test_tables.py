@@ -96,7 +96,9 @@ def test_a_folder_discards_nothing_that_it_did_not_make(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
-@pytest.mark.parametrize("offender", [candle(0, 5.0), candle(10, vwap=None), candle(0, symbol=None)])
+@pytest.mark.parametrize(
+    "offender", [candle(0, 5.0), candle(10, vwap=None), candle(0, symbol=None)]
+)
 def test_nulls_and_repeated_keys_are_refused(spark, candles, folder, offender):
     with pytest.raises(ConstraintError):
         create_candle_table(folder, candles(candle(0), offender))
@@ -131,7 +133,8 @@ def test_old_dates_go_only_after_their_history_is_written(spark, candles, folder
     table.upsert(candles(candle(30, volume=99.0)))
     expire_candles(table, history)
 
-    assert tuples(history.read().select("window_end", "volume", "candles")) == [(micros(3600), 2, 2)]
+    hours = history.read().select("window_end", "volume", "candles")
+    assert tuples(hours) == [(micros(3600), 2, 2)]
     assert sorted(table.read().inputFiles()) == sorted(recent_files)
 
 
@@ -146,7 +149,7 @@ def test_the_archive_accounts_for_every_row(spark, folder):
     assert tuples(archive.select("log_offset", "deliveries")) == [(1, 2), (3, 1), (4, 1)]
     assert len(list(Path(folder, "archive").glob("trade_date=*"))) == 2
     reasons = tuples(spark.read.parquet(f"{folder}/quarantine").select("log_offset", "reason"))
-    assert reasons == [(5, "no_symbol"), (6, "bad_price"), (7, "bad_quantity"), (8, "bad_trade_time")]
+    assert dict(reasons) == {5: "no_symbol", 6: "bad_price", 7: "bad_quantity", 8: "bad_trade_time"}
     with pytest.raises(ArchiveMismatch):
         archive_trades(to_frame(spark, RAW_TRADES, [*rows, trade(9, 0, 1.0)]), folder)
 

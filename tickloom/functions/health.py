@@ -1,4 +1,4 @@
-"""The metrics that producers and consumers expose, and how their values are judged."""
+"""The metrics that producers and consumers expose, and the statuses that they imply."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from tickloom.operators.blocks import time_blocks
 from tickloom.operators.ranking import exact_percentiles
 from tickloom.operators.scans import trailing
 from tickloom.schemas import CANDLE_KEY
-from tickloom.session import checkpointed
+from tickloom.session import cached, tabled
 from tickloom.sources.files import Folder
 from tickloom.sources.logs import Journal
 
@@ -127,7 +127,7 @@ def _examples(candles: DataFrame) -> DataFrame:
     blocks = time_blocks(outcomes, "window_start")
     examples = trailing(blocks, ["symbol"], ["window_start"], LOOK_BACK, features)
     is_training = F.col("window_start") <= cutoff.select("cutoff").scalar()
-    return checkpointed(examples.withColumn("is_training", is_training))
+    return tabled(examples.withColumn("is_training", is_training))
 
 
 def _fit(
@@ -143,7 +143,8 @@ def _fit(
     (labels_vary,) = training.agg(F.min("label") < F.max("label")).first()
     if not labels_vary:
         return None, held_out.withColumn("prediction", fallback)
-    model = learner.fit(training)
+    with cached(training.select("label", "features")) as lessons:
+        model = learner.fit(lessons)
     return model, model.transform(held_out)
 
 

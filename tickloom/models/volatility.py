@@ -6,10 +6,14 @@ squared returns that starts at ``V`` and decays by ``beta``. One such average pe
 thus prices the whole grid, and a symbol's blocks of history can be scored in parallel.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from tickloom.functions.market import CANDLE_SECONDS
 from tickloom.functions.times import plus_seconds
@@ -26,18 +30,15 @@ MIN_RETURNS = 30
 # alpha and beta are multiples of one over this, and add up to less than 1.
 GRID_STEPS = 20
 
-_AVERAGES = {
-    f"beta_{step}": Average("square", 1 - step / GRID_STEPS) for step in range(GRID_STEPS)
-}
-_SCORE = record(
+_AVERAGES = {f"beta_{step}": Average("square", 1 - step / GRID_STEPS) for step in range(GRID_STEPS)}
+_GRID = [(alpha, beta) for alpha in range(GRID_STEPS) for beta in range(GRID_STEPS - alpha)]
+_SCORES = record(
     symbol=STRING,
     block=LONG,
     returns=LONG,
     mean_square=DOUBLE,
-    alpha=DOUBLE,
-    beta=DOUBLE,
-    loss=DOUBLE,
-    next_variance=DOUBLE,
+    loss=ArrayType(DOUBLE),
+    next_variance=ArrayType(DOUBLE),
 )
 
 
@@ -50,18 +51,26 @@ def fit_garch(candles: DataFrame, width_s: int = CANDLE_SECONDS) -> DataFrame:
     candidates = (
         squares.groupBy(*place)
         .cogroup(seeds.groupBy(*place))
-        .applyInArrow(_score_block, _SCORE)
-        .groupBy("symbol", "alpha", "beta")
+        .applyInArrow(_score_block, _SCORES)
+        .select("*", F.posexplode("loss").alias("point", "block_loss"))
+        .groupBy("symbol", "point")
         .agg(
             return_count.alias("return_count"),
             F.max("mean_square").alias("mean_square"),
-            (F.sum("loss") / return_count).alias("loss"),
-            F.max_by("next_variance", BLOCK).alias("next_variance"),
+            (F.sum("block_loss") / return_count).alias("loss"),
+            F.max_by(F.get("next_variance", "point"), BLOCK).alias("next_variance"),
         )
         .where(F.col("return_count") >= MIN_RETURNS)
     )
-    return top_rows(candidates, ["symbol"], ["loss", "alpha", "beta"], 1).select(
-        "symbol", "return_count", "mean_square", "alpha", "beta", "loss", "next_variance"
+    steps = F.get(F.from_json(F.lit(json.dumps(_GRID)), "array<array<int>>"), "point")
+    return top_rows(candidates, ["symbol"], ["loss", "point"], 1).select(
+        "symbol",
+        "return_count",
+        "mean_square",
+        (steps[0] / GRID_STEPS).alias("alpha"),
+        (steps[1] / GRID_STEPS).alias("beta"),
+        "loss",
+        "next_variance",
     )
 
 
@@ -85,19 +94,13 @@ def _score_block(block: pa.Table, seeds: pa.Table) -> pa.Table:
     squares = block.sort_by("at")["square"].to_numpy()
     (seed,) = seeds.to_pylist()
     target = seed["mean"]
-    scores = {"alpha": [], "beta": [], "loss": [], "next_variance": []}
-    for step, (name, average) in enumerate(_AVERAGES.items() if target > 0 else ()):
-        alphas = np.arange(GRID_STEPS - step) / GRID_STEPS
-        excess = (smooth(squares, seed[name], average.weight) - target) / average.weight
-        variances = target + np.outer(alphas, excess)
-        expected = variances[:, :-1]
-        scores["alpha"].extend(alphas)
-        scores["beta"].extend([step / GRID_STEPS] * len(alphas))
-        scores["loss"].extend((np.log(expected) + squares / expected).sum(axis=1))
-        scores["next_variance"].extend(variances[:, -1])
-    shared = {name: seed[name] for name in ("symbol", BLOCK)}
-    shared |= {"returns": len(squares), "mean_square": target}
-    return pa.table(
-        {name: pa.repeat(value, len(scores["alpha"])) for name, value in shared.items()}
-        | {name: pa.array(values, pa.float64()) for name, values in scores.items()}
-    )
+    if target == 0:
+        return to_arrow_schema(_SCORES).empty_table()
+    weights = [average.weight for average in _AVERAGES.values()]
+    excess = smooth(squares, [seed[name] for name in _AVERAGES], weights) - target
+    alpha, beta = np.transpose(_GRID)
+    variances = target + (alpha / (GRID_STEPS - beta))[:, None] * excess[beta]
+    expected = variances[:, :-1]
+    losses = (np.log(expected) + squares / expected).sum(axis=1)
+    row = [seed["symbol"], seed[BLOCK], len(squares), target, losses, variances[:, -1]]
+    return pa.table([[value] for value in row], _SCORES.names)

@@ -43,7 +43,7 @@ def unsound_candles(candles: DataFrame, width_s: int = CANDLE_SECONDS) -> DataFr
 
 
 def reconcile_candles(stored: DataFrame, computed: DataFrame) -> DataFrame:
-    """Judge each key of the period that both sides cover: missing, extra, equal, different."""
+    """Mark each key in the period that both sides cover: missing, extra, equal, different."""
     # The period is fetched first, so that it reaches the scan of the stored table as a filter.
     extents = [
         side.agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,7 +17,7 @@ from tickloom.functions.market import (
     volume_aggregates,
 )
 from tickloom.functions.numbers import INFINITY, ceil_div
-from tickloom.operators.blocks import BLOCK, balanced_blocks
+from tickloom.operators.blocks import BLOCK, balanced_blocks, sorted_blocks
 from tickloom.operators.scans import running_count, scan
 from tickloom.schemas import DOUBLE, LONG, STRING, record
 
@@ -59,7 +59,7 @@ class _OpenBar(NamedTuple):
 def tick_bars(trades: DataFrame, size: int = 100) -> DataFrame:
     """Bars of ``size`` trades each, in order of trade time and then arrival."""
     numbered = scan(
-        _in_blocks(trades, is_usable_trade()),
+        balanced_blocks(trades.where(is_usable_trade()), "trade_time", ties="log_offset"),
         ["symbol"],
         ["trade_time", "log_offset"],
         position=running_count(),
@@ -83,7 +83,9 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     """
     if ratio <= 1:
         raise ValueError("ratio must be above 1")
-    blocks = _in_blocks(trades, is_positive_trade()).groupBy("symbol", BLOCK)
+    used = trades.where(is_positive_trade()).select(*_TRADE_COLUMNS)
+    # With the symbol leading the order, only busy symbols are cut at all.
+    blocks = sorted_blocks(used, "symbol", "trade_time", "log_offset").groupBy("symbol", BLOCK)
 
     def routes(block: pa.Table) -> pa.Table:
         return _routes(block.sort_by(_TRADE_ORDER), ratio)
@@ -116,11 +118,6 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     )
 
 
-def _in_blocks(trades: DataFrame, is_used: Column) -> DataFrame:
-    used = trades.where(is_used).select(*_TRADE_COLUMNS)
-    return balanced_blocks(used, "trade_time", ties="log_offset")
-
-
 def _closing_trades(prices: np.ndarray, ratio: float) -> np.ndarray:
     """For a bar starting at each trade, the index of its last trade; ``len`` if it stays open.
 

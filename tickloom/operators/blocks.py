@@ -4,10 +4,11 @@ Each function adds a ``block`` column that never falls as the order rises. Block
 only where work is done: :mod:`tickloom.operators.scans` gives the same result for any cut.
 """
 
+import json
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import INFINITY
@@ -26,7 +27,7 @@ def time_blocks(rows: DataFrame, time: str, seconds: int = 6 * HOUR) -> DataFram
     Six hours hold 2,160 candles of a symbol or 4,320 samples of a metric, however busy
     the symbol or the instance is.
     """
-    return rows.withColumn(BLOCK, period_number(time, seconds))
+    return rows.withColumn(BLOCK, _never_null(period_number(time, seconds)))
 
 
 def balanced_blocks(rows: DataFrame, order: str, ties: str | None = None) -> DataFrame:
@@ -36,38 +37,51 @@ def balanced_blocks(rows: DataFrame, order: str, ties: str | None = None) -> Dat
     shuffle partition holds without skew. A value common enough to be a quantile is cut
     further along ``ties``, the next column of the ordering. Neither may be null or NaN.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = BLOCKS_PER_PARTITION * partitions
+    wanted = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(wanted, MAX_QUANTILES)
-    pieces = math.ceil(wanted / ranges)
-    fractions = [step / ranges for step in range(ranges + 1)]
-    quantiles = rows.approxQuantile([order, ties] if ties else [order], fractions, 0.25 / ranges)
-    if not quantiles[0]:
-        return rows.withColumn(BLOCK, F.lit(0).cast("long"))
-
-    edges = sorted(set(quantiles[0]))
+    edges, *tie_edges = split_points(rows, [order, ties] if ties else [order], ranges)
     rows = with_range(rows, order, edges, "_range")
-    bounds = F.from_json(F.lit(str(edges)), "array<double>")
-    value = F.col(order).cast("double")
+    bounds = F.from_json(F.lit(json.dumps(edges)), "array<double>")
     lower, upper = F.get(bounds, F.col("_range") - 1), F.get(bounds, F.col("_range"))
-    tie_slots = ranges + 2
-    slot = tie_slots + F.coalesce(F.width_bucket(value, lower, upper, F.lit(pieces)), F.lit(0))
+    value = F.col(order).cast("double")
+
+    # A range starts with the slots for ties at its lower edge. Where more blocks are wanted
+    # than there are quantiles, the rest of the range is cut into pieces of equal width.
+    tie_slots, pieces = ranges + 2, math.ceil(wanted / ranges)
+    slot = F.lit(tie_slots)
+    if pieces > 1:
+        slot += F.zeroifnull(F.width_bucket(value, lower, upper, F.lit(pieces)))
     if ties:
-        rows = with_range(rows, ties, sorted(set(quantiles[1])), "_tie_range")
+        rows = with_range(rows, ties, *tie_edges, "_tie_range")
         slot = F.when(value == lower, F.col("_tie_range")).otherwise(slot)
-    block = F.col("_range").cast("long") * (tie_slots + pieces + 2) + slot
+    block = F.col("_range") * (tie_slots + pieces + 2) + slot
     return rows.withColumn(BLOCK, block).drop("_range", "_tie_range")
 
 
-def sorted_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Blocks along a column of any type, at the price of a shuffle and a checkpoint.
+def sorted_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Blocks along any columns, at the price of a shuffle and a checkpoint.
 
     Spark samples the range bounds anew on each evaluation, so the cut has to be saved.
     """
-    return checkpointed(rows.repartitionByRange(order).withColumn(BLOCK, F.spark_partition_id()))
+    partition = F.spark_partition_id().cast("long")
+    return checkpointed(rows.repartitionByRange(*order).withColumn(BLOCK, partition))
+
+
+def split_points(rows: DataFrame, columns: list[str], ranges: int) -> list[list[float]]:
+    """For each numeric column, the distinct edges of ``ranges`` about equally full ranges."""
+    fractions = [step / ranges for step in range(ranges + 1)]
+    # One sketch per core, not per file, leaves little for the task that merges them.
+    values = rows.select(*columns).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    quantiles = values.approxQuantile(columns, fractions, 0.25 / ranges)
+    return [sorted(set(edges)) or [0.0] for edges in quantiles]
 
 
 def with_range(rows: DataFrame, source: str, edges: list[float], name: str) -> DataFrame:
     """Add ``name``: how many of ``edges`` lie at or below ``source``."""
     ranges = Bucketizer(splits=[-INFINITY, *edges, INFINITY], inputCol=source, outputCol=name)
-    return ranges.transform(rows).withColumn(name, F.col(name).cast("int"))
+    return ranges.transform(rows).withColumn(name, _never_null(F.col(name).cast("long")))
+
+
+def _never_null(number: Column) -> Column:
+    """Spare joins on a block their null filter, which keeps Spark from reusing a shuffle."""
+    return F.coalesce(number, F.lit(0))

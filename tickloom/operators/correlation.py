@@ -1,6 +1,6 @@
 """Symbols whose minute returns move together.
 
-Every pair is judged exactly, inside the tiles of :mod:`tickloom.operators.covariance`. A
+Every pair is compared exactly, inside the tiles of :mod:`tickloom.operators.covariance`. A
 tile hands on only a few rows per symbol: its best peers there, or a spanning forest.
 """
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_values import decimal_text, flag, integer, text
+from tickloom.functions.json_values import FLAG, INTEGER, TEXT
+from tickloom.functions.numbers import DECIMAL_PATTERN, finite
 from tickloom.functions.times import DAY, MINUTE, period_start
 from tickloom.operators.blocks import BLOCK, time_blocks
 from tickloom.operators.scans import running_sum, scan
-from tickloom.operators.strict_json import Field, with_json_fields
+from tickloom.operators.strict_json import Field, evaluated_once, with_json_fields
 from tickloom.schemas import TRADE
 from tickloom.session import checkpointed
 
@@ -17,16 +18,16 @@ TRADE_EVENT = "aggTrade"
 
 # The feed's key for each trade field, and the JSON type that it must have.
 FRAME_FIELDS = {
-    "event_type": Field("e", text),
-    "event_time": Field("E", integer),
-    "symbol": Field("s", text),
-    "agg_trade_id": Field("a", integer),
-    "price": Field("p", decimal_text),
-    "quantity": Field("q", decimal_text),
-    "first_trade_id": Field("f", integer),
-    "last_trade_id": Field("l", integer),
-    "trade_time": Field("T", integer),
-    "buyer_is_market_maker": Field("m", flag),
+    "event_type": Field("e", TEXT),
+    "event_time": Field("E", INTEGER),
+    "symbol": Field("s", TEXT),
+    "agg_trade_id": Field("a", INTEGER),
+    "price": Field("p", TEXT),
+    "quantity": Field("q", TEXT),
+    "first_trade_id": Field("f", INTEGER),
+    "last_trade_id": Field("l", INTEGER),
+    "trade_time": Field("T", INTEGER),
+    "buyer_is_market_maker": Field("m", FLAG),
 }
 
 
@@ -46,8 +47,10 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         .when(claims_trade, "trade")
         .otherwise("ignored")
     )
+    amounts = {name: _from_decimal_text(F.col(name)) for name in ("price", "quantity")}
     return (
-        with_json_fields(frames, "frame", FRAME_FIELDS)
+        evaluated_once(with_json_fields(frames, "frame", FRAME_FIELDS), **amounts)
+        .withColumns({name: F.when(finite(name), F.col(name)) for name in amounts})
         .withColumn("bad_key", F.when(claims_trade, first_bad_key))
         .withColumn("status", status)
         .withColumn("frame", F.when(F.col("status") == "error", F.col("frame")))
@@ -98,3 +101,7 @@ def subscribed_trades(trades: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The trades whose stream, ``<lower-case symbol>@aggTrade``, is subscribed."""
     stream = F.concat(F.lower("symbol"), F.lit(f"@{TRADE_EVENT}"))
     return trades.join(subscriptions, stream == F.col("stream_name"), "left_semi")
+
+
+def _from_decimal_text(text: Column) -> Column:
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), text.cast("double"))

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import DECIMAL_PATTERN
+from tickloom.functions.times import MINUTE, period_start
+
+FAULTS = ("no_answer", "cut_short", "bad_line")
 
 # NAME VALUE or NAME{le="BOUND"} VALUE
 _SAMPLE = rf'[A-Za-z0-9_]+(\{{le="({DECIMAL_PATTERN}|\+Inf)"\}})? ({DECIMAL_PATTERN}|[+-]Inf|NaN)'
@@ -12,7 +15,7 @@ _FOREIGN_LINE = rf"(?md)^(?!#|$|{_SAMPLE}$)"
 
 
 def page_fault() -> Column:
-    """Why a scrape failed: ``no_answer``, ``cut_short`` or ``bad_line``; null if it did not."""
+    """The first of ``FAULTS`` that a scrape has, or null if it succeeded."""
     body = F.col("body")
     return (
         F.when(body.isNull(), "no_answer")
@@ -26,6 +29,24 @@ def failed_scrapes(scrapes: DataFrame) -> DataFrame:
     return scrapes.withColumn("fault", page_fault()).dropna(subset="fault")
 
 
+def scrape_availability(scrapes: DataFrame) -> DataFrame:
+    """Per instance and minute, its scrapes, their faults and the share that succeeded."""
+    fault = F.col("fault")
+    return (
+        scrapes.withColumn("fault", page_fault())
+        .groupBy(
+            F.col("job_name").alias("service"),
+            "instance",
+            period_start("scraped_at", MINUTE).alias("minute_start"),
+        )
+        .agg(
+            F.count("*").alias("scrapes"),
+            *(F.count_if(fault == name).alias(name) for name in FAULTS),
+            F.avg(fault.isNull().cast("double")).alias("availability"),
+        )
+    )
+
+
 def page_samples(scrapes: DataFrame) -> DataFrame:
     """The samples of all sound pages; a series that a page repeats keeps its first line.
 

@@ -10,7 +10,7 @@ from tickloom.functions.times import HOUR, MINUTE
 from tickloom.operators.blocks import balanced_blocks
 from tickloom.operators.ranking import exact_percentiles
 from tickloom.schemas import DOUBLE, LONG, STRING, record
-from tickloom.session import checkpointed
+from tickloom.session import checkpointed, tabled
 
 CLIP_DEVIATIONS = 3
 CLIP_SLACK = 1e-6
@@ -30,25 +30,25 @@ _CLIPPED = record(
 
 
 def price_outliers(trades: DataFrame, tolerance: float = 0.02, min_trades: int = 5) -> DataFrame:
-    """Trades priced further than ``tolerance`` from the exact median of their minute."""
-    minute = ["symbol", "minute_start"]
-    used = trades.where(is_usable_trade()).withColumn("minute_start", trade_period(MINUTE))
+    """Trades priced further than ``tolerance`` from the exact median of their minute.
+
+    Only a minute whose prices span more than that can hold one, so the costly median is
+    taken for those few minutes alone.
+    """
+    minute, price, median = ["symbol", "minute_start"], F.col("price"), F.col("median_price")
+    used = trades.where(is_usable_trade()).select(
+        "log_offset", "symbol", trade_period(MINUTE).alias("minute_start"), price
+    )
+    is_wide = F.max(price) - F.min(price) > tolerance * F.min(F.abs(price))
+    minutes = used.groupBy(*minute).agg((is_wide & (F.count("*") >= min_trades)).alias("is_wide"))
+    suspects = checkpointed(used.join(tabled(minutes.where("is_wide")), minute, "left_semi"))
     medians = exact_percentiles(
-        balanced_blocks(used, "price"),
-        minute,
-        "price",
-        {"lowest": 0, "median_price": 50, "highest": 100},
+        balanced_blocks(suspects, "price"), minute, "price", {"median_price": 50}
     )
-    median = F.col("median_price")
-    is_far = {
-        name: F.abs(F.col(name) - median) > tolerance * F.abs(median)
-        for name in ("lowest", "highest", "price")
-    }
-    spoilt = medians.where((F.col("size") >= min_trades) & (is_far["lowest"] | is_far["highest"]))
     return (
-        used.join(spoilt, minute)
-        .where(is_far["price"])
-        .select("log_offset", *minute, "price", median, F.col("size").alias("group_size"))
+        suspects.join(tabled(medians), minute)
+        .where(F.abs(price - median) > tolerance * F.abs(median))
+        .select(*used.columns, median, F.col("size").alias("group_size"))
     )
 
 
@@ -119,7 +119,7 @@ def _clip_in_passes(levels: DataFrame) -> DataFrame:
     limit = CLIP_DEVIATIONS * deviation + CLIP_SLACK * mean
     has_wild = F.greatest(F.col("high") - mean, mean - F.col("low")) > limit
 
-    hours = checkpointed(
+    hours = tabled(
         levels.groupBy(*_HOUR).agg(
             F.sum(trades).alias("total"), F.lit(0).alias("rounds"), *statistics
         )
@@ -131,5 +131,5 @@ def _clip_in_passes(levels: DataFrame) -> DataFrame:
             .groupBy(*_HOUR, "total", (F.col("rounds") + 1).alias("rounds"))
             .agg(*statistics)
         )
-        hours = checkpointed(hours.where(~has_wild).unionByName(narrowed))
+        hours = tabled(hours.where(~has_wild).unionByName(narrowed))
     return hours.withColumn("removed", F.col("total") - F.col("kept")).select(*_CLIPPED.names)

@@ -1,6 +1,6 @@
 """Trades that reached the log more than once, or not at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.blocks import BLOCK, balanced_blocks
@@ -9,15 +9,17 @@ from tickloom.operators.scans import previous, scan
 TRADE_KEY = ("symbol", "agg_trade_id")
 
 
-def without_resends(trades: DataFrame) -> DataFrame:
-    """The first arrival of each trade, with the number of its ``deliveries``.
+def trade_identity() -> list[Column]:
+    """What the copies of a trade share; one without a symbol or an id has no copies."""
+    symbol, trade_id = map(F.col, TRADE_KEY)
+    return [symbol, trade_id, F.when(symbol.isNull() | trade_id.isNull(), F.col("log_offset"))]
+
 
-    Trades without an id cannot be recognised again, so all of them stay.
-    """
+def without_resends(trades: DataFrame) -> DataFrame:
+    """The first arrival of each trade, with the number of its ``deliveries``."""
     others = [name for name in trades.columns if name not in TRADE_KEY]
-    stand_in_id = F.when(F.col("agg_trade_id").isNull(), F.col("log_offset"))
     return (
-        trades.groupBy(*TRADE_KEY, stand_in_id)
+        trades.groupBy(*trade_identity())
         .agg(
             *(F.min_by(name, "log_offset").alias(name) for name in others),
             F.count("*").alias("deliveries"),

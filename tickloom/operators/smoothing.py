@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,9 +25,19 @@ class Average(NamedTuple):
     weight: float
 
 
-def smooth(values: np.ndarray, seed: float, weight: float) -> np.ndarray:
-    """``seed`` followed by the average after each of ``values``."""
-    return pd.Series(np.append(seed, values)).ewm(alpha=weight, adjust=False).mean().to_numpy()
+def smooth(values: np.ndarray, seeds: Sequence[float], weights: Sequence[float]) -> np.ndarray:
+    """One row per average: its seed, then its value after each of ``values``.
+
+    ``values`` has one row for all averages or one for each. Every pass doubles the stretch
+    of history that an entry has taken in.
+    """
+    weight = np.array(weights)[:, None]
+    averages = np.column_stack([seeds, weight * values])
+    reach = 1
+    while reach < averages.shape[1]:
+        averages[:, reach:] += (1 - weight) ** reach * averages[:, :-reach]
+        reach *= 2
+    return averages
 
 
 def block_seeds(
@@ -85,11 +94,12 @@ def exponential_averages(
 
     def smooth_block(block: pa.Table, seeds: pa.Table) -> pa.Table:
         block = block.sort_by(time)
-        result = block.select(kept)
-        for name, (source, weight) in averages.items():
-            values = smooth(block[source].to_numpy(), seeds[name][0].as_py(), weight)
-            result = result.append_column(name, pa.array(values[1:]))
-        return result
+        smoothed = smooth(
+            np.array([block[average.source].to_numpy() for average in averages.values()]),
+            [seeds[name][0].as_py() for name in averages],
+            [average.weight for average in averages.values()],
+        )
+        return pa.table([*block.select(kept).columns, *smoothed[:, 1:]], [*kept, *averages])
 
     schema = record(series.select(*kept).schema, **dict.fromkeys(averages, DOUBLE))
     return (

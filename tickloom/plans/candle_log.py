@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.market import is_finite_candle
 from tickloom.operators import messages
 from tickloom.plans.shared_sql import LATEST_MESSAGES, PARSED_MESSAGES, period
-from tickloom.schemas import CANDLE_KEY
+from tickloom.schemas import CANDLE_KEY, CANDLE_MESSAGES
 from tickloom.session import checkpointed, new_folder
 from tickloom.sources.candle_table import create_candle_table
 from tickloom.sources.logs import TextLog
@@ -26,12 +26,12 @@ def export_candle_messages(
 def validate_candle_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Judge every candle message before it is stored; invalid ones go to a rejects table."""
+    """Check every candle message before it is stored; invalid ones go to a rejects table."""
     output = output or new_folder(spark, "validate_candle_messages")
     parsed = messages.parse_candles(read_table(spark, data_dir, "candle_messages"))
-    judged = checkpointed(parsed.select("log_offset", "appended_at", "message", "fault", *CANDLE_KEY))
-    write_once(messages.rejected_messages(judged), output, "rejected_messages")
-    return messages.message_verdicts(judged)
+    keyed = checkpointed(parsed.select(*CANDLE_MESSAGES.names, "fault", *CANDLE_KEY))
+    write_once(messages.rejected_messages(keyed), output, "rejected_messages")
+    return messages.message_verdicts(keyed)
 
 
 VALIDATE_CANDLE_MESSAGES_SQL = f"""

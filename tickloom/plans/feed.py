@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import frames, payloads
 from tickloom.plans.shared_sql import CLASSIFIED_FRAMES, TRADE_COLUMNS, period
-from tickloom.schemas import TRADE_PAYLOADS
-from tickloom.session import new_folder
+from tickloom.schemas import TRADE, TRADE_PAYLOADS
+from tickloom.session import checkpointed, new_folder
 from tickloom.sources.logs import Journal, ParquetLog
 from tickloom.sources.tables import read_table, saved, stream_table, write_once
 from tickloom.streaming.ingest import ingest_job
@@ -28,11 +28,12 @@ SELECT frame_id, {TRADE_COLUMNS} FROM {CLASSIFIED_FRAMES} WHERE status = 'trade'
 
 
 def classify_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every frame as trade, ignored or error, and put the errors in a rejects table."""
+    """Mark every frame as trade, ignored or error, and put the errors in a rejects table."""
     output = output or new_folder(spark, "classify_frames")
     classified = frames.classify_frames(read_table(spark, data_dir, "feed_frames"))
-    write_once(frames.rejected_frames(classified), output, "rejected_frames")
-    return classified.select("frame_id", "status", "bad_key")
+    verdicts = checkpointed(classified.drop(*TRADE.names))
+    write_once(frames.rejected_frames(verdicts), output, "rejected_frames")
+    return verdicts.select("frame_id", "status", "bad_key")
 
 
 CLASSIFY_FRAMES_SQL = f"SELECT frame_id, status, bad_key FROM {CLASSIFIED_FRAMES}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import utc_date
-from tickloom.operators import health_panels, metric_history
+from tickloom.operators import health_panels, metric_history, metric_pages
 from tickloom.operators.health_panels import newest_sample_time
 from tickloom.plans.shared_sql import DECIMAL, period
 from tickloom.session import new_folder
@@ -11,6 +11,7 @@ from tickloom.sources.tables import read_table, saved, stream_table
 from tickloom.streaming.metrics import collect_jobs, collected_samples
 from tickloom.streaming.runtime import drain
 
+_SAMPLE_LINE = f'[A-Za-z0-9_]+([{{]le="({DECIMAL}|[+]Inf)"[}}])? ({DECIMAL}|[+-]Inf|NaN)'
 _FINITE_SAMPLES = """(
     SELECT DISTINCT instance, metric, le, ts, value FROM metric_samples WHERE isfinite(value))"""
 _NOW = "(SELECT max(ts) FROM metric_samples)"
@@ -68,9 +69,7 @@ WITH lines AS (
     FROM metric_scrapes WHERE ends_with(body, chr(10))),
 sound AS (
     SELECT * FROM lines WHERE line <> '' AND NOT starts_with(line, '#')
-    QUALIFY bool_and(regexp_full_match(line,
-        '[A-Za-z0-9_]+([{{]le="({DECIMAL}|[+]Inf)"[}}])? ({DECIMAL}|[+-]Inf|NaN)'))
-        OVER (PARTITION BY scrape_id))
+    QUALIFY bool_and(regexp_full_match(line, '{_SAMPLE_LINE}')) OVER (PARTITION BY scrape_id))
 SELECT scrape_id, line_no, regexp_extract(line, '^[A-Za-z0-9_]+') AS metric, job_name AS service,
        instance, nullif(split_part(line, '"', 2), '')::DOUBLE AS le, scraped_at AS ts,
        split_part(line, ' ', 2)::DOUBLE AS value
@@ -78,6 +77,22 @@ FROM sound QUALIFY line_no = min(line_no) OVER (PARTITION BY scrape_id, metric,
 """
 
 
+def scrape_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instance and minute, how many scrapes of its metric page succeeded, and why not."""
+    return metric_pages.scrape_availability(read_table(spark, data_dir, "metric_scrapes"))
+
+
+SCRAPE_AVAILABILITY_SQL = rf"""
+SELECT job_name AS service, instance, {period("scraped_at", 60)} AS minute_start,
+       count(*) AS scrapes, count(*) FILTER (body IS NULL) AS no_answer,
+       count(*) FILTER (NOT sound AND NOT ends_with(body, chr(10))) AS cut_short,
+       count(*) FILTER (NOT sound AND ends_with(body, chr(10))) AS bad_line,
+       count(*) FILTER (sound) / count(*) AS availability
+FROM (SELECT *, regexp_full_match(body, '((#.*|{_SAMPLE_LINE})?\n)*') AS sound FROM metric_scrapes)
+GROUP BY 1, 2, 3
+"""
+
+
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published, consumed and committed per second over sliding minutes, despite resets."""
     return health_panels.throughput(read_table(spark, data_dir, "metric_samples"))
@@ -175,12 +190,12 @@ def health_status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEALTH_STATUS_EPISODES_SQL = f"""
-WITH judged AS (
+WITH rated AS (
     SELECT *, {_STATUS} AS status FROM {_FINITE_SAMPLES} WHERE le IS NULL AND status IS NOT NULL),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY instance, metric ORDER BY ts)
               - row_number() OVER (PARTITION BY instance, metric, status ORDER BY ts) AS island
-    FROM judged)
+    FROM rated)
 SELECT instance, metric, min(ts) AS started_at,
        lead(min(ts)) OVER (PARTITION BY instance, metric ORDER BY min(ts)) AS ended_at,
        status, count(*) AS samples

@@ -26,7 +26,7 @@ from tickloom.sources.candle_table import candle_table, create_candle_table
 from tickloom.sources.database import CandleDatabase, embedded_url
 from tickloom.sources.logs import ParquetLog, TextLog
 from tickloom.sources.tables import read_table
-from tickloom.streaming import alerts, live_tables, metrics, windows
+from tickloom.streaming import alerts, live, metrics, windows
 from tickloom.streaming.first_deliveries import first_deliveries_job
 from tickloom.streaming.replay import replay
 from tickloom.streaming.runtime import Job
@@ -45,16 +45,22 @@ def stream_candles(spark: SparkSession, data_dir: str, output: str | None = None
         trades = decode_trades(payloads, windows.WINDOW_FIELDS)
         return windows.candle_log_job(trades, candle_log, output)
 
-    replay(read_table(spark, data_dir, "trade_payloads").drop("appended_at"), "log_offset", connect)
+    logged = read_table(spark, data_dir, "trade_payloads").drop("appended_at")
+    replay(logged, "log_offset", output, connect)
     return published_candles(candle_log.read(spark, CANDLE_MESSAGES))
 
 
-def store_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the candle stream into a copy of the stored table, and return that table."""
+def store_candles(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int | None = None
+) -> DataFrame:
+    """Upsert the candle stream into a copy of the stored table, and return that table.
+
+    A batch has about ``batch_rows`` messages; by default it is sized to the cluster.
+    """
     output = output or new_folder(spark, "store_candles")
     table = create_candle_table(f"{output}/candles", read_table(spark, data_dir, "stored_candles"))
     messages = read_table(spark, data_dir, "candle_messages")
-    replay(messages, "log_offset", lambda stream: store_job(stream, table, output))
+    replay(messages, "log_offset", output, lambda rows: store_job(rows, table, output), batch_rows)
     return table.read().select(*CANDLE.names)
 
 
@@ -72,14 +78,14 @@ def store_candles_in_database(
     """Upsert the candle stream into a relational table, and read that table back.
 
     ``spark.tickloom.database.url`` names the database. Without it, a local session uses an
-    embedded one that only its own process can see.
+    embedded one in ``output``, which only its own process can see.
     """
     output = output or new_folder(spark, "store_candles_in_database")
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark)
+    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark, f"{output}/database")
     database = CandleDatabase(spark, url)
     database.create()
     messages = read_table(spark, data_dir, "candle_messages")
-    replay(messages, "log_offset", lambda stream: store_job(stream, database, output))
+    replay(messages, "log_offset", output, lambda rows: store_job(rows, database, output))
     return database.read()
 
 
@@ -93,7 +99,7 @@ def feed_to_candle_table(
     output = output or new_folder(spark, "feed_to_candle_table")
     table = candle_table(spark, f"{output}/candles")
     frames = read_table(spark, data_dir, "feed_frames")
-    replay(frames, "frame_id", lambda stream: stack_jobs(stream, table, output))
+    replay(frames, "frame_id", output, lambda rows: stack_jobs(rows, table, output))
     return table.read().select(*CANDLE.names)
 
 
@@ -104,7 +110,7 @@ def drain_and_resume_candles(
     output = output or new_folder(spark, "drain_and_resume_candles")
     table = candle_table(spark, f"{output}/candles")
     trades = _usable_trades(spark, data_dir)
-    replay(trades, "trade_time", lambda stream: windows.candle_table_job(stream, table, output))
+    replay(trades, "trade_time", output, lambda rows: windows.candle_table_job(rows, table, output))
     return table.read().select(*CANDLE.names)
 
 
@@ -119,10 +125,10 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Drop trades resent within ten minutes of their last arrival; return the clean log."""
     output = output or new_folder(spark, "stream_first_deliveries")
-    clean_log = ParquetLog(f"{output}/clean_log")
+    log = ParquetLog(f"{output}/clean_log")
     trades = read_table(spark, data_dir, "raw_trades")
-    replay(trades, "appended_at", lambda stream: first_deliveries_job(stream, clean_log, output))
-    return clean_log.read(spark, RAW_TRADES).drop("appended_at")
+    replay(trades, "appended_at", output, lambda rows: first_deliveries_job(rows, log, output))
+    return log.read(spark, RAW_TRADES).drop("appended_at")
 
 
 STREAM_FIRST_DELIVERIES_SQL = f"""
@@ -139,8 +145,8 @@ def stream_revised_candles(
     """Keep a candle table that shows open windows and is corrected by late trades."""
     output = output or new_folder(spark, "stream_revised_candles")
     trades = _usable_trades(spark, data_dir)
-    replay(trades, "log_offset", lambda stream: live_tables.revised_candles_job(stream, output))
-    return live_tables.revised_candles(spark, output)
+    replay(trades, "log_offset", output, lambda rows: live.revised_candles_job(rows, output))
+    return live.revised_candles(spark, output)
 
 
 STREAM_REVISED_CANDLES_SQL = f"SELECT * FROM {candles_of(USABLE_TRADES)} WHERE volume <> 0"
@@ -152,8 +158,8 @@ def stream_minute_rollup(
     """Keep one-minute candles from the candle stream, in which later messages replace earlier."""
     output = output or new_folder(spark, "stream_minute_rollup")
     messages = read_table(spark, data_dir, "candle_messages")
-    replay(messages, "log_offset", lambda stream: live_tables.minute_rollup_job(stream, output))
-    return live_tables.minute_candles(spark, output)
+    replay(messages, "log_offset", output, lambda rows: live.minute_rollup_job(rows, output))
+    return live.minute_candles(spark, output)
 
 
 STREAM_MINUTE_ROLLUP_SQL = f"""
@@ -167,7 +173,7 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "stream_sliding_vwap")
     log = ParquetLog(f"{output}/windows")
     trades = _usable_trades(spark, data_dir)
-    replay(trades, "trade_time", lambda stream: windows.sliding_vwap_job(stream, log, output))
+    replay(trades, "trade_time", output, lambda rows: windows.sliding_vwap_job(rows, log, output))
     return log.read(spark, windows.SLIDING_WINDOW)
 
 
@@ -185,8 +191,8 @@ def stream_ticker(spark: SparkSession, data_dir: str, output: str | None = None)
     """Keep each symbol's last price and the open, high, low and volume of its current day."""
     output = output or new_folder(spark, "stream_ticker")
     trades = _usable_trades(spark, data_dir)
-    replay(trades, "log_offset", lambda stream: live_tables.ticker_job(stream, output))
-    return live_tables.ticker(spark, output)
+    replay(trades, "log_offset", output, lambda rows: live.ticker_job(rows, output))
+    return live.ticker(spark, output)
 
 
 STREAM_TICKER_SQL = f"""
@@ -205,7 +211,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "stream_price_alerts")
     log = ParquetLog(f"{output}/alerts")
     trades = _usable_trades(spark, data_dir)
-    replay(trades, "log_offset", lambda stream: alerts.price_alerts_job(stream, log, output))
+    replay(trades, "log_offset", output, lambda rows: alerts.price_alerts_job(rows, log, output))
     return log.read(spark, alerts.ALERT)
 
 
@@ -214,7 +220,7 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "stream_trade_bursts")
     log = ParquetLog(f"{output}/bursts")
     trades = _usable_trades(spark, data_dir)
-    replay(trades, "trade_time", lambda stream: windows.trade_bursts_job(stream, log, output))
+    replay(trades, "trade_time", output, lambda rows: windows.trade_bursts_job(rows, log, output))
     return log.read(spark, windows.BURST)
 
 
@@ -236,7 +242,7 @@ def stream_counter_totals(
     """Keep lifetime totals of the counters, although they restart with their process."""
     output = output or new_folder(spark, "stream_counter_totals")
     samples = read_table(spark, data_dir, "metric_samples").where(metrics.is_totalled())
-    replay(samples, "ts", lambda stream: metrics.counter_totals_job(stream, output))
+    replay(samples, "ts", output, lambda rows: metrics.counter_totals_job(rows, output))
     return metrics.counter_totals(spark, output)
 
 

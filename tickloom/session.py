@@ -7,16 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, has no statistics, so time filters could skip no row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams rebuild their plans for every batch: keep their code, and skip call-site notes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(name: str = "tickloom") -> SparkSession:
-    """A UTC session; master, memory and partition counts come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """A session tuned for the jobs; master, memory and partitions come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -48,6 +52,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tabled(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table.
+
+    Spark can then prune its columns and knows its true size, by which it decides between
+    a broadcast and a shuffle join that it can split where it is skewed.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""

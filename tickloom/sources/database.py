@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,13 @@ _DIALECTS = {
 }
 
 
-def embedded_url(spark: SparkSession) -> str:
-    """The URL of a new in-memory Derby database, which only this process can see."""
-    if not runs_in_one_process(spark):
-        raise ValueError("executors cannot reach an embedded database; give a JDBC URL")
+def embedded_url(spark: SparkSession, path: str) -> str:
+    """The URL of a Derby database at ``path`` that runs inside this process, for local use."""
+    location = urlsplit(path)
+    if not runs_in_one_process(spark) or location.scheme not in ("", "file"):
+        raise ValueError("an embedded database needs a local session and folder; give a JDBC URL")
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:{location.path};create=true"
 
 
 class CandleDatabase:

@@ -47,7 +47,7 @@ def price_alerts_job(
                 symbols.overwrite(_next_state(prices, alerts), batch_id)
 
     used = trades.where(is_positive_trade()).select("log_offset", "symbol", "trade_time", "price")
-    return Job(trades.sparkSession, used.writeStream.foreachBatch(watch), folder)
+    return Job.for_each_batch(used, watch, folder)
 
 
 def _jumps(prices: DataFrame) -> DataFrame:

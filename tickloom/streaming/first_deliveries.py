@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, period_number, plus_seconds
-from tickloom.operators.resends import TRADE_KEY
+from tickloom.operators.resends import TRADE_KEY, trade_identity
 from tickloom.schemas import LONG, STRING, TIMESTAMP, record
 from tickloom.session import cached
 from tickloom.sources.keyed_table import KeyedTable
@@ -29,18 +29,16 @@ def first_deliveries_job(
     symbol or an id always pass.
     """
     seen = remembered_ids(trades.sparkSession, folder)
-    has_id = F.col("symbol").isNotNull() & F.col("agg_trade_id").isNotNull()
 
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
         if seen.has_applied(batch_id):
             return
-        with cached(batch):
-            remembered, known = seen.read(), batch.where(has_id)
-            passed = _first_arrivals(known, remembered, memory_s)
-            clean_log.append(passed.unionByName(batch.where(~has_id)), batch_id)
-            seen.overwrite(_still_remembered(known, remembered, memory_s), batch_id)
+        known = _arrivals(batch, memory_s).unionByName(seen.read(), allowMissingColumns=True)
+        with cached(known) as arrivals:
+            clean_log.append(_new_trades(arrivals, memory_s).select(*batch.columns), batch_id)
+            seen.overwrite(_still_remembered(arrivals, memory_s), batch_id)
 
-    return Job(trades.sparkSession, trades.writeStream.foreachBatch(filter_batch), folder)
+    return Job.for_each_batch(trades, filter_batch, folder)
 
 
 def remembered_ids(spark: SparkSession, folder: str) -> KeyedTable:
@@ -48,29 +46,33 @@ def remembered_ids(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/seen_ids", _SEEN, TRADE_KEY)
 
 
-def _first_arrivals(trades: DataFrame, remembered: DataFrame, memory_s: int) -> DataFrame:
-    """The trades that repeat nothing.
+def _arrivals(trades: DataFrame, memory_s: int) -> DataFrame:
+    """Each trade's first arrival in each period of ``memory_s``, and the time of its last.
 
-    Within one period of ``memory_s`` only an id's first arrival can pass, so any number of
-    copies shrinks to one row per period before the shuffle.
+    The others are surely repeats, so any number of copies shrinks before the shuffle.
     """
-    others = [name for name in trades.columns if name not in ("appended_at", "log_offset")]
-    periods = trades.groupBy(*TRADE_KEY, period_number("appended_at", memory_s).alias("period")).agg(
-        F.min(F.struct("appended_at", "log_offset", *others)).alias("first"),
-        F.max("appended_at").alias("last_seen"),
-    )
-    in_order = Window.partitionBy(*TRADE_KEY).orderBy(F.asc_nulls_first("period"))
-    repeats = F.col("first.appended_at") <= plus_seconds("seen_before", memory_s)
+    order = ["appended_at", "log_offset"]
+    others = [name for name in trades.columns if name not in (*TRADE_KEY, *order)]
     return (
-        periods.unionByName(remembered, allowMissingColumns=True)
-        .withColumn("seen_before", F.lag("last_seen").over(in_order))
-        .where(F.col("first").isNotNull() & ~repeats.eqNullSafe(True))
-        .select(*(f"first.{name}" for name in trades.columns))
+        trades.groupBy(*trade_identity(), period_number("appended_at", memory_s))
+        .agg(
+            F.min(F.struct(*order, *others)).alias("first"),
+            F.max("appended_at").alias("last_seen"),
+        )
+        .select(*TRADE_KEY, "first.*", "last_seen")
+    )
+
+
+def _new_trades(arrivals: DataFrame, memory_s: int) -> DataFrame:
+    """The arrivals that repeat nothing; remembered ids have no arrival time and sort first."""
+    in_order = Window.partitionBy(*trade_identity()).orderBy(F.asc_nulls_first("appended_at"))
+    repeats = F.col("appended_at") <= plus_seconds("seen_before", memory_s)
+    return arrivals.withColumn("seen_before", F.lag("last_seen").over(in_order)).where(
+        F.col("appended_at").isNotNull() & ~repeats.eqNullSafe(True)
     )
 
 
-def _still_remembered(trades: DataFrame, remembered: DataFrame, memory_s: int) -> DataFrame:
-    arrivals = trades.select(*TRADE_KEY, F.col("appended_at").alias("last_seen")).union(remembered)
+def _still_remembered(arrivals: DataFrame, memory_s: int) -> DataFrame:
     horizon = arrivals.agg(plus_seconds(F.max("last_seen"), -memory_s)).scalar()
-    recent = arrivals.where(F.col("last_seen") >= horizon)
+    recent = arrivals.dropna(subset=TRADE_KEY).where(F.col("last_seen") >= horizon)
     return recent.groupBy(*TRADE_KEY).agg(F.max("last_seen").alias("last_seen"))

@@ -39,7 +39,7 @@ def ingest_job(frames: DataFrame, trade_log: Log, folder: str) -> Job:
                 rejects.append(rejected_frames(classified), batch_id)
         journal.note(batch_id, batch_id=batch_id, **counts.asDict())
 
-    return Job(frames.sparkSession, classify_frames(frames).writeStream.foreachBatch(publish), folder)
+    return Job.for_each_batch(classify_frames(frames), publish, folder)
 
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:

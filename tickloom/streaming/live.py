@@ -112,7 +112,7 @@ def minute_rollup_job(messages: DataFrame, folder: str) -> Job:
             minutes.upsert(affected.groupBy(*minutes.key).agg(*rollup_aggregates()))
 
     parsed = parse_candles(messages).drop("message")
-    return Job(spark, parsed.writeStream.foreachBatch(refresh), folder)
+    return Job.for_each_batch(parsed, refresh, folder)
 
 
 def minute_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _folding_job(
         if not table.has_applied(batch_id):
             table.merge(fold(batch), lambda stored, new: fold(stored.unionByName(new)), batch_id)
 
-    return Job(parts.sparkSession, parts.writeStream.foreachBatch(absorb), folder)
+    return Job.for_each_batch(parts, absorb, folder)
 
 
 def _fold_candles(parts: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def counter_totals_job(samples: DataFrame, folder: str) -> Job:
             table.upsert(_advance(table.read(), batch), batch_id)
 
     counters = samples.where(is_totalled())
-    return Job(samples.sparkSession, counters.writeStream.foreachBatch(add), folder)
+    return Job.for_each_batch(counters, add, folder)
 
 
 def counter_totals(spark: SparkSession, folder: str) -> DataFrame:

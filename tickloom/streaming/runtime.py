@@ -1,10 +1,11 @@
 """Running streaming jobs: once over what has landed, or until told to stop."""
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.session import configured
@@ -25,6 +26,13 @@ class Job:
     folder: str
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def for_each_batch(
+        cls, rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str
+    ) -> Self:
+        """A job that gives each batch and its number to ``handle``, again after a failure."""
+        return cls(rows.sparkSession, rows.writeStream.foreachBatch(handle), folder)
+
     def start(self, interval_s: float | None = None) -> StreamingQuery:
         """Resume from the checkpoint; without an interval, stop once all input is done."""
         if interval_s is None:

@@ -12,7 +12,7 @@ from tickloom.operators.payloads import decode_trades
 from tickloom.sources.candle_table import candle_table
 from tickloom.sources.database import BATCH_ROWS, CandleDatabase
 from tickloom.sources.logs import ParquetLog, first_start_ms, open_log
-from tickloom.streaming import live_tables, metrics, windows
+from tickloom.streaming import live, metrics, windows
 from tickloom.streaming.alerts import price_alerts_job
 from tickloom.streaming.first_deliveries import first_deliveries_job
 from tickloom.streaming.ingest import ingest_job
@@ -97,17 +97,17 @@ def candles(given: Settings) -> list[Job]:
 def revised_candles(given: Settings) -> list[Job]:
     """Typed trades to candles that late trades correct."""
     trades = given.stream(schemas.RAW_TRADES)
-    return [live_tables.revised_candles_job(trades, given.folder, given.width_s)]
+    return [live.revised_candles_job(trades, given.folder, given.width_s)]
 
 
 def minute_rollup(given: Settings) -> list[Job]:
     """The JSON candle log to one-minute candles."""
-    return [live_tables.minute_rollup_job(given.stream(schemas.CANDLE_MESSAGES), given.folder)]
+    return [live.minute_rollup_job(given.stream(schemas.CANDLE_MESSAGES), given.folder)]
 
 
 def ticker(given: Settings) -> list[Job]:
     """Typed trades to the ticker table."""
-    return [live_tables.ticker_job(given.stream(schemas.RAW_TRADES), given.folder)]
+    return [live.ticker_job(given.stream(schemas.RAW_TRADES), given.folder)]
 
 
 def first_deliveries(given: Settings) -> list[Job]:

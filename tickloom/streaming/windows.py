@@ -94,7 +94,7 @@ def candle_table_job(
         table.upsert(batch.where(F.col("volume") != 0))
 
     candles = closed_candles(trades, width_s, delay_s)
-    return Job(trades.sparkSession, candles.writeStream.foreachBatch(store), folder)
+    return Job.for_each_batch(candles, store, folder)
 
 
 def sliding_vwap_job(
