@@ -11,7 +11,12 @@ from tickloom.operators import audits, lateness, panels
 from tickloom.operators.bars import range_bars
 from tickloom.operators.candles import build_candles, corrected_candles
 from tickloom.schemas import CANDLE, RAW_TRADES
+from tickloom.session import configured
 
+MANY_SMALL_BLOCKS = {
+    "spark.sql.shuffle.partitions": "48",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 PRICE_WALKS = st.lists(st.integers(995, 1008), min_size=1, max_size=40)
 
 # The fifth trade arrives last in its window, but was made first.
@@ -64,7 +69,9 @@ def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, walks):
         for number, prices in enumerate(walks + drifts)
         for step, price in enumerate(prices)
     ]
-    assert_same_rows(range_bars(to_frame(spark, RAW_TRADES, rows)), brute_force.range_bars(rows))
+    with configured(spark, MANY_SMALL_BLOCKS):
+        bars = range_bars(to_frame(spark, RAW_TRADES, rows))
+    assert_same_rows(bars, brute_force.range_bars(rows))
 
 
 def test_reconciling_tells_all_four_outcomes_apart(spark):

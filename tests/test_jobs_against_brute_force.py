@@ -3,10 +3,12 @@
 import json
 import math
 from datetime import UTC, datetime
+from random import Random
 
 import numpy as np
 
 from tests import brute_force as brute
+from tests.builders import trade, write_tables
 from tests.compare import assert_same_rows, duck, records, same_row, tuples
 from tickloom.models.factor import market_factor
 from tickloom.operators.outliers import clipped_hourly_vwap
@@ -88,6 +90,16 @@ def test_stream_price_alerts(spark, data_dir):
     assert_same_rows(streams.stream_price_alerts(spark, data_dir), expected)
 
 
+def test_price_alerts_of_a_symbol_that_jumps_for_hours(spark, folder):
+    random = Random(2)
+    rows = [
+        trade(n, 7 * n + random.choice([0, 0, 0, -7, -90, 30]), random.choice([100.0, 101.0]))
+        for n in range(3000)
+    ]
+    result = streams.stream_price_alerts(spark, write_tables(folder, raw_trades=rows))
+    assert_same_rows(result, brute.price_alerts(rows))
+
+
 def test_range_bars(spark, data_dir):
     expected = brute.range_bars(brute.positive_trades(data_dir))
     assert_same_rows(candles.range_bars(spark, data_dir), expected)

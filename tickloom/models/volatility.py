@@ -1,28 +1,30 @@
 """GARCH(1,1) with variance targeting, fitted to every symbol by grid search.
 
-With ``V`` the mean squared return, the model's variance is
-``V + alpha * (E - V) / (1 - beta)``, where ``E`` is the exponential average of the earlier
-squared returns that starts at ``V`` and decays by ``beta``. One such average per ``beta``
-thus prices the whole grid, and a symbol's blocks of history can be scored in parallel.
+With ``V`` the mean squared return, the model's variance is ``V + alpha * E / (1 - beta)``,
+where ``E`` is the exponential average, decaying by ``beta``, of what the earlier squared returns
+exceeded ``V`` by. One such average per ``beta`` thus prices the whole grid, and a symbol's
+blocks of history can be scored in parallel.
 """
 
 import json
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.market import CANDLE_SECONDS
-from tickloom.functions.times import plus_seconds
+from tickloom.functions.times import DAY, plus_seconds
 from tickloom.operators.blocks import BLOCK, time_blocks
 from tickloom.operators.indicators import closes
 from tickloom.operators.ranking import top_rows
-from tickloom.operators.scans import previous, scan
-from tickloom.operators.smoothing import Average, block_seeds, smooth
-from tickloom.schemas import DOUBLE, LONG, STRING, record
+from tickloom.operators.recurrences import State, run_recurrence
+from tickloom.operators.scans import overall_sum, previous, scan
+from tickloom.operators.smoothing import Average, Smoothing
+from tickloom.schemas import DOUBLE, LONG, record
 from tickloom.session import checkpointed
 
 MIN_RETURNS = 30
@@ -30,37 +32,25 @@ MIN_RETURNS = 30
 # alpha and beta are multiples of one over this, and add up to less than 1.
 GRID_STEPS = 20
 
-_AVERAGES = {f"beta_{step}": Average("square", 1 - step / GRID_STEPS) for step in range(GRID_STEPS)}
 _GRID = [(alpha, beta) for alpha in range(GRID_STEPS) for beta in range(GRID_STEPS - alpha)]
+_AVERAGES = {f"beta_{step}": Average("excess", 1 - step / GRID_STEPS) for step in range(GRID_STEPS)}
 _SCORES = record(
-    symbol=STRING,
-    block=LONG,
-    returns=LONG,
-    mean_square=DOUBLE,
-    loss=ArrayType(DOUBLE),
-    next_variance=ArrayType(DOUBLE),
+    return_count=LONG, mean_square=DOUBLE, losses=ArrayType(DOUBLE), variances=ArrayType(DOUBLE)
 )
 
 
 def fit_garch(candles: DataFrame, width_s: int = CANDLE_SECONDS) -> DataFrame:
     """Per symbol, the grid point of least Gaussian loss, and the variance it expects next."""
-    place = ["symbol", BLOCK]
-    squares = checkpointed(_squared_returns(candles, width_s))
-    seeds = block_seeds(squares, ["symbol"], "at", _AVERAGES, start_at_mean_of="square")
-    return_count = F.sum("returns")
+    returns = _with_excess(checkpointed(_squared_returns(candles, width_s)))
     candidates = (
-        squares.groupBy(*place)
-        .cogroup(seeds.groupBy(*place))
-        .applyInArrow(_score_block, _SCORES)
-        .select("*", F.posexplode("loss").alias("point", "block_loss"))
-        .groupBy("symbol", "point")
+        run_recurrence(returns, ["symbol"], ["at"], _GridScores(_AVERAGES, from_zero=True), _SCORES)
+        .select("*", F.posexplode("losses").alias("point", "loss"))
+        .groupBy("symbol", "return_count", "point")
         .agg(
-            return_count.alias("return_count"),
             F.max("mean_square").alias("mean_square"),
-            (F.sum("block_loss") / return_count).alias("loss"),
-            F.max_by(F.get("next_variance", "point"), BLOCK).alias("next_variance"),
+            (F.sum("loss") / F.col("return_count")).alias("loss"),
+            F.max_by(F.get("variances", "point"), BLOCK).alias("next_variance"),
         )
-        .where(F.col("return_count") >= MIN_RETURNS)
     )
     steps = F.get(F.from_json(F.lit(json.dumps(_GRID)), "array<array<int>>"), "point")
     return top_rows(candidates, ["symbol"], ["loss", "point"], 1).select(
@@ -77,7 +67,7 @@ def fit_garch(candles: DataFrame, width_s: int = CANDLE_SECONDS) -> DataFrame:
 def _squared_returns(candles: DataFrame, width_s: int) -> DataFrame:
     """The squares of the returns, in basis points, between directly adjacent candles."""
     paired = scan(
-        time_blocks(closes(candles), "window_start"),
+        time_blocks(closes(candles), "window_start", DAY),
         ["symbol"],
         ["window_start"],
         start_before=previous("window_start"),
@@ -89,18 +79,28 @@ def _squared_returns(candles: DataFrame, width_s: int) -> DataFrame:
     )
 
 
-def _score_block(block: pa.Table, seeds: pa.Table) -> pa.Table:
-    """The summed loss and the final variance of every grid point over one block."""
-    squares = block.sort_by("at")["square"].to_numpy()
-    (seed,) = seeds.to_pylist()
-    target = seed["mean"]
-    if target == 0:
-        return to_arrow_schema(_SCORES).empty_table()
-    weights = [average.weight for average in _AVERAGES.values()]
-    excess = smooth(squares, [seed[name] for name in _AVERAGES], weights) - target
-    alpha, beta = np.transpose(_GRID)
-    variances = target + (alpha / (GRID_STEPS - beta))[:, None] * excess[beta]
-    expected = variances[:, :-1]
-    losses = (np.log(expected) + squares / expected).sum(axis=1)
-    row = [seed["symbol"], seed[BLOCK], len(squares), target, losses, variances[:, -1]]
-    return pa.table([[value] for value in row], _SCORES.names)
+def _with_excess(squares: DataFrame) -> DataFrame:
+    """The returns of the symbols that can be fitted, with their mean and excess over it."""
+    totals = {"return_count": overall_sum(F.lit(1)), "total": overall_sum("square")}
+    return (
+        scan(squares, ["symbol"], ["at"], **totals)
+        .where((F.col("return_count") >= MIN_RETURNS) & (F.col("total") > 0))
+        .withColumn("mean_square", F.col("total") / F.col("return_count"))
+        .withColumn("excess", F.col("square") - F.col("mean_square"))
+        .drop("total")
+    )
+
+
+class _GridScores(Smoothing):
+    def finish(self, block: pa.Table, state: State) -> Mapping[str, ArrayLike]:
+        """One row with the summed loss and the final variance of every grid point."""
+        alpha, beta = np.transpose(_GRID)
+        surprise = (alpha / (GRID_STEPS - beta))[:, None] * self.paths(block, state)[beta]
+        variances = block["mean_square"][0].as_py() + surprise
+        expected = variances[:, :-1]
+        return {
+            "return_count": block["return_count"][:1],
+            "mean_square": block["mean_square"][:1],
+            "losses": [(np.log(expected) + block["square"].to_numpy() / expected).sum(axis=1)],
+            "variances": [variances[:, -1]],
+        }

@@ -1,14 +1,13 @@
 """Bars that close on activity or on price movement instead of the clock."""
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.functions.market import (
     is_positive_trade,
@@ -18,26 +17,12 @@ from tickloom.functions.market import (
 )
 from tickloom.functions.numbers import INFINITY, ceil_div
 from tickloom.operators.blocks import BLOCK, balanced_blocks, sorted_blocks
+from tickloom.operators.recurrences import State, follow_links, run_recurrence
 from tickloom.operators.scans import running_count, scan
-from tickloom.schemas import DOUBLE, LONG, STRING, record
+from tickloom.schemas import DOUBLE, LONG, record
 
-_TRADE_COLUMNS = ("symbol", "trade_time", "log_offset", "price", "quantity")
-_TRADE_ORDER = [("trade_time", "ascending"), ("log_offset", "ascending")]
-
-_ROUTE = record(
-    symbol=STRING,
-    block=LONG,
-    step=LONG,
-    high=DOUBLE,
-    low=DOUBLE,
-    bars_after=LONG,
-    exit_high=DOUBLE,
-    exit_low=DOUBLE,
-)
-_ENTRY = record(symbol=STRING, block=LONG, bar_no=LONG, high=DOUBLE, low=DOUBLE)
+_TRADE_ORDER = ("trade_time", "log_offset")
 _PIECE = record(
-    symbol=STRING,
-    block=LONG,
     bar_no=LONG,
     start_time=LONG,
     end_time=LONG,
@@ -49,21 +34,14 @@ _PIECE = record(
     trade_count=LONG,
 )
 
-
-class _OpenBar(NamedTuple):
-    bar_no: int = 1
-    high: float = -INFINITY
-    low: float = INFINITY
+# The number, high and low of a symbol's first bar before it has a trade.
+_FIRST_BAR = (1, -INFINITY, INFINITY)
 
 
 def tick_bars(trades: DataFrame, size: int = 100) -> DataFrame:
     """Bars of ``size`` trades each, in order of trade time and then arrival."""
-    numbered = scan(
-        balanced_blocks(trades.where(is_usable_trade()), "trade_time", ties="log_offset"),
-        ["symbol"],
-        ["trade_time", "log_offset"],
-        position=running_count(),
-    )
+    blocks = balanced_blocks(trades.where(is_usable_trade()), *_TRADE_ORDER)
+    numbered = scan(blocks, ["symbol"], _TRADE_ORDER, position=running_count())
     return numbered.groupBy("symbol", ceil_div("position", size).alias("bar_no")).agg(
         F.min("trade_time").alias("start_time"),
         F.max("trade_time").alias("end_time"),
@@ -73,36 +51,14 @@ def tick_bars(trades: DataFrame, size: int = 100) -> DataFrame:
 
 
 def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
-    """Bars that close with the trade that lifts their high to ``ratio`` times their low.
-
-    Each bar starts where the last one ended, yet a symbol's blocks run in parallel. A bar
-    that is open when a block begins can only close on one of the block's first new highs
-    or lows. So each block lists those few *routes* with the bar that each leaves open, a
-    walk over the routes finds the bar with which each block is really entered, and the
-    blocks then cut their trades into pieces of bars.
-    """
+    """Bars that close with the trade that lifts their high to ``ratio`` times their low."""
     if ratio <= 1:
         raise ValueError("ratio must be above 1")
-    used = trades.where(is_positive_trade()).select(*_TRADE_COLUMNS)
+    used = trades.where(is_positive_trade()).select("symbol", *_TRADE_ORDER, "price", "quantity")
     # With the symbol leading the order, only busy symbols are cut at all.
-    blocks = sorted_blocks(used, "symbol", "trade_time", "log_offset").groupBy("symbol", BLOCK)
-
-    def routes(block: pa.Table) -> pa.Table:
-        return _routes(block.sort_by(_TRADE_ORDER), ratio)
-
-    def pieces(block: pa.Table, entry: pa.Table) -> pa.Table:
-        bar = _OpenBar(**entry.select(_OpenBar._fields).to_pylist()[0])
-        return _pieces(block.sort_by(_TRADE_ORDER), bar, ratio)
-
-    entries = (
-        blocks.applyInArrow(routes, _ROUTE)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", BLOCK, "step")
-        .mapInArrow(partial(_walk_routes, ratio), _ENTRY)
-    )
+    blocks = sorted_blocks(used, "symbol", *_TRADE_ORDER)
     return (
-        blocks.cogroup(entries.groupBy("symbol", BLOCK))
-        .applyInArrow(pieces, _PIECE)
+        run_recurrence(blocks, ["symbol"], _TRADE_ORDER, _RangeBars(ratio), _PIECE)
         .groupBy("symbol", "bar_no")
         .agg(
             F.min("start_time").alias("start_time"),
@@ -118,106 +74,91 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     )
 
 
-def _closing_trades(prices: np.ndarray, ratio: float) -> np.ndarray:
-    """For a bar starting at each trade, the index of its last trade; ``len`` if it stays open.
+@dataclass(frozen=True)
+class _RangeBars:
+    """The recurrence whose state is the open bar's number, high and low.
 
-    All bars grow together by steps of falling powers of two, using the highs and lows of
-    every stretch of such a length.
+    A bar that is open when a block begins can only close on a new high or low of the block,
+    and no later than a fresh bar would. A block's summary lists those few trades, each with
+    the number of bars that close after it and the range of the bar then left open.
     """
-    size = len(prices)
-    index = np.arange(size + 1)
-    stretches = [(1, np.append(prices, INFINITY), np.append(prices, 0.0))]
-    while True:
-        length, highs, lows = stretches[-1]
-        ahead = np.minimum(index + length, size)
-        highs, lows = np.maximum(highs, highs[ahead]), np.minimum(lows, lows[ahead])
-        if (highs >= lows * ratio).all():
-            break
-        stretches.append((2 * length, highs, lows))
-
-    end, high, low = index[:size], prices, prices
-    for length, highs, lows in reversed(stretches):
-        wider_high, wider_low = np.maximum(high, highs[end]), np.minimum(low, lows[end])
-        still_open = wider_high < wider_low * ratio
-        high, low = np.where(still_open, wider_high, high), np.where(still_open, wider_low, low)
-        end = end + length * still_open
-    return end
-
-
-def _routes(block: pa.Table, ratio: float) -> pa.Table:
-    """The trades on which a bar from an earlier block may close, and what follows each."""
-    prices = block["price"].to_numpy()
-    size = len(prices)
-    closing = np.append(_closing_trades(prices, ratio), size)
-    head = prices[: closing[0] + 1]
-    high, low = np.maximum.accumulate(head), np.minimum.accumulate(head)
-    steps = np.flatnonzero(np.append(True, (np.diff(high) > 0) | (np.diff(low) < 0)))
-
-    # Follow every chain of bars to the one left open, doubling the stride each time.
-    bars = (closing < size).astype(np.int64)
-    open_from = np.where(closing < size, closing + 1, np.arange(size + 1))
-    while bars[open_from].any():
-        bars, open_from = bars + bars[open_from], open_from[open_from]
-    tail_high = np.maximum.accumulate(np.append(prices, -INFINITY)[::-1])[::-1]
-    tail_low = np.minimum.accumulate(np.append(prices, INFINITY)[::-1])[::-1]
-    return _of_block(
-        block,
-        step=steps,
-        high=high[steps],
-        low=low[steps],
-        bars_after=bars[steps + 1],
-        exit_high=tail_high[open_from[steps + 1]],
-        exit_low=tail_low[open_from[steps + 1]],
-    )
-
-
-def _walk_routes(ratio: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted routes, noting the bar that is open as each block begins."""
-    place, bar, has_closed = (None, None), _OpenBar(), False
-    for batch in batches:
-        entries = []
-        columns = batch.drop_columns("step").to_pydict().values()
-        for symbol, block, high, low, bars_after, exit_high, exit_low in zip(*columns):
-            if (symbol, block) != place:
-                bar = bar if symbol == place[0] else _OpenBar()
-                place, has_closed = (symbol, block), False
-                entries.append({"symbol": symbol, BLOCK: block, **bar._asdict()})
-            if has_closed:
-                continue
-            bar = _OpenBar(bar.bar_no, max(bar.high, high), min(bar.low, low))
-            has_closed = bar.high >= bar.low * ratio
-            if has_closed:
-                bar = _OpenBar(bar.bar_no + 1 + bars_after, exit_high, exit_low)
-        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
-
-
-def _pieces(block: pa.Table, bar: _OpenBar, ratio: float) -> pa.Table:
-    """The part of each bar that lies in a block which begins with ``bar`` open."""
-    prices, times = block["price"].to_numpy(), block["trade_time"].to_numpy()
-    size = len(prices)
-    closing = _closing_trades(prices, ratio)
-    high = np.maximum(bar.high, np.maximum.accumulate(prices))
-    low = np.minimum(bar.low, np.minimum.accumulate(prices))
-    starts, following = [0], np.count_nonzero(high < low * ratio) + 1
-    while following < size:
-        starts.append(following)
-        following = closing[following] + 1
-    first, last = np.array(starts), np.array([*starts[1:], size]) - 1
-    return _of_block(
-        block,
-        bar_no=bar.bar_no + np.arange(len(first)),
-        start_time=times[first],
-        end_time=times[last],
-        open=prices[first],
-        high=np.maximum.reduceat(prices, first),
-        low=np.minimum.reduceat(prices, first),
-        close=prices[last],
-        volume=np.add.reduceat(block["quantity"].to_numpy(), first),
-        trade_count=last - first + 1,
-    )
-
 
-def _of_block(block: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """``columns``, no longer than the block, behind the block's symbol and number."""
-    length = len(next(iter(columns.values())))
-    return pa.table({name: block[name][:length] for name in ("symbol", BLOCK)} | columns)
+    ratio: float
+
+    def summarise(self, block: pa.Table) -> ArrayLike:
+        prices = block["price"].to_numpy()
+        size = len(prices)
+        closing = np.append(self._closing_trades(prices), size)
+        high, low = _extremes_so_far(prices[: closing[0] + 1])
+        records = np.flatnonzero(np.append(True, (np.diff(high) > 0) | (np.diff(low) < 0)))
+        open_from, bars = follow_links(np.where(closing < size, closing + 1, np.arange(size + 1)))
+        tail_high, tail_low = _extremes_so_far(prices[::-1])
+        left_open = size - open_from[records + 1]
+        return [
+            high[records],
+            low[records],
+            bars[records + 1],
+            np.append(-INFINITY, tail_high)[left_open],
+            np.append(INFINITY, tail_low)[left_open],
+        ]
+
+    def advance(self, state: State, summary: np.ndarray) -> State:
+        bar_no, high, low = state or _FIRST_BAR
+        highs, lows, bars_after, exit_highs, exit_lows = summary
+        highs, lows = np.maximum(high, highs), np.minimum(low, lows)
+        closer = np.count_nonzero(highs < lows * self.ratio)
+        if closer == len(highs):
+            return bar_no, highs[-1], lows[-1]
+        return bar_no + 1 + bars_after[closer], exit_highs[closer], exit_lows[closer]
+
+    def finish(self, block: pa.Table, state: State) -> Mapping[str, ArrayLike]:
+        """The piece of each bar that lies in the block."""
+        bar_no, high, low = state or _FIRST_BAR
+        prices, times = block["price"].to_numpy(), block["trade_time"].to_numpy()
+        highs, lows = _extremes_so_far(prices)
+        still_open = np.maximum(high, highs) < np.minimum(low, lows) * self.ratio
+        closing = self._closing_trades(prices)
+        starts, following = [0], np.count_nonzero(still_open) + 1
+        while following < len(prices):
+            starts.append(following)
+            following = closing[following] + 1
+        first, last = np.array(starts), np.array([*starts[1:], len(prices)]) - 1
+        return {
+            "bar_no": int(bar_no) + np.arange(len(first)),
+            "start_time": times[first],
+            "end_time": times[last],
+            "open": prices[first],
+            "high": np.maximum.reduceat(prices, first),
+            "low": np.minimum.reduceat(prices, first),
+            "close": prices[last],
+            "volume": np.add.reduceat(block["quantity"].to_numpy(), first),
+            "trade_count": last - first + 1,
+        }
+
+    def _closing_trades(self, prices: np.ndarray) -> np.ndarray:
+        """For a bar starting at each trade, the index of its last one, or ``len`` if none.
+
+        All bars grow together by steps of falling powers of two, using the highs and lows
+        of every stretch of such a length.
+        """
+        size = len(prices)
+        index = np.arange(size + 1)
+        stretches = []
+        length, highs, lows = 1, np.append(prices, INFINITY), np.append(prices, 0.0)
+        while (highs < lows * self.ratio).any():
+            stretches.append((length, highs, lows))
+            ahead = np.minimum(index + length, size)
+            highs, lows = np.maximum(highs, highs[ahead]), np.minimum(lows, lows[ahead])
+            length *= 2
+
+        end, high, low = index[:size], prices, prices
+        for length, highs, lows in reversed(stretches):
+            wider_high, wider_low = np.maximum(high, highs[end]), np.minimum(low, lows[end])
+            still_open = wider_high < wider_low * self.ratio
+            high, low = np.where(still_open, wider_high, high), np.where(still_open, wider_low, low)
+            end = end + length * still_open
+        return end
+
+
+def _extremes_so_far(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.maximum.accumulate(prices), np.minimum.accumulate(prices)

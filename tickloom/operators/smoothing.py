@@ -1,20 +1,22 @@
-"""Exponential averages over a key's whole history, computed block by block.
+"""Exponential averages over a key's whole history.
 
 An exponential average is linear in the value it starts from: a block of ``n`` rows turns a
-start ``s`` into ``(1 - weight) ** n * s`` plus a sum over its own rows. Spark aggregates
-those sums, a walk over one row per block gives each block its exact start, its *seed*, and
-the blocks can then be smoothed independently.
+start ``s`` into ``(1 - weight) ** n * s`` plus what it would make of zero. Those two numbers
+are all that :mod:`tickloom.operators.recurrences` needs to run the blocks in parallel.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.blocks import BLOCK
+from tickloom.operators.recurrences import State, run_recurrence
 from tickloom.schemas import DOUBLE, record
 
 
@@ -25,56 +27,44 @@ class Average(NamedTuple):
     weight: float
 
 
-def smooth(values: np.ndarray, seeds: Sequence[float], weights: Sequence[float]) -> np.ndarray:
-    """One row per average: its seed, then its value after each of ``values``.
+@dataclass(frozen=True)
+class Smoothing:
+    """The recurrence of some averages, which start at the first value or ``from_zero``."""
 
-    ``values`` has one row for all averages or one for each. Every pass doubles the stretch
-    of history that an entry has taken in.
-    """
-    weight = np.array(weights)[:, None]
-    averages = np.column_stack([seeds, weight * values])
-    reach = 1
-    while reach < averages.shape[1]:
-        averages[:, reach:] += (1 - weight) ** reach * averages[:, :-reach]
-        reach *= 2
-    return averages
+    averages: Mapping[str, Average]
+    from_zero: bool = False
+    carried: Sequence[str] = ()
 
+    def summarise(self, block: pa.Table) -> ArrayLike:
+        from_nothing = self.paths(block, [0.0] * len(self.averages))[:, -1]
+        decays = [(1 - average.weight) ** len(block) for average in self.averages.values()]
+        return [self._starts(block), decays, from_nothing]
 
-def block_seeds(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    averages: Mapping[str, Average],
-    start_at_mean_of: str | None = None,
-) -> DataFrame:
-    """Per key and block, the value of each average just before the block.
+    def advance(self, state: State, summary: np.ndarray) -> State:
+        starts, decays, from_nothing = summary
+        return list(decays * (starts if state is None else state) + from_nothing)
 
-    An average starts at the key's first value or, with ``start_at_mean_of``, at the key's
-    overall mean of that column, which is then returned as ``mean``.
-    """
-    place = [*keys, BLOCK]
-    age = F.row_number().over(Window.partitionBy(*place).orderBy(F.desc(order))) - 1
-    aggregates = [F.count("*").alias("rows"), F.sum(start_at_mean_of or F.lit(0.0)).alias("total")]
-    for source in sorted({average.source for average in averages.values()}):
-        aggregates.append(F.min_by(source, order).alias(f"first_{source}"))
-    for name, (source, weight) in averages.items():
-        aggregates.append(F.sum(weight * F.col(source) * F.pow(1 - weight, "age")).alias(name))
-    summaries = rows.withColumn("age", age).groupBy(*place).agg(*aggregates)
-
-    def walk(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.sort_by(BLOCK)
-        sizes = blocks["rows"].to_pylist()
-        mean = sum(blocks["total"].to_pylist()) / sum(sizes)
-        columns = {name: blocks[name] for name in place} | {"mean": [mean] * len(sizes)}
-        for name, (source, weight) in averages.items():
-            seeds = [mean if start_at_mean_of else blocks[f"first_{source}"][0].as_py()]
-            for size, own in zip(sizes[:-1], blocks[name].to_pylist()):
-                seeds.append((1 - weight) ** size * seeds[-1] + own)
-            columns[name] = seeds
-        return pa.table(columns)
-
-    schema = record(rows.select(*place).schema, **dict.fromkeys(["mean", *averages], DOUBLE))
-    return summaries.groupBy(*keys).applyInArrow(walk, schema)
+    def finish(self, block: pa.Table, state: State) -> Mapping[str, ArrayLike]:
+        smoothed = dict(zip(self.averages, self.paths(block, state)[:, 1:]))
+        return {name: block[name] for name in self.carried} | smoothed
+
+    def paths(self, block: pa.Table, state: State) -> np.ndarray:
+        """One row per average: its value before the block, then after each of its rows.
+
+        Every pass doubles the stretch of history that an entry has taken in.
+        """
+        weights = np.array([[average.weight] for average in self.averages.values()])
+        values = np.array([block[average.source].to_numpy() for average in self.averages.values()])
+        paths = np.column_stack([self._starts(block) if state is None else state, weights * values])
+        reach = 1
+        while reach <= len(block):
+            paths[:, reach:] += (1 - weights) ** reach * paths[:, :-reach]
+            reach *= 2
+        return paths
+
+    def _starts(self, block: pa.Table) -> list[float]:
+        sources = (average.source for average in self.averages.values())
+        return [0.0 if self.from_zero else block[source][0].as_py() for source in sources]
 
 
 def exponential_averages(
@@ -86,25 +76,11 @@ def exponential_averages(
 ) -> DataFrame:
     """The averages after each row, beside its ``keys``, ``time`` and ``carried`` numbers.
 
-    ``rows`` needs a ``block`` column.
+    ``rows`` needs a ``block`` column. An average starts at the key's first value.
     """
-    place, kept = [*keys, BLOCK], [*keys, time, *carried]
+    kept = [time, *carried]
     sources = sorted({average.source for average in averages.values()})
-    series = rows.select(*place, F.unix_micros(time).alias(time), *carried, *sources)
-
-    def smooth_block(block: pa.Table, seeds: pa.Table) -> pa.Table:
-        block = block.sort_by(time)
-        smoothed = smooth(
-            np.array([block[average.source].to_numpy() for average in averages.values()]),
-            [seeds[name][0].as_py() for name in averages],
-            [average.weight for average in averages.values()],
-        )
-        return pa.table([*block.select(kept).columns, *smoothed[:, 1:]], [*kept, *averages])
-
-    schema = record(series.select(*kept).schema, **dict.fromkeys(averages, DOUBLE))
-    return (
-        series.groupBy(*place)
-        .cogroup(block_seeds(series, keys, time, averages).groupBy(*place))
-        .applyInArrow(smooth_block, schema)
-        .withColumn(time, F.timestamp_micros(time))
-    )
+    series = rows.select(*keys, BLOCK, F.unix_micros(time).alias(time), *carried, *sources)
+    output = record(series.select(*kept).schema, **dict.fromkeys(averages, DOUBLE))
+    smoothed = run_recurrence(series, keys, [time], Smoothing(averages, carried=kept), output)
+    return smoothed.withColumn(time, F.timestamp_micros(time)).drop(BLOCK)

@@ -1,16 +1,24 @@
-"""Alerts on price jumps between consecutive trades, with a pause after each."""
+"""Alerts on price jumps between consecutive trades, with a pause after each.
 
-from collections.abc import Iterator
-from functools import partial
+A state function would get all trades of a busy symbol in one task. Instead each batch is
+worked off in parallel blocks, and each symbol's last price and last alert are kept in a table.
+"""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.market import is_positive_trade
-from tickloom.functions.times import MINUTE
+from tickloom.functions.numbers import floor_div
+from tickloom.functions.times import HOUR, MINUTE
 from tickloom.operators.blocks import BLOCK, balanced_blocks
-from tickloom.operators.scans import previous, scan
+from tickloom.operators.recurrences import State, follow_links, run_recurrence
+from tickloom.operators.scans import previous, running_max, scan
 from tickloom.schemas import DOUBLE, LONG, STRING, record
 from tickloom.session import cached
 from tickloom.sources.keyed_table import KeyedTable
@@ -22,70 +30,93 @@ JUMP_DOWN = 0.995
 PAUSE_SECONDS = MINUTE
 
 ALERT = record(log_offset=LONG, symbol=STRING, trade_time=LONG, price=DOUBLE, previous_price=DOUBLE)
+_JUMP = record(log_offset=LONG, trade_time=LONG, price=DOUBLE, previous_price=DOUBLE)
 _STATE = record(symbol=STRING, log_offset=LONG, price=DOUBLE, alerted_at=LONG)
 
 
 def price_alerts_job(
     trades: DataFrame, alert_log: ParquetLog, folder: str, pause_s: int = PAUSE_SECONDS
 ) -> Job:
-    """Append an alert for each jump of over 0.5%, at most one per symbol and ``pause_s``.
-
-    A state function would get all trades of a busy symbol in one task. Instead the jumps of
-    a batch are found in parallel blocks, and only these are walked through in order. Each
-    symbol's last price and last alert are kept in ``<folder>/symbols``.
-    """
+    """Append an alert for each jump of over 0.5%, at most one per symbol and ``pause_s``."""
     symbols = KeyedTable(trades.sparkSession, f"{folder}/symbols", _STATE, ["symbol"])
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         if symbols.has_applied(batch_id):
             return
-        with cached(batch):
-            state = symbols.read()
-            prices = batch.unionByName(state, allowMissingColumns=True)
-            with cached(_alerts(_jumps(prices), state, pause_s)) as alerts:
-                alert_log.append(alerts, batch_id)
-                symbols.overwrite(_next_state(prices, alerts), batch_id)
+        with (
+            cached(batch.unionByName(symbols.read(), allowMissingColumns=True)) as prices,
+            cached(_jumps(prices)) as jumps,
+            cached(_alerts(jumps, pause_s)) as alerts,
+        ):
+            alert_log.append(alerts, batch_id)
+            symbols.overwrite(_next_state(prices, alerts), batch_id)
 
     used = trades.where(is_positive_trade()).select("log_offset", "symbol", "trade_time", "price")
     return Job.for_each_batch(used, watch, folder)
 
 
 def _jumps(prices: DataFrame) -> DataFrame:
-    """The jumps that could raise an alert: those later in time than all before them."""
-    price, before, time = F.col("price"), F.col("previous_price"), F.col("trade_time")
-    block = Window.partitionBy("symbol", BLOCK).orderBy("log_offset")
-    newest_jump = F.max(time).over(block.rowsBetween(Window.unboundedPreceding, -1))
+    """Each symbol's jumps, behind a row without a previous price for its last alert."""
+    price, before = F.col("price"), F.col("previous_price")
+    has_jumped = (price > before * JUMP_UP) | (price < before * JUMP_DOWN)
     blocks = balanced_blocks(prices, "log_offset")
     return (
         scan(blocks, ["symbol"], ["log_offset"], previous_price=previous(price))
-        .where((price > before * JUMP_UP) | (price < before * JUMP_DOWN))
-        .withColumn("is_newest", F.coalesce(time > newest_jump, F.lit(True)))
-        .where("is_newest")
-        .select(*ALERT.names)
+        .where(has_jumped | F.col("alerted_at").isNotNull())
+        .withColumn("trade_time", F.coalesce("trade_time", "alerted_at"))
     )
 
 
-def _alerts(jumps: DataFrame, state: DataFrame, pause_s: int) -> DataFrame:
-    """Walk each symbol's jumps, behind a row that stands for its last alert."""
-    last_alerts = state.select("symbol", F.col("alerted_at").alias("trade_time")).dropna()
-    return (
-        jumps.unionByName(last_alerts, allowMissingColumns=True)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", F.asc_nulls_first("log_offset"))
-        .mapInArrow(partial(_outside_pauses, pause_s * 1000), ALERT)
-        .dropna(subset="log_offset")
+def _alerts(jumps: DataFrame, pause_s: int) -> DataFrame:
+    """The jumps outside pauses.
+
+    Only a jump that is later in time than all before it can be one. That leaves at most one
+    per millisecond, in time order, and so bounds a block of an hour.
+    """
+    latest_then_first = F.struct("trade_time", -F.col("log_offset"))
+    candidates = (
+        scan(jumps, ["symbol"], ["log_offset"], newest=running_max(latest_then_first))
+        .where(F.col("newest") == latest_then_first)
+        .select(*ALERT.names, floor_div("trade_time", HOUR * 1000).alias(BLOCK))
     )
+    raised = run_recurrence(candidates, ["symbol"], ["trade_time"], _Pauses(pause_s * 1000), _JUMP)
+    return raised.dropna(subset="previous_price").select(*ALERT.names)
+
 
+@dataclass(frozen=True)
+class _Pauses:
+    """The recurrence whose state is the end of the current pause.
+
+    An earlier pause covers at most the start of a block, so only its first few jumps can raise
+    its first alert. The summary lists them, each with the end of the block's last pause.
+    """
 
-def _outside_pauses(pause_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, paused_until = None, 0
-    for batch in batches:
-        raised = []
-        for symbol, time in zip(batch["symbol"].to_pylist(), batch["trade_time"].to_pylist()):
-            raised.append(symbol != current or time >= paused_until)
-            if raised[-1]:
-                current, paused_until = symbol, time + pause_ms
-        yield batch.filter(pa.array(raised, pa.bool_()))
+    pause_ms: int
+
+    def summarise(self, block: pa.Table) -> ArrayLike:
+        times = block["trade_time"].to_numpy()
+        following = np.searchsorted(times, times + self.pause_ms)
+        last, _ = follow_links(np.where(following < len(times), following, np.arange(len(times))))
+        first = slice(following[0] + 1)
+        return [times[first], times[last[first]] + self.pause_ms]
+
+    def advance(self, state: State, summary: np.ndarray) -> State:
+        first_alerts, pause_ends = summary
+        route = self._first_after(state, first_alerts)
+        return [pause_ends[route]] if route < len(pause_ends) else state
+
+    def finish(self, block: pa.Table, state: State) -> Mapping[str, ArrayLike]:
+        times = block["trade_time"].to_numpy()
+        raised = np.zeros(len(times), dtype=bool)
+        row = self._first_after(state, times)
+        while row < len(times):
+            raised[row] = True
+            row = np.searchsorted(times, times[row] + self.pause_ms)
+        return {name: block[name].filter(raised) for name in _JUMP.names}
+
+    @staticmethod
+    def _first_after(state: State, times: np.ndarray) -> int:
+        return np.searchsorted(times, state[0]) if state else 0
 
 
 def _next_state(prices: DataFrame, alerts: DataFrame) -> DataFrame:
