@@ -89,3 +89,15 @@ def test_expiring_names_the_folders_that_can_go(spark, run, folder, capsys):
 
     (unused,) = capsys.readouterr().out.split()
     assert unused.endswith("window_date=2024-01-01/window_hour=0") and Path(unused).is_dir()
+    with pytest.raises(ValueError, match="at least 1"):
+        run(f"expire --table {folder}/table --history {folder}/history --keep-days 0")
+
+
+def test_a_mistyped_table_is_not_shown_as_an_empty_chart(run, folder):
+    with pytest.raises(SystemExit, match="no candle table"):
+        run(f"panel ohlc --table {folder}/typo --symbol AAAUSD")
+
+
+def test_a_text_log_is_refused_where_it_cannot_carry_the_rows(run, folder):
+    with pytest.raises(ValueError, match="must come from a Parquet log"):
+        run(f"stream ticker --source text:{folder} --folder {folder}/job")

@@ -15,6 +15,7 @@ from tickloom import catalog
 from tickloom.operators import panels
 from tickloom.session import build_session
 from tickloom.sources.candle_table import RECENT_DAYS, candle_table, expire_candles, history_table
+from tickloom.sources.keyed_table import KeyedTable
 from tickloom.streaming.runtime import drain, serve
 from tickloom.streaming.services import SERVICES, Settings
 
@@ -64,18 +65,24 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _panel(arguments: argparse.Namespace) -> None:
     end = arguments.end or datetime.now(UTC)
     start = arguments.start or end - timedelta(seconds=panels.DEFAULT_RANGE_SECONDS)
-    candles = candle_table(build_session(), arguments.table).read(start.date(), end.date())
+    candles = _existing_table(arguments.table).read(start.date(), end.date())
     _deliver(PANELS[arguments.panel](candles, arguments.symbol, start, end), arguments)
 
 
 def _expire(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    table = candle_table(spark, arguments.table)
-    expire_candles(table, history_table(spark, arguments.history), arguments.keep_days)
+    table = _existing_table(arguments.table)
+    expire_candles(table, history_table(table.spark, arguments.history), arguments.keep_days)
     for folder in table.unused_folders():
         print(folder)
 
 
+def _existing_table(path: str) -> KeyedTable:
+    table = candle_table(build_session(), path)
+    if not table.exists():
+        raise SystemExit(f"tickloom: there is no candle table at {path}")
+    return table
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)

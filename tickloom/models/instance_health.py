@@ -11,6 +11,7 @@ from tickloom.functions.health import (
     MESSAGE_COUNTERS,
     is_plain_reading,
 )
+from tickloom.functions.numbers import finite
 from tickloom.functions.times import HOUR, MINUTE, period_start, seconds_between
 from tickloom.operators.blocks import balanced_blocks, time_blocks
 from tickloom.operators.metric_history import counter_gain, is_reset, with_previous_sample
@@ -88,7 +89,7 @@ def minute_signals(samples: DataFrame) -> DataFrame:
             F.max(F.when(metric.isin(*MEMORY_GAUGES), F.col("level"))).alias("memory"),
         )
         .unpivot(["instance", "minute_start"], list(_LEAST_SPREAD), "signal", "value")
-        .dropna(subset="value")
+        .where(finite("value"))
     )
 
 

@@ -13,8 +13,8 @@ JSON_NUMBERS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
 def period(time: str, seconds: int | str) -> str:
     """The start of the epoch-aligned period that holds a timestamp."""
-    micros = f"({seconds}::BIGINT * 1000000)"
-    return f"make_timestamptz(epoch_us({time}) // {micros} * {micros})"
+    at, length = f"epoch_us({time})", f"({seconds}::BIGINT * 1000000)"
+    return f"make_timestamptz({at} - ({at} % {length} + {length}) % {length})"
 
 
 def trade_period(seconds: int) -> str:

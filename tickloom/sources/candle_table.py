@@ -55,6 +55,8 @@ def expire_candles(table: KeyedTable, history: KeyedTable, keep_days: int = RECE
     The history is written first and an hour enters it only once, so a run that fails in
     between can be repeated, and a straggler cannot replace the summary of a full hour.
     """
+    if keep_days < 1:
+        raise ValueError("the latest day is still being written, so keep_days must be at least 1")
     dates = table.dates()
     if not dates or (dates[-1] - dates[0]).days < keep_days:
         return

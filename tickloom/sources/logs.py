@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tickloom.schemas import TIMESTAMP
+from tickloom.schemas import BINARY, STRING, TIMESTAMP
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import write_once
 
@@ -86,7 +86,11 @@ class ParquetLog:
 
 
 class TextLog(ParquetLog):
-    """A folder of text files with one message per line, ordered by file time and line."""
+    """A folder of text files with one message per line, ordered by file time and line.
+
+    A file is read in one piece to number its lines, so writers should roll over to a new one
+    by ``MAX_LINES_PER_FILE``.
+    """
 
     file_format = "text"
 
@@ -104,6 +108,8 @@ class TextLog(ParquetLog):
         )
 
     def _stored(self, rows: DataFrame) -> DataFrame:
+        if rows.schema[-1].dataType != STRING:
+            raise ValueError(f"{self.path} holds lines of text; use a Parquet log or a topic")
         return rows.select(rows.columns[-1])
 
 
@@ -210,6 +216,8 @@ def _message_columns(
     schema: StructType, position: Column, arrival: Column, message: Column, origin: str
 ) -> list[Column]:
     first, *middle, last = schema.fields
+    if last.dataType not in (STRING, BINARY):
+        raise ValueError(f"{origin} holds messages; typed rows must come from a Parquet log")
     return [
         position.alias(first.name),
         *(

@@ -1,6 +1,7 @@
 """Running streaming jobs: once over what has landed, or until told to stop."""
 
 import threading
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Self
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.session import configured
 
 _HEALTH_CHECK_SECONDS = 0.5
+_IDLE_CHECK_SECONDS = 0.05
+_PATIENCE_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,13 @@ class Job:
         # Spark never coalesces state partitions, so its default of 200 gives way to the cores.
         cores = str(self.spark.sparkContext.defaultParallelism)
         partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None) or cores
-        with configured(self.spark, {"spark.sql.shuffle.partitions": partitions, **self.settings}):
+        settings = {
+            "spark.sql.shuffle.partitions": partitions,
+            # Lets a small cached batch shrink to few tasks, and so to few files.
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+            **self.settings,
+        }
+        with configured(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
@@ -69,7 +78,17 @@ def serve(*jobs: Job, stop: threading.Event, interval_s: float = 1.0) -> None:
             for query in queries:
                 if failure := query.exception():
                     raise failure
+        for query in queries:
+            _stop_between_batches(query)
     finally:
         for query in queries:
             query.stop()
     drain(*jobs)
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """Give a running batch some time to end; if it is cut off all the same, it is replayed."""
+    deadline = time.monotonic() + _PATIENCE_SECONDS
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(_IDLE_CHECK_SECONDS)
+    query.stop()
