@@ -2,12 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 from tickloom.schemas import TABLES
-from tickloom.session import SESSION_SETTINGS
+from tickloom.session import SESSION_SETTINGS, configured
+
+settings.register_profile(
+    "spark",
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture],
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +60,17 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_blocks(spark):
+    """Keep Spark from merging small partitions, so that even a few rows span many blocks."""
+    many_partitions = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, many_partitions):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

@@ -11,12 +11,7 @@ from tickloom.operators import audits, lateness, panels
 from tickloom.operators.bars import range_bars
 from tickloom.operators.candles import build_candles, corrected_candles
 from tickloom.schemas import CANDLE, RAW_TRADES
-from tickloom.session import configured
 
-MANY_SMALL_BLOCKS = {
-    "spark.sql.shuffle.partitions": "48",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 PRICE_WALKS = st.lists(st.integers(995, 1008), min_size=1, max_size=40)
 
 # The fifth trade arrives last in its window, but was made first.
@@ -60,7 +55,8 @@ def test_a_window_closes_exactly_five_seconds_after_its_end(spark):
     assert tuples(lateness.on_time_candles(trades).select("trade_count")) == [(2,)]
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@pytest.mark.usefixtures("small_blocks")
+@settings(max_examples=3)
 @given(st.lists(PRICE_WALKS, min_size=12, max_size=12))
 def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, walks):
     drifts = [[1000 + step / 50 for step in range(600)], [1000] * 100, [1000, 2000] * 50]
@@ -69,9 +65,7 @@ def test_range_bars_do_not_depend_on_where_blocks_are_cut(spark, walks):
         for number, prices in enumerate(walks + drifts)
         for step, price in enumerate(prices)
     ]
-    with configured(spark, MANY_SMALL_BLOCKS):
-        bars = range_bars(to_frame(spark, RAW_TRADES, rows))
-    assert_same_rows(bars, brute_force.range_bars(rows))
+    assert_same_rows(range_bars(to_frame(spark, RAW_TRADES, rows)), brute_force.range_bars(rows))
 
 
 def test_reconciling_tells_all_four_outcomes_apart(spark):

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from random import Random
 
 import numpy as np
+import pytest
 
 from tests import brute_force as brute
 from tests.builders import trade, write_tables
@@ -100,6 +101,7 @@ def test_price_alerts_of_a_symbol_that_jumps_for_hours(spark, folder):
     assert_same_rows(result, brute.price_alerts(rows))
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_range_bars(spark, data_dir):
     expected = brute.range_bars(brute.positive_trades(data_dir))
     assert_same_rows(candles.range_bars(spark, data_dir), expected)
@@ -115,6 +117,7 @@ def test_clipped_hourly_vwap_of_hours_too_large_for_a_task(spark, awkward):
     assert_same_rows(clipped, brute.clipped_hourly_vwap(brute.positive_trades(awkward)))
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_ema_macd(spark, data_dir):
     result = tuples(prices.ema_macd(spark, data_dir))
     expected = tuples(brute.ema_macd(brute.priced_candles(data_dir)))
@@ -124,6 +127,7 @@ def test_ema_macd(spark, data_dir):
     assert (abs(values - wanted) <= 1e-12 * wanted[:, :1]).all()
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_rsi_and_true_range(spark, data_dir):
     expected = brute.rsi_and_true_range(brute.finite_candles(data_dir))
     assert_same_rows(prices.rsi_and_true_range(spark, data_dir), expected)

@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, duck, tuples
 from tickloom.operators import blocks, correlation, scans
 from tickloom.operators.blocks import BLOCK
 from tickloom.operators.components import connected_components
+from tickloom.operators.panels import symbol_list
 from tickloom.plans import prices
 from tickloom.schemas import LONG, record
 from tickloom.sources.tables import read_table
@@ -74,6 +75,14 @@ def test_balanced_blocks_are_ordered_and_split_a_crowded_value(spark, monkeypatc
     assert max(map(cut.count, set(cut))) < len(cut) / 8
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_symbols_are_numbered_across_blocks(spark):
+    symbols = spark.range(300).select(F.concat(F.lit("PREFIX"), F.col("id") % 200).alias("symbol"))
+    expected = sorted(f"PREFIX{number}" for number in range(200))
+
+    assert tuples(symbol_list(symbols)) == [(name, n) for n, name in enumerate(expected, 1)]
+
+
 def test_components_of_long_chains_and_stars(spark):
     chain = Random(3).sample(range(10, 210), 200)
     pairs = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(450, 550)), (7, 7), (2, 1)]

@@ -75,7 +75,6 @@ def test_filters_do_not_make_the_jvm_parse_json_again(spark, awkward, explain, p
         "market_dashboard",
         "max_drawdown",
         "moving_price_bands",
-        "price_outliers",
         "rsi_and_true_range",
         "scrape_gaps",
         "tick_bars",
@@ -87,5 +86,5 @@ def test_no_window_runs_over_all_rows_of_a_key(plan_of, name):
     plan = plan_of(name)
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
 
-    assert all(re.search(r"\b(block|stretch\w*)#", window) for window in windows)
+    assert windows and all(re.search(r"\b(block|stretch\w*)#", window) for window in windows)
     assert not re.search("Broadcast|Cartesian", plan)

@@ -55,7 +55,6 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     if ratio <= 1:
         raise ValueError("ratio must be above 1")
     used = trades.where(is_positive_trade()).select("symbol", *_TRADE_ORDER, "price", "quantity")
-    # With the symbol leading the order, only busy symbols are cut at all.
     blocks = sorted_blocks(used, "symbol", *_TRADE_ORDER)
     return (
         run_recurrence(blocks, ["symbol"], _TRADE_ORDER, _RangeBars(ratio), _PIECE)

@@ -8,7 +8,7 @@ import json
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import INFINITY
@@ -20,6 +20,8 @@ BLOCK = "block"
 BLOCKS_PER_PARTITION = 4
 MAX_QUANTILES = 1024
 
+_EXACT_AS_DOUBLE = 2**53
+
 
 def time_blocks(rows: DataFrame, time: str, seconds: int = 6 * HOUR) -> DataFrame:
     """Blocks of equal duration, for series with a cadence.
@@ -27,7 +29,7 @@ def time_blocks(rows: DataFrame, time: str, seconds: int = 6 * HOUR) -> DataFram
     Six hours hold 2,160 candles of a symbol or 4,320 samples of a metric, however busy
     the symbol or the instance is.
     """
-    return rows.withColumn(BLOCK, _never_null(period_number(time, seconds)))
+    return rows.withColumn(BLOCK, period_number(time, seconds))
 
 
 def balanced_blocks(rows: DataFrame, order: str, ties: str | None = None) -> DataFrame:
@@ -53,7 +55,8 @@ def balanced_blocks(rows: DataFrame, order: str, ties: str | None = None) -> Dat
         slot += F.zeroifnull(F.width_bucket(value, lower, upper, F.lit(pieces)))
     if ties:
         rows = with_range(rows, ties, *tie_edges, "_tie_range")
-        slot = F.when(value == lower, F.col("_tie_range")).otherwise(slot)
+        is_tie = (value == lower) & (F.abs(value) < _EXACT_AS_DOUBLE)
+        slot = F.when(is_tie, F.col("_tie_range")).otherwise(slot)
     block = F.col("_range") * (tie_slots + pieces + 2) + slot
     return rows.withColumn(BLOCK, block).drop("_range", "_tie_range")
 
@@ -61,6 +64,7 @@ def balanced_blocks(rows: DataFrame, order: str, ties: str | None = None) -> Dat
 def sorted_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """Blocks along any columns, at the price of a shuffle and a checkpoint.
 
+    With the key leading the order, only busy keys are cut at all, which suits Python tasks.
     Spark samples the range bounds anew on each evaluation, so the cut has to be saved.
     """
     partition = F.spark_partition_id().cast("long")
@@ -79,9 +83,4 @@ def split_points(rows: DataFrame, columns: list[str], ranges: int) -> list[list[
 def with_range(rows: DataFrame, source: str, edges: list[float], name: str) -> DataFrame:
     """Add ``name``: how many of ``edges`` lie at or below ``source``."""
     ranges = Bucketizer(splits=[-INFINITY, *edges, INFINITY], inputCol=source, outputCol=name)
-    return ranges.transform(rows).withColumn(name, _never_null(F.col(name).cast("long")))
-
-
-def _never_null(number: Column) -> Column:
-    """Spare joins on a block their null filter, which keeps Spark from reusing a shuffle."""
-    return F.coalesce(number, F.lit(0))
+    return ranges.transform(rows).withColumn(name, F.col(name).cast("long"))

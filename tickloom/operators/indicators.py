@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.market import is_finite_candle
 from tickloom.functions.numbers import finite_positive
 from tickloom.functions.times import utc_date
-from tickloom.operators.blocks import time_blocks
+from tickloom.operators.blocks import sorted_blocks, time_blocks
 from tickloom.operators.scans import previous, running_count, scan, trailing
 from tickloom.operators.smoothing import Average, exponential_averages
 from tickloom.schemas import CANDLE_KEY
@@ -70,7 +70,7 @@ def ema_macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9
         return (F.col(names[span]) - F.col(names[signal])) * ((span - 1) / (span - signal))
 
     return exponential_averages(
-        time_blocks(closes(candles), "window_start"),
+        sorted_blocks(closes(candles), *CANDLE_KEY),
         ["symbol"],
         "window_start",
         **{name: Average("close", 2 / (span + 1)) for span, name in names.items()},
@@ -92,7 +92,7 @@ def rsi_and_true_range(candles: DataFrame, length: int = 14) -> DataFrame:
     weight = 1 / length
     finite = candles.where(is_finite_candle()).select(*CANDLE_KEY, "high", "low", "close")
     numbered = scan(
-        time_blocks(finite, "window_start"),
+        sorted_blocks(finite, *CANDLE_KEY),
         ["symbol"],
         ["window_start"],
         before=previous("close"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.blocks import BLOCK
 from tickloom.operators.scans import overall_sum, running_sum, scan
+from tickloom.session import checkpointed
 
 
 def top_rows(
@@ -26,10 +27,10 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, its ``size`` and for each percent the value at that place, rounded up.
 
-    ``rows`` needs a ``block`` column cut along ``value``. Equal values are counted before
-    the shuffle, and no group is ever sorted in one piece.
+    ``rows`` needs a ``block`` column cut along ``value``. They are read once, equal values
+    are counted before the shuffle, and no group is ever sorted in one piece.
     """
-    levels = rows.groupBy(*keys, BLOCK, value).count()
+    levels = checkpointed(rows.groupBy(*keys, BLOCK, value).count())
     ranked = scan(levels, keys, [value], rank=running_sum("count"), size=overall_sum("count"))
     return ranked.groupBy(*keys).agg(
         F.max("size").alias("size"),

@@ -88,8 +88,12 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     """Add one column per scan, following each key's rows in ``order``.
 
     ``rows`` needs a ``block`` column and keys that are not null. They are shuffled once,
-    and stay partitioned by key and block for whatever comes next.
+    and stay partitioned by key and block for whatever comes next. Only the summaries of a key
+    (or of the whole table, if there are no keys) meet in one task.
     """
+    # A nullable block would get a null filter on one side of the join below, and Spark could
+    # then not share the shuffles that lead up to ``rows`` between the two sides.
+    rows = rows.withColumn(BLOCK, F.coalesce(BLOCK, F.lit(0)))
     place = [*keys, BLOCK]
     ordering = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     across_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
