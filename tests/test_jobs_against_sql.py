@@ -1,5 +1,8 @@
-"""Every job that has an SQL equivalent returns the same columns and rows."""
+"""Every job accepts empty tables, and returns the same columns and rows as its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, duck, plain
@@ -8,10 +11,29 @@ from tickloom import catalog
 WITH_SQL = [name for name in catalog.JOBS if catalog.equivalent_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run a few at a time since tables this small keep one core busy."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return plain(catalog.JOBS[name](spark, data_dir))
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = plain(catalog.JOBS[name](spark, data_dir))
-    expected = plain(duck(data_dir, catalog.equivalent_sql(name)))
+@pytest.mark.parametrize("tables", ["recorded", "awkward"])
+def test_job_matches_its_sql(request, results, tables, name):
+    expected = plain(duck(request.getfixturevalue(tables), catalog.equivalent_sql(name)))
+    result = results[name, tables].result()
 
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
@@ -20,5 +42,6 @@ def test_job_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", catalog.JOBS)
-def test_job_accepts_empty_tables(spark, empty, name):
-    assert catalog.JOBS[name](spark, empty).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_accepts_empty_tables(results, tables, name):
+    assert results[name, tables].result().num_rows == 0

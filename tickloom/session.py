@@ -1,6 +1,7 @@
 """Session set-up, and the shared folder in which jobs keep what must outlive an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(name: str = "tickloom") -> SparkSession:
     """A session tuned for the jobs; master, memory and partitions come from ``spark-submit``."""
@@ -75,15 +78,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply SQL settings for the length of a ``with`` block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        _apply(spark, settings)
+        try:
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
