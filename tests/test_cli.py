@@ -88,7 +88,7 @@ def test_expiring_names_the_folders_that_can_go(spark, run, folder, capsys):
     run(f"expire --table {folder}/table --history {folder}/history --keep-days 1")
 
     (unused,) = capsys.readouterr().out.split()
-    assert unused.endswith("window_date=2024-01-01/window_hour=0") and Path(unused).is_dir()
+    assert unused.endswith("window_date=2024-01-01") and Path(unused).is_dir()
     with pytest.raises(ValueError, match="at least 1"):
         run(f"expire --table {folder}/table --history {folder}/history --keep-days 0")
 

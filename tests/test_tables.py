@@ -49,6 +49,16 @@ def test_an_upsert_replaces_rows_and_leaves_other_partitions_alone(spark, candle
     assert all("/window_date=2024-01-02/" in path for path in second_day)
 
 
+@pytest.mark.parametrize("hourly", [False, True])
+def test_a_table_keeps_the_layout_that_it_was_created_with(spark, candles, folder, hourly):
+    create_candle_table(folder, candles(candle(0), candle(3600)), hourly)
+    table = candle_table(spark, folder, hourly=not hourly)
+    table.upsert(candles(candle(0, volume=2.0)))
+
+    assert volumes(table) == [2, 1]
+    assert len(table.partitions()) == (2 if hourly else 1)
+
+
 def test_a_crash_before_the_commit_changes_nothing(spark, candles, folder, monkeypatch):
     table = create_candle_table(folder, candles(candle(0), candle(DAY)))
     monkeypatch.setattr(Folder, "move", crash)

@@ -53,6 +53,8 @@ def cluster_regimes(candles: DataFrame, count: int = REGIMES) -> Regimes:
 
 
 class _Centres(NamedTuple):
+    """The centres by which points were last assigned, and the means of those clusters."""
+
     used: np.ndarray
     means: np.ndarray
 

@@ -22,14 +22,25 @@ class ConstraintError(ValueError):
 
 
 def candle_table(
-    spark: SparkSession, path: str, schema: StructType = STORED_CANDLE, time: str = "window_start"
+    spark: SparkSession,
+    path: str,
+    schema: StructType = STORED_CANDLE,
+    time: str = "window_start",
+    hourly: bool = True,
 ) -> KeyedTable:
     """Candles keyed by symbol and ``time``, partitioned by UTC date.
 
-    Dates are split by hour, so that a live upsert rewrites an hour and not a day.
+    With ``hourly`` the dates are split further, so that a live upsert rewrites an hour and not
+    a day. A table that has rows keeps its layout.
     """
-    layout = {"window_date": utc_date(time), "window_hour": utc_hour(time)}
-    return KeyedTable(spark, path, schema, ["symbol", time], layout)
+    daily = {"window_date": utc_date(time)}
+    by_date, by_hour = (
+        KeyedTable(spark, path, schema, ["symbol", time], layout)
+        for layout in (daily, daily | {"window_hour": utc_hour(time)})
+    )
+    if partitions := by_date.partitions():
+        hourly = "window_hour=" in partitions[0]
+    return by_hour if hourly else by_date
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,9 +49,9 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, HOURLY_CANDLE, CANDLE_KEY, layout)
 
 
-def create_candle_table(path: str, candles: DataFrame) -> KeyedTable:
+def create_candle_table(path: str, candles: DataFrame, hourly: bool = False) -> KeyedTable:
     """The table at ``path``; if there is none, one that starts out with ``candles``."""
-    table = candle_table(candles.sparkSession, path)
+    table = candle_table(candles.sparkSession, path, hourly=hourly)
     if not table.exists():
         examples = constraint_violations(candles).take(3)
         if examples:

@@ -18,6 +18,7 @@ class Folder:
         self._made_here: set[str] = set()
 
     def path_of(self, name: str) -> str:
+        """The full path of an entry; here and below, a name may lead through subfolders."""
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
@@ -36,6 +37,7 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def create(self, name: str = "") -> None:
+        """Make the folder or a subfolder, unless it exists."""
         self._files.mkdirs(self._child(name))
 
     def read_text(self, name: str) -> str:

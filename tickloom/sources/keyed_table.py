@@ -65,19 +65,24 @@ class KeyedTable:
         self._replaced: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
+        """Whether anything has been committed, be it no rows."""
         return self._current().number > 0
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a stream batch is already part of the table, and so is being replayed."""
         return batch_id <= self._current().batch_id
 
+    def partitions(self) -> list[str]:
+        """The partitions that have rows, named like ``window_date=2024-03-01``."""
+        return list(self._current().writes)
+
     def dates(self) -> list[date]:
         """The dates that have rows, in order."""
-        return sorted({_date_of(partition) for partition in self._current().writes})
+        return sorted({_date_of(partition) for partition in self.partitions()})
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows and their partition columns; other dates are not even listed."""
-        partitions = self._current().writes
+        partitions = self.partitions()
         if self.partition_by:
             partitions = [name for name in partitions if first <= _date_of(name) <= last]
         return self._read(self.spark, partitions)

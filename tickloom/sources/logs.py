@@ -11,9 +11,9 @@ import time
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import BINARY, STRING, TIMESTAMP
@@ -23,6 +23,8 @@ from tickloom.sources.tables import write_once
 MAX_LINES_PER_FILE = 2**19
 MAX_TOPIC_PARTITIONS = 2**14
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class ParquetLog:
@@ -71,11 +73,11 @@ class ParquetLog:
         writer = self._stored(rows).writeStream.format(self.file_format)
         return writer.options(path=self.path, maxRecordsPerFile=MAX_LINES_PER_FILE)
 
-    def _files(self, spark: SparkSession, reader, schema: StructType) -> DataFrame:
+    def _files(self, spark: SparkSession, reader: _Reader, schema: StructType) -> DataFrame:
         Folder(spark, self.path).create()
         return self._load(reader.option("recursiveFileLookup", True), schema)
 
-    def _load(self, reader, schema: StructType) -> DataFrame:
+    def _load(self, reader: _Reader, schema: StructType) -> DataFrame:
         return reader.schema(schema).parquet(self.path)
 
     def _records(self, files: DataFrame, schema: StructType) -> DataFrame:
@@ -94,7 +96,7 @@ class TextLog(ParquetLog):
 
     file_format = "text"
 
-    def _load(self, reader, schema: StructType) -> DataFrame:
+    def _load(self, reader: _Reader, schema: StructType) -> DataFrame:
         return reader.text(self.path, wholetext=True)
 
     def _records(self, files: DataFrame, schema: StructType) -> DataFrame:
@@ -139,14 +141,17 @@ class Topic:
         return self.decode(spark.readStream.load(format="kafka", **options), schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch; a topic cannot tell that it has seen one before."""
         self.encode(rows).write.save(format="kafka", mode="append", **self.sink_options())
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends each row of a stream at least once."""
         return self.encode(rows).writeStream.format("kafka").options(**self.sink_options())
 
     def source_options(
         self, batch_size: int | None = None, since_ms: int | None = None
     ) -> dict[str, str | int]:
+        """The connector's options for reading."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
         if since_ms is None:
             options["startingOffsets"] = "earliest"
@@ -158,6 +163,7 @@ class Topic:
         return options
 
     def sink_options(self) -> dict[str, str]:
+        """The connector's options for writing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def decode(self, records: DataFrame, schema: StructType) -> DataFrame:
@@ -198,9 +204,11 @@ class Journal:
             self._folder.write_text(f"{entry}.json", json.dumps(values) + "\n")
 
     def entry(self, entry: int | str) -> dict:
+        """The values of one entry."""
         return json.loads(self._folder.read_text(f"{entry}.json"))
 
     def read(self, schema: StructType) -> DataFrame:
+        """All entries as a table."""
         self._folder.create()
         return self._folder.spark.read.schema(schema).json(self._folder.path)
 
