@@ -1,9 +1,11 @@
 """The results that SQL cannot state, computed one row at a time in plain Python."""
 
+import json
 import math
 import struct
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
+from decimal import Decimal
 from itertools import pairwise
 from statistics import fmean, pstdev
 
@@ -59,6 +61,39 @@ def finite_candles(data_dir: str) -> list[dict]:
     return [row for row in stored if is_finite(*(row[name] for name in CANDLE_DOUBLES))]
 
 
+def frame_verdict(text: str) -> tuple[str, str | None]:
+    """The status and the bad key of a frame, by Python's own JSON parser."""
+
+    def unrepeated(pairs: list[tuple]) -> dict:
+        return dict(pairs) if len(dict(pairs)) == len(pairs) else refuse("repeated key")
+
+    def refuse(reason: str):
+        raise ValueError(reason)
+
+    def is_integer(value) -> bool:
+        return type(value) in (int, Decimal) and -(2**63) - 1 < value < 2**63
+
+    def is_amount(value) -> bool:
+        try:
+            is_spelt = type(value) is str and set(value) <= set("0123456789+-.eE")
+            return is_spelt and is_finite(float(value))
+        except ValueError:
+            return False
+
+    try:
+        frame = json.loads(
+            text, object_pairs_hook=unrepeated, parse_float=Decimal, parse_constant=refuse
+        )
+    except ValueError:
+        return "error", None
+    if not isinstance(frame, dict) or frame.get("e") != "aggTrade":
+        return "ignored", None
+    checks = dict.fromkeys("EsapqflTm", is_integer) | dict.fromkeys("pq", is_amount)
+    checks |= {"s": lambda value: type(value) is str, "m": lambda value: type(value) is bool}
+    bad_keys = [key for key, check in checks.items() if not check(frame.get(key))]
+    return ("error", bad_keys[0]) if bad_keys else ("trade", None)
+
+
 def encode(trade: dict) -> bytes:
     """A trade in the proto3 wire format."""
 
@@ -104,7 +139,7 @@ def decode(payload: bytes | None) -> dict | None:
     try:
         while rest:
             number, wire_type = divmod(varint(), 8)
-            if number == 0 or wire_type not in readers:
+            if not 0 < number < 2**29 or wire_type not in readers:
                 return None
             raw = readers[wire_type]()
             name, kind = _FIELDS.get(number, (None, None))

@@ -1,5 +1,8 @@
 """Feed frames get one verdict each. All frames here are made up, the broken ones on purpose."""
 
+from random import Random
+
+from tests.brute_force import frame_verdict
 from tests.builders import MISSING, frame_text, frames, millis, to_frame, trade, write_tables
 from tests.compare import records, tuples
 from tickloom.operators.frames import accepted_trades, classify_frames, select_symbols
@@ -61,6 +64,26 @@ def test_every_frame_gets_its_verdict(spark):
     assert {text: row[1:] for text, row in zip(expected, verdicts)} == expected
 
 
+def mangled_frames(count: int) -> list[str]:
+    random, texts = Random(4), []
+    scraps = [*' \n\\"{}[],:.-+019eE', "", "true", "null", "雾", '"m":true,', ',"x":{}', "\\u0041"]
+    for _ in range(count):
+        text = random.choice([BASE, frame_text(M=True).replace(" ", "")])
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(scraps) + text[place + random.choice([0, 1, 4]) :]
+        texts.append(text)
+    return texts
+
+
+def test_mangled_frames_get_the_verdict_of_an_independent_parser(spark):
+    texts = mangled_frames(5000)
+    classified = classify_frames(to_frame(spark, FEED_FRAMES, frames(*texts)))
+
+    verdicts = [row[1:] for row in tuples(classified.select("frame_id", "status", "bad_key"))]
+    assert dict(zip(texts, verdicts)) == {text: frame_verdict(text) for text in texts}
+
+
 def test_a_trade_takes_each_field_from_its_key(spark):
     text = frame_text(M=False, s=" aäa ")
     accepted = accepted_trades(classify_frames(to_frame(spark, FEED_FRAMES, frames(text))))
