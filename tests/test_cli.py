@@ -1,17 +1,19 @@
 """The command line, from made-up frames to a chart."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests import brute_force
 from tests.builders import candle, frame_text, land, logged, micros, to_frame, trade
-from tests.compare import tuples
+from tests.compare import duck, tuples
 from tickloom import catalog, cli
 from tickloom.operators.messages import published_candles
+from tickloom.plans.feed import INGEST_FEED_SQL
 from tickloom.schemas import CANDLE, CANDLE_MESSAGES, TRADE_PAYLOADS
-from tickloom.sources.candle_table import create_candle_table
+from tickloom.sources.candle_table import candle_table, create_candle_table
 from tickloom.sources.database import CandleDatabase, embedded_url
 from tickloom.sources.logs import TextLog
 from tickloom.streaming.services import SERVICES
@@ -59,6 +61,28 @@ def test_three_services_turn_frames_into_a_chart(spark, run, folder, log_kind):
     assert tuples(CandleDatabase(spark, url, "bars").read().select("window_end")) == [(micros(5),)]
 
 
+def test_jobs_read_what_the_services_write(spark, run, recorded, folder):
+    for service, source, target in (
+        ("ingest", "feed_frames", "trade_payloads"),
+        ("store", "candle_messages", "stored_candles"),
+        ("collect_metrics", "metric_scrapes", "metric_samples"),
+    ):
+        Path(folder, source).mkdir()
+        shutil.copy(f"{recorded}/{source}.parquet", f"{folder}/{source}")
+        locations = f"--source {folder}/{source} --target {folder}/live/{target}.parquet"
+        run(f"stream {service} {locations} --folder {folder}/{service}")
+    table = candle_table(spark, f"{folder}/live/stored_candles.parquet")
+    # Rewriting the table leaves replaced files behind, which a job must not read.
+    stored = table.upsert(table.read())
+
+    def result(job: str):
+        return catalog.JOBS[job](spark, f"{folder}/live")
+
+    assert result("export_candle_messages").count() == stored
+    assert result("decode_trades").count() == duck(recorded, INGEST_FEED_SQL).num_rows
+    assert not result("health_dashboard").isEmpty()
+
+
 def test_only_new_skips_what_was_logged_before_the_very_first_start(spark, run, folder):
     def log_trades(*seconds: int) -> None:
         payloads = [brute_force.encode(trade(1, time, 1.0)) for time in seconds]

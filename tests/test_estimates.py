@@ -17,7 +17,7 @@ from tickloom.models import next_candle, regimes
 from tickloom.plans import delivery, fitted, trades
 from tickloom.schemas import CANDLE
 from tickloom.sources.logs import Journal
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 GRAINS = {"hour": 3600 * 10**6, "day": 86_400 * 10**6}
 

@@ -16,7 +16,7 @@ from tickloom.operators.outliers import clipped_hourly_vwap
 from tickloom.plans import candle_log, candles, feed, fitted, prices, streams, trades
 from tickloom.schemas import CANDLE, CANDLE_MESSAGES
 from tickloom.sources.logs import Journal, TextLog
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 
 def test_encode_trades(spark, data_dir, folder):

@@ -15,7 +15,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.panels import symbol_list
 from tickloom.plans import prices
 from tickloom.schemas import LONG, record
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from tickloom.operators.frames import accepted_trades, classify_frames
 from tickloom.operators.panels import vwap_series
 from tickloom.session import configured
 from tickloom.sources.candle_table import create_candle_table
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -264,10 +264,11 @@ def test_failed_scrapes_are_recorded_and_samples_stored_by_date(spark, folder):
         | {"body": body}
         for n, body in enumerate(["up 1\n", None, "up 1", "up 1\n<html>\n", "", "up 2\n"])
     ]
-    inbox.feed(metrics.collect_jobs(inbox.stream, folder), pages[:3], pages[3:])
+    table = f"{folder}/samples"
+    inbox.feed(metrics.collect_jobs(inbox.stream, table, folder), pages[:3], pages[3:])
 
-    assert tuples(metrics.collected_samples(spark, folder).select("value")) == [(1,), (2,)]
-    assert len(list(Path(folder, "samples").glob("sample_date=*"))) == 2
+    assert tuples(metrics.collected_samples(spark, table).select("value")) == [(1,), (2,)]
+    assert len(list(Path(table).glob("sample_date=*"))) == 2
     failed = spark.read.parquet(f"{folder}/failed_scrapes").select("scrape_id", "fault")
     assert tuples(failed) == [(1, "no_answer"), (2, "cut_short"), (3, "bad_line")]
 

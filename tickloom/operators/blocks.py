@@ -23,11 +23,11 @@ MAX_QUANTILES = 1024
 _EXACT_AS_DOUBLE = 2**53
 
 
-def time_blocks(rows: DataFrame, time: str, seconds: int = 6 * HOUR) -> DataFrame:
+def time_blocks(rows: DataFrame, time: str, seconds: int = HOUR) -> DataFrame:
     """Blocks of equal duration, for series with a cadence.
 
-    Six hours hold 2,160 candles of a symbol or 4,320 samples of a metric, however busy
-    the symbol or the instance is.
+    An hour holds 360 candles of a symbol or 720 samples of a metric, however busy the symbol
+    or the instance is.
     """
     return rows.withColumn(BLOCK, period_number(time, seconds))
 

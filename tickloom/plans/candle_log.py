@@ -9,7 +9,8 @@ from tickloom.schemas import CANDLE_KEY, CANDLE_MESSAGES
 from tickloom.session import checkpointed, new_folder
 from tickloom.sources.candle_table import create_candle_table
 from tickloom.sources.logs import TextLog
-from tickloom.sources.tables import read_table, write_once
+from tickloom.sources.recorded import read_table
+from tickloom.sources.tables import write_once
 
 
 def export_candle_messages(

@@ -14,7 +14,7 @@ from tickloom.plans.shared_sql import (
     first_arrivals_of,
     period,
 )
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 
 def candles_10s(spark: SparkSession, data_dir: str) -> DataFrame:

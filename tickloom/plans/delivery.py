@@ -6,7 +6,8 @@ from tickloom.operators import connections, deliveries, lateness, resends, sketc
 from tickloom.operators.frames import classify_frames
 from tickloom.plans.shared_sql import CLASSIFIED_FRAMES, OVERDUE_TRADES, period
 from tickloom.session import new_folder
-from tickloom.sources.tables import read_table, saved
+from tickloom.sources.recorded import read_table
+from tickloom.sources.tables import saved
 
 _EVENTS = "(SELECT DISTINCT event_id, instance, run_id, ts, kind FROM connection_events)"
 

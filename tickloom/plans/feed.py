@@ -8,7 +8,8 @@ from tickloom.plans.shared_sql import CLASSIFIED_FRAMES, TRADE_COLUMNS, period
 from tickloom.schemas import TRADE, TRADE_PAYLOADS
 from tickloom.session import checkpointed, new_folder
 from tickloom.sources.logs import Journal, ParquetLog
-from tickloom.sources.tables import read_table, saved, stream_table, write_once
+from tickloom.sources.recorded import read_table, stream_table
+from tickloom.sources.tables import saved, write_once
 from tickloom.streaming.ingest import ingest_job
 from tickloom.streaming.runtime import drain
 

@@ -6,7 +6,8 @@ from tickloom.models import factor, instance_health, next_candle, price_impact,
 from tickloom.plans.shared_sql import POSITIVE_TRADES
 from tickloom.session import checkpointed, new_folder
 from tickloom.sources.logs import Journal
-from tickloom.sources.tables import read_table, saved
+from tickloom.sources.recorded import read_table
+from tickloom.sources.tables import saved
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from tickloom.operators import health_panels, metric_history, metric_pages
 from tickloom.operators.health_panels import newest_sample_time
 from tickloom.plans.shared_sql import DECIMAL, period
 from tickloom.session import new_folder
-from tickloom.sources.tables import read_table, saved, stream_table
+from tickloom.sources.recorded import read_table, stream_table
+from tickloom.sources.tables import saved
 from tickloom.streaming.metrics import collect_jobs, collected_samples
 from tickloom.streaming.runtime import drain
 
@@ -58,8 +59,9 @@ def _rates(condition: str, span_s: int) -> str:
 def collect_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the fetched metric pages into a sample table by date; record failed scrapes."""
     output = output or new_folder(spark, "collect_metrics")
-    drain(*collect_jobs(stream_table(spark, data_dir, "metric_scrapes"), output))
-    return collected_samples(spark, output).drop("sample_date")
+    sample_table = f"{output}/samples"
+    drain(*collect_jobs(stream_table(spark, data_dir, "metric_scrapes"), sample_table, output))
+    return collected_samples(spark, sample_table).drop("sample_date")
 
 
 COLLECT_METRICS_SQL = f"""

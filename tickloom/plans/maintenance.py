@@ -20,7 +20,8 @@ from tickloom.plans.shared_sql import (
 from tickloom.schemas import CANDLE, CANDLE_KEY
 from tickloom.session import checkpointed, new_folder
 from tickloom.sources import archive, candle_table
-from tickloom.sources.tables import read_table, write_once
+from tickloom.sources.recorded import read_table
+from tickloom.sources.tables import write_once
 
 
 def create_candle_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import correlation, indicators, trends
 from tickloom.plans.shared_sql import FINITE_CANDLES, PRICED_CANDLES, WINDOW_DATE, period
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 _COMPARABLE_PAIRS = f"""(
     WITH minutes AS (

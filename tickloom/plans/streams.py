@@ -25,7 +25,7 @@ from tickloom.session import new_folder
 from tickloom.sources.candle_table import candle_table, create_candle_table
 from tickloom.sources.database import CandleDatabase, embedded_url
 from tickloom.sources.logs import ParquetLog, TextLog
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 from tickloom.streaming import alerts, live, metrics, windows
 from tickloom.streaming.first_deliveries import first_deliveries_job
 from tickloom.streaming.replay import replay

@@ -10,7 +10,7 @@ from tickloom.plans.shared_sql import (
     first_arrivals_of,
     trade_period,
 )
-from tickloom.sources.tables import read_table
+from tickloom.sources.recorded import read_table
 
 
 def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ SESSION_SETTINGS = {
     # Streams rebuild their plans for every batch: keep their code, and skip call-site notes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -33,7 +33,8 @@ class Folder:
 
     def last_name(self, pattern: str) -> str | None:
         """The name of the last entry, in sorted order, whose path matches a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
+        is_folder = self._files.isDirectory(self._child(""))
+        matches = is_folder and self._files.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
     def create(self, name: str = "") -> None:

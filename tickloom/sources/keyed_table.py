@@ -30,6 +30,8 @@ from tickloom.sources.tables import clustered
 # How long readers may go on using a version that this writer has replaced.
 GRACE_SECONDS = 3600
 
+_VERSION_FILES = "versions/*.json"
+
 
 class Version(NamedTuple):
     """The write that holds each partition, and the last stream batch applied."""
@@ -143,7 +145,7 @@ class KeyedTable:
         ]
 
     def _current(self) -> Version:
-        newest = self._folder.last_name("versions/*.json")
+        newest = self._folder.last_name(_VERSION_FILES)
         if newest and f"versions/{newest}" != _file_of(self._version.number):
             self._version = Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
         return self._version
@@ -193,6 +195,11 @@ class KeyedTable:
             self._folder.discard(self._replaced.popleft()[1])
 
 
+def is_keyed_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds such a table, whose files must not be read as plain Parquet."""
+    return Folder(spark, path).last_name(_VERSION_FILES) is not None
+
+
 def _checked(field: StructField) -> Column:
     if field.nullable:
         return F.col(field.name)

@@ -1,27 +1,11 @@
-"""Plain Parquet tables, read with declared schemas and written once."""
+"""Plain Parquet tables that are written once."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickloom.schemas import TABLES
 from tickloom.sources.files import Folder
 
-BATCH_BYTES_PER_CORE = 128 * 2**20
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The recorded table ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream, in no particular order and in batches sized to the cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream insists on a folder unless its path is a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
 
 def write_once(
     rows: DataFrame,

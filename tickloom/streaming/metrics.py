@@ -26,19 +26,19 @@ _TOTAL = record(
 )
 
 
-def collect_jobs(scrapes: DataFrame, folder: str) -> list[Job]:
-    """Append samples to ``<folder>/samples`` by date, failures to ``<folder>/failed_scrapes``."""
+def collect_jobs(scrapes: DataFrame, sample_table: str, folder: str) -> list[Job]:
+    """Append samples to ``sample_table`` by date, and failures to ``<folder>/failed_scrapes``."""
     spark = scrapes.sparkSession
     samples = page_samples(scrapes).withColumn("sample_date", utc_date("ts"))
-    sample_sink = ParquetLog(f"{folder}/samples").sink(samples).partitionBy("sample_date")
+    sample_sink = ParquetLog(sample_table).sink(samples).partitionBy("sample_date")
     failure_sink = ParquetLog(f"{folder}/failed_scrapes").sink(failed_scrapes(scrapes))
     return [Job(spark, sample_sink, f"{folder}/parse"), Job(spark, failure_sink, f"{folder}/audit")]
 
 
-def collected_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """The sample table of :func:`collect_jobs`."""
-    Folder(spark, folder).create("samples")
-    return spark.read.schema(COLLECTED_SAMPLE).parquet(f"{folder}/samples")
+def collected_samples(spark: SparkSession, sample_table: str) -> DataFrame:
+    """The table of :func:`collect_jobs`, with the page and line that each sample came from."""
+    Folder(spark, sample_table).create()
+    return spark.read.schema(COLLECTED_SAMPLE).parquet(sample_table)
 
 
 def is_totalled() -> Column:

@@ -132,7 +132,7 @@ def price_alerts(given: Settings) -> list[Job]:
 
 def collect_metrics(given: Settings) -> list[Job]:
     """Metric pages to the sample table."""
-    return metrics.collect_jobs(given.stream(schemas.METRIC_SCRAPES), given.folder)
+    return metrics.collect_jobs(given.stream(schemas.METRIC_SCRAPES), given.location, given.folder)
 
 
 def counter_totals(given: Settings) -> list[Job]:
