@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.market import is_finite_candle
@@ -105,7 +105,13 @@ def _examples(candles: DataFrame) -> DataFrame:
 
     def features(window: WindowSpec) -> dict[str, Column]:
         def recent(value: Column, span: int) -> Column:
-            return F.avg(value).over(window.rowsBetween(-span, -1))
+            """The mean of the last rows, from running sums: a sliding frame costs its length."""
+            total, older = (
+                F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -back))
+                for back in (1, span + 1)
+            )
+            count = F.least(F.col("position") - 1, F.lit(span))
+            return F.try_divide(total - F.zeroifnull(older), count)
 
         pause = seconds_between(F.lag("window_start").over(window), "window_start")
         return {
