@@ -17,6 +17,11 @@ class Folder:
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and authority, for tools other than Spark."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def path_of(self, name: str) -> str:
         """The full path of an entry; here and below, a name may lead through subfolders."""
         return f"{self.path}/{name}"
