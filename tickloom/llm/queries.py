@@ -7,10 +7,13 @@ from tickloom.llm.boosted_trees import Forest
 from tickloom.llm.bpe import decode_documents, encode_documents, load_vocabulary
 from tickloom.llm.corpus import read_corpus_table
 from tickloom.llm.jaccard_join import jaccard_groups
+from tickloom.llm.mixing import schedule_sources, tempered_mixture
 from tickloom.llm.quality_classifier import QualityClassifier, fit_quality_classifier, score_quality
 from tickloom.llm.quality_rules import BASE_COUNTS, apply_quality_rules, fit_quality_rules
 from tickloom.llm.toxicity import fit_toxicity_chain, score_toxicity
 from tickloom.llm.training import is_held_out
+from tickloom.llm.warc import read_archive, write_archive
+from tickloom.session import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -66,6 +69,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in a training order that damps the largest sources."""
+    docs = _documents(spark, data_dir).select("doc_id", "source")
+    return schedule_sources(docs, tempered_mixture(docs))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, storing each payload once, and report what they hold."""
+    output = output or new_folder(spark, "warc")
+    write_archive(read_corpus_table(spark, data_dir, "pages"), output)
+    return read_archive(spark, output, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
