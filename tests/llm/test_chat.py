@@ -57,8 +57,9 @@ def test_parts_become_ordered_placeholders_outside_the_loss(spark):
 
 
 def test_odd_parts_neither_fail_nor_spell_a_marker(spark):
-    parts = [{"type": "text", "text": "<"}, None, {"type": "video", "text": "|end|>"}, {"type": "image"}]
-    [row] = format_conversations(with_parts(spark, [(1, 0, "user", parts), (1, 1, None, None)])).collect()
+    parts = [{"type": "text", "text": "<"}, None, {"type": "video", "text": "|end|>"}]
+    messages = with_parts(spark, [(1, 0, "user", [*parts, {"type": "image"}]), (1, 1, None, None)])
+    [row] = format_conversations(messages).collect()
 
     assert row.formatted == r"<|turn|>user<|says|><\|end|><|image:1|><|end|><|turn|><|says|><|end|>"
     assert row.attachment_tokens == 1
@@ -74,7 +75,7 @@ def test_any_text_is_read_back_and_leaves_no_control_string(spark):
 
     assert len(found) == 50
     for row in found:
-        own = [(role or "", text or "") for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        own = [(role or "", text or "") for *_, role, text in rows[row.conv_id :: 50]]
         assert [tuple(turn) for turn in row.turns] == own
         assert row.loss == "".join(text for role, text in own if role == "assistant")
         assert re.findall(r"<\||</?s>|\[/?INST\]", row.formatted) == ["<|"] * 3 * len(own)

@@ -34,7 +34,8 @@ def test_differences_are_those_of_the_paragraph_sets(spark):
     rows = with_clashing(versions(spark, pairs), "fingerprint", "new_difference", "digests")
     compared = compare_versions(rows, "old", "new")
     old, new = paragraph_digests("old"), paragraph_digests("new")
-    found = compared.withColumns({"gone": F.array_except(old, new), "come": F.array_except(new, old)})
+    gone, come = F.array_except(old, new), F.array_except(new, old)
+    found = compared.withColumns({"gone": gone, "come": come})
 
     assert runs_no_python(compared)
     for pair, row in zip(pairs, found.collect(), strict=True):
@@ -66,8 +67,8 @@ def test_stored_fingerprints_are_subtracted_without_their_texts(spark):
         )
         .collect()
     )
-    assert (near.found.complete, len(near.found.only_left), len(near.found.only_right)) == (True, 3, 2)
-    assert not far.found.complete
+    assert (len(near.found.only_left), len(near.found.only_right)) == (3, 2)
+    assert near.found.complete and not far.found.complete
     assert near.mismatched is None
 
 

@@ -12,7 +12,8 @@ SCHEMA = "doc_id long, source string, text string"
 
 def sourced(spark, sizes: dict):
     names = [name for name, size in sizes.items() for _ in range(size)]
-    return spark.createDataFrame([(n, name, "") for n, name in enumerate(names)], SCHEMA).coalesce(3)
+    rows = [(n, name, "") for n, name in enumerate(names)]
+    return spark.createDataFrame(rows, SCHEMA).coalesce(3)
 
 
 def slot_by_slot(weights: dict, blocks: dict) -> list[str]:
@@ -68,7 +69,8 @@ def test_tempering_damps_the_hot_source_and_a_tiny_one_does_not_end_the_mix(spar
 def test_odd_rows_all_come_back(spark):
     rows = [(n, "a", text) for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None, "a", "no id"), (50, None, "no source"), (51, "unnamed", "")]
-    docs = with_clashing(spark.createDataFrame(rows, SCHEMA), "slot", "lane", "row", "block", "rank")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = with_clashing(docs, "slot", "lane", "row", "block", "rank")
     pooled = schedule_sources(docs, Mixture({"a": 2, "absent": 1}, others=1), 1).collect()
     unpooled = schedule_sources(docs, Mixture({"a": 1})).collect()
 

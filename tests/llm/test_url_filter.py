@@ -100,7 +100,8 @@ def test_odd_captures_all_get_a_verdict(spark):
         ("", 5, "invalid"),
         (None, None, "invalid"),
     ]
-    fetched = with_clashing(captures(spark, [c[:2] for c in cases]), "verdict", "at", "row", "entry")
+    fetched = captures(spark, [case[:2] for case in cases])
+    fetched = with_clashing(fetched, "verdict", "at", "row", "entry")
     listed = with_clashing(entries(spark, [("spam", "a.example", "block", 0, None)]), "at", "url")
     rows = judge_captures(fetched, listed).withColumn("time", F.unix_micros("fetched_at")).collect()
 

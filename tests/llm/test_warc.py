@@ -59,7 +59,7 @@ def archive(spark, rows, tmp_path_factory) -> str:
 def test_every_page_is_read_back_and_each_payload_is_stored_by_its_last_page(spark, rows, archive):
     expected = []
     for page_id, _, html in rows:
-        last = max((n for n, _, other in rows if digest(other) == digest(html)), key=lambda n: n or 0)
+        last = max(n for n, _, other in rows if digest(other) == digest(html))
         payload = (html or "").encode()
         stored = ("response", None, payload) if last == page_id else ("revisit", last, None)
         expected.append((page_id, len(payload), digest(html), *stored))
@@ -70,7 +70,7 @@ def test_every_page_is_read_back_and_each_payload_is_stored_by_its_last_page(spa
 
 def test_files_are_sorted_rolled_and_made_of_linked_records(rows, archive):
     files = archive_files(archive)
-    heads = [m.split(b"\r\n\r\n")[0].decode() for content in files.values() for m in members(content)]
+    heads = [member.split(b"\r\n\r\n")[0].decode() for member in members(b"".join(files.values()))]
 
     def values(name: str) -> list[str]:
         return [value for head in heads for value in re.findall(f"\r\n{name}: ([^\r]*)", head)]

@@ -9,6 +9,7 @@ document then encodes what is its own and repairs the joins.
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,8 @@ def encode_documents(
     """
     text = F.make_valid_utf8(or_empty("text")).cast("binary")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", text.alias("text"))
-    chunks = texts.mapInArrow(
-        partial(_list_chunks, chunk_bytes), "digest long, key long, start int, end int"
-    )
-    chunks = tabled(chunks)
+    listed = "digest long, key long, start int, end int"
+    chunks = tabled(texts.mapInArrow(partial(_list_chunks, chunk_bytes), listed))
     # Both joins below read this one shuffle of the texts, so neither may filter or prune it.
     packed = texts.mapInArrow(_pack_texts, texts.schema)
 
@@ -64,8 +63,10 @@ def encode_documents(
         .groupBy("key")
         .agg(F.collect_list("digest").alias("digests"))
     )
-    encoded = packed.join(donors.hint("shuffle_hash"), "key").mapInArrow(
-        partial(_encode_chunks, vocabulary, chunk_bytes), "digest long, ids binary"
+    encoded = (
+        packed.join(donors.hint("shuffle_hash"), "key")
+        .dropDuplicates(["key"])
+        .mapInArrow(partial(_encode_chunks, vocabulary, chunk_bytes), "digest long, ids binary")
     )
     reusable = (
         chunks.join(encoded, "digest")
@@ -119,10 +120,8 @@ def chunk_bounds(texts: Texts, chunk_bytes: int) -> Iterator[list[int]]:
 
 def _chunks_of(column: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int, int, bytes]]:
     """The row number, digest, start and bytes of every chunk of a column of texts."""
-    rows = (
-        pair for texts in text_slices(column) for pair in zip(texts, chunk_bounds(texts, chunk_bytes))
-    )
-    for row, (text, bounds) in enumerate(rows):
+    cut = (zip(texts, chunk_bounds(texts, chunk_bytes)) for texts in text_slices(column))
+    for row, (text, bounds) in enumerate(chain.from_iterable(cut)):
         for start, end in zip(bounds, bounds[1:]):
             chunk = text[start:end]
             yield row, xxhash.xxh3_64_intdigest(chunk) - 2**63, start, chunk

@@ -101,11 +101,13 @@ def format_conversations(
         return F.transform(name, lambda item: item.withField("start", item.start + F.col("offset")))
 
     spans = F.when(F.col("role") == trained_role, shifted("spans")).otherwise(empty_array(_SPAN))
-    turn = F.struct("offset", "text", spans.alias("spans"), shifted("attachments").alias("attached"))
+    attached = shifted("attachments").alias("attached")
+    turn = F.struct("offset", "text", spans.alias("spans"), attached)
     segments = placed.groupBy("conv_id", "segment").agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
     attachments = F.flatten("turns.attached")
+    tokens = F.aggregate(attachments.tokens, F.lit(0).cast("long"), F.try_add)
     return segments.select(
         "conv_id",
         "segment",
@@ -113,12 +115,12 @@ def format_conversations(
         F.array_join("turns.text", "").alias("formatted"),
         F.flatten("turns.spans").alias("loss_spans"),
         attachments.alias("attachments"),
-        F.aggregate(attachments.tokens, F.lit(0).cast("long"), F.try_add).alias("attachment_tokens"),
+        tokens.alias("attachment_tokens"),
     )
 
 
 def parse_turns(formatted: Column | str) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted string; placeholders stay as they are."""
+    """The ``role`` and ``text`` of each turn of a formatted string, with its placeholders."""
 
     def parsed(turn: Column) -> Column:
         role = F.substring_index(F.substring_index(turn, SAYS, 1), TURN, -1)

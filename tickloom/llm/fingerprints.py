@@ -159,13 +159,15 @@ def _summed(entries: Column) -> Column:
 def _peeled(table: Column, cells: Column) -> Column:
     """Take digests out of a difference table, in each pass all that stand alone in a cell."""
 
-    def with_lone(table: Column, found: Column) -> Column:
-        pure = F.filter(table, lambda c: (F.abs(c["count"]) == 1) & (c.checks == _checksum(c.digests)))
-        lone = {
-            name: F.array_distinct(F.filter(pure, test).digests)
-            for name, test in (("left", lambda c: c["count"] > 0), ("right", lambda c: c["count"] < 0))
-        }
-        return record(table=table, only_left=found[0], only_right=found[1], **lone)
+    def with_lone(table: Column, found: tuple[Column, Column]) -> Column:
+        def lone(count: int) -> Column:
+            counted = F.filter(table, lambda c: c["count"] == count)
+            pure = F.filter(counted, lambda c: c.checks == _checksum(c.digests))
+            return F.array_distinct(pure.digests)
+
+        return record(
+            table=table, only_left=found[0], only_right=found[1], left=lone(1), right=lone(-1)
+        )
 
     def removal(digests: Column, count: int) -> Column:
         return F.flatten(F.transform(digests, lambda d: _entries(d, F.lit(-count), cells)))

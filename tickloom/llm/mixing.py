@@ -64,7 +64,7 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.5, period: int = PERIO
     if typical is None:
         return Mixture({}, others=1)
     rows = F.col("rows")
-    targets = counts.select("source", F.least(rows, typical * (rows / typical) ** exponent).alias("n"))
+    targets = counts.withColumn("n", F.least(rows, typical * (rows / typical) ** exponent))
     share = F.col("n") * period / targets.agg(F.sum("n")).first()[0]
     # At most ``period`` sources have a whole share, which bounds what is collected.
     pooled = targets.groupBy(F.when(share >= 1, F.col("source"))).agg(F.floor(F.sum(share)))
@@ -144,7 +144,7 @@ def _constant(values: list, element_type: str) -> Column:
 
 
 def _in_lanes(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    """Each ``row`` with its ``lane`` and ``draw``. Ranges of draws split even the largest source."""
+    """Each ``row`` with its ``lane`` and ``draw``. Ranges of draws split up the large sources."""
     spark = docs.sparkSession
     names = _constant(sorted(mixture.shares), "string")
     named = spark.range(1).select(F.posexplode(names).alias("lane", "source"))

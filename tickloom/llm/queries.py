@@ -1,5 +1,7 @@
 """The corpus jobs: each applies one operator, with production settings, to a folder of tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ from tickloom.session import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
+
+def _words(text: str) -> str:
+    return f"regexp_extract_all({text}, '{_WORD}') AS words"
+
 
 def trained_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The quality classifier, fitted on the labels that are not held out.
@@ -50,6 +58,30 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(_documents(spark, data_dir), width=4, threshold=0.85)
 
 
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 3], ' ')
+                                    FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM (SELECT doc_id, {_words(f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")}
+          FROM documents)
+    WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY 1, 2)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 85 * (x.n + y.n - common)),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id,
+       (SELECT count(*) FROM links WHERE a = doc_id AND b <> a) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability for each kind of abuse, and flag the toxic ones."""
     docs, labels = _training_tables(spark, data_dir)
@@ -59,10 +91,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether the base rules and the boosted trees keep it."""
-    judged = apply_quality_rules(_documents(spark, data_dir), trained_quality_rules(spark, data_dir))
+    forest = trained_quality_rules(spark, data_dir)
+    judged = apply_quality_rules(_documents(spark, data_dir), forest)
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "rule_score")
 
 
+# The columns of ``quality_verdicts`` that involve no model.
+BASE_QUALITY_COUNTS_SQL = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, {_words("body")},
+           [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '{_WORD}')] AS lines
+    FROM documents),
+repeats AS (
+    SELECT doc_id, unnest(range(w.n, w.n + 8)) AS place
+    FROM (SELECT doc_id, unnest([{{'n': n, 'run': words[n:n + 7]}}
+                                 FOR n IN range(1, len(words) - 6)]) AS w FROM split)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, w.run) > 1)
+SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split
+LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeats GROUP BY 1) USING (doc_id)
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, marking those whose labels the model has not seen."""
     scored = score_quality(_documents(spark, data_dir), trained_quality_classifier(spark, data_dir))

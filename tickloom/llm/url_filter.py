@@ -60,12 +60,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Hold each capture's ``url`` against the entries that were in force at its ``fetched_at``.
 
     Adds ``verdict``, ``kept``, ``n_active`` and, of the deciding entry, ``list_name``, ``pattern``,
-    ``valid_from`` and ``valid_to``; columns of those names are replaced. Of the ``n_active`` entries
-    in force, the one with the longest host decides, then the longest path, then ``block`` before
-    ``allow``, then the last list name. The verdict is ``blocked`` or ``allowed`` by it, ``unlisted``
-    without one, or ``invalid`` if the capture has no host or no time; the middle two are kept.
-    Hosts match whatever their case and port, paths by whole segments. Every row, repeated or not,
-    comes back once, and either table may be empty.
+    ``valid_from`` and ``valid_to``; columns of those names are replaced. Of the ``n_active``
+    entries in force, the one with the longest host decides, then the longest path, then ``block``
+    before ``allow``, then the last list name. The verdict is ``blocked`` or ``allowed`` by it,
+    ``unlisted`` without one, or ``invalid`` if the capture has no host or no time. Allowed and
+    unlisted captures are kept. Hosts match whatever their case and port, and paths of any length
+    by whole segments. Every row, repeated or not, comes back once, and either table may be empty.
     """
     intervals = tabled(validity_intervals(entries))
     is_valid = (F.size(_labels(F.col("url"))) > 0) & F.col("fetched_at").isNotNull()

@@ -135,7 +135,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """
     files = read_manifest(spark, folder)
     read = partial(_read_files, Folder(spark, folder).uri, payloads)
-    return files.repartition(max(files.count(), 1)).mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    one_file_each = files.repartition(max(files.count(), 1))
+    return one_file_each.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def _shard_bounds(listing: DataFrame, shard_bytes: int) -> list[float]:
@@ -153,17 +154,18 @@ def _revisits(listing: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that repeat a payload, each with the ``original`` that will hold it."""
     same_payload = ["sha1", "second_hash"]
     eligible = listing.where(F.col("size") >= min_bytes)
+    last = F.max(F.struct("order", "page_id", "url", "date"))
     originals = (
         eligible.groupBy(*same_payload)
-        .agg(F.max(F.struct("order", "page_id", "url", "date")).alias("original"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(last.alias("original"), F.count("*").alias("pages"))
+        .where(F.col("pages") > 1)
     )
     repeats = eligible.join(originals, same_payload).where(F.col("order") < F.col("original.order"))
     return repeats.select("order", *same_payload, "original")
 
 
 def _in_shards(records: DataFrame, revisits: DataFrame, bounds: list[float]) -> DataFrame:
-    """The records in order, one shard per partition, each with its ``original`` and ``copy`` number.
+    """The records in order, one shard per partition, with their ``original`` and ``copy``.
 
     The notes on revisits are sorted in just before their pages, so payloads are shuffled only once.
     """

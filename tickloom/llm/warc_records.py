@@ -62,12 +62,13 @@ def page_record(page: Mapping) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, named in lower case, and the block of each record; damage raises ``ValueError``."""
+    """Each record's fields, named in lower case, and its block; damage raises ``ValueError``."""
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record, found {version[:40]!r}")
         lines = iter(lambda: stream.readline().rstrip(b"\r\n").decode(), "")
-        fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+        pairs = (line.split(":", 1) for line in lines)
+        fields = {name.lower(): value.strip() for name, value in pairs}
         block = stream.read(int(fields["content-length"]))
         if stream.read(4) != _BLANK_LINE or sha1_digest(block) != fields["warc-block-digest"]:
             raise ValueError(f"record {fields['warc-record-id']} is damaged")
