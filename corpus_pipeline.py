@@ -28,7 +28,8 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def enforce_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that pass the base rules and the boosted trees, unchanged; empty texts do not."""
     forest = trained_quality_rules(spark, sf_dir)
-    return apply_quality_rules(_beside_whole_row(docs, "text"), forest).where("kept").select("row.*")
+    judged = apply_quality_rules(_beside_whole_row(docs, "text"), forest)
+    return judged.where("kept").select("row.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
