@@ -114,7 +114,7 @@ def encode(trade: dict) -> bytes:
 
 
 def decode(payload: bytes | None) -> dict | None:
-    """The trade in a proto3 message without groups, or None if it is corrupt."""
+    """The trade in a proto3 message, or None if it is corrupt."""
     rest = bytearray(payload or b"")
 
     def take(size: int) -> bytes:
@@ -129,6 +129,16 @@ def decode(payload: bytes | None) -> dict | None:
         return byte if byte < 128 else byte - 128 + 128 * varint(bytes_left - 1)
 
     readers = {0: varint, 1: lambda: take(8), 2: lambda: take(varint()), 5: lambda: take(4)}
+
+    def value(tag: int) -> int | bytes | None:
+        if not 8 <= tag < 2**32 or tag % 8 not in (*readers, 3):
+            raise ValueError("invalid tag")
+        if tag % 8 in readers:
+            return readers[tag % 8]()
+        while (inner := varint()) != tag + 1:
+            value(inner)
+        return None
+
     converters = {
         "string": bytes.decode,
         "double": lambda raw: struct.unpack("<d", raw)[0],
@@ -138,10 +148,8 @@ def decode(payload: bytes | None) -> dict | None:
     trade = {name: _DEFAULTS[kind] for name, kind in _FIELDS.values()}
     try:
         while rest:
-            number, wire_type = divmod(varint(), 8)
-            if not 0 < number < 2**29 or wire_type not in readers:
-                return None
-            raw = readers[wire_type]()
+            tag = varint()
+            raw, (number, wire_type) = value(tag), divmod(tag, 8)
             name, kind = _FIELDS.get(number, (None, None))
             if name and _WIRE_TYPES[kind] == wire_type:
                 trade[name] = converters[kind](raw)
