@@ -7,11 +7,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.builders import trade, write_tables
 from tests.compare import assert_same_rows, duck, records, same_row, tuples
-from tickloom.models.factor import market_factor
+from tickloom.operators.bars import range_bars
+from tickloom.operators.blocks import BLOCK, sorted_blocks
 from tickloom.operators.outliers import clipped_hourly_vwap
 from tickloom.plans import candle_log, candles, feed, fitted, prices, streams, trades
 from tickloom.schemas import CANDLE, CANDLE_MESSAGES
@@ -107,14 +109,32 @@ def test_range_bars(spark, data_dir):
     assert_same_rows(candles.range_bars(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("block_rows", [7, 500])
+def test_range_bars_are_the_same_for_any_bound_on_their_blocks(spark, awkward, block_rows):
+    raw = read_table(spark, awkward, "raw_trades")
+    sizes = sorted_blocks(raw, "symbol", block_rows=block_rows).groupBy(BLOCK).count()
+
+    assert sizes.agg(F.max("count")).first()[0] == block_rows
+    expected = brute.range_bars(brute.positive_trades(awkward))
+    assert_same_rows(range_bars(raw, block_rows=block_rows), expected)
+
+
 def test_clipped_hourly_vwap(spark, data_dir):
     expected = brute.clipped_hourly_vwap(brute.positive_trades(data_dir))
     assert_same_rows(trades.clipped_hourly_vwap(spark, data_dir), expected)
 
 
-def test_clipped_hourly_vwap_of_hours_too_large_for_a_task(spark, awkward):
-    clipped = clipped_hourly_vwap(read_table(spark, awkward, "raw_trades"), max_prices=60)
-    assert_same_rows(clipped, brute.clipped_hourly_vwap(brute.positive_trades(awkward)))
+def test_clipping_sees_a_tiny_outlier_among_many_high_and_close_prices(spark):
+    place = F.col("id") % 400_000
+    price = F.when(place == 0, 60_000 * (1 + 1.02e-6)).otherwise(60_000 + place * 1e-10)
+    crowded = spark.range(8 * 400_000).select(
+        F.floor(F.col("id") / 400_000).cast("string").alias("symbol"),
+        price.alias("price"),
+        F.lit(1.0).alias("quantity"),
+        F.lit(1_704_067_200_000).alias("trade_time"),
+    )
+    clipped = clipped_hourly_vwap(crowded).select("kept", "removed", "rounds")
+    assert tuples(clipped) == [(399_999, 1, 1)] * 8
 
 
 @pytest.mark.usefixtures("small_blocks")
@@ -149,8 +169,3 @@ def expected_factor(data_dir: str) -> list[tuple]:
 def test_market_factor(spark, data_dir):
     result = fitted.market_factor(spark, data_dir)
     assert_same_rows(result, expected_factor(data_dir), absolute=1e-9)
-
-
-def test_market_factor_of_more_symbols_than_fit_a_matrix(spark, awkward):
-    result = market_factor(read_table(spark, awkward, "stored_candles"), max_dense_symbols=0)
-    assert_same_rows(result, expected_factor(awkward), absolute=1e-9)

@@ -1,25 +1,17 @@
 """The movement that all symbols share: the first principal component of minute returns."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.covariance import Tile, map_tiles, minute_returns
+from tickloom.operators.covariance import minute_returns
 from tickloom.operators.panels import symbol_list
-from tickloom.schemas import BINARY, LONG, record
 from tickloom.session import checkpointed
 
-# Up to this many symbols, their Gram matrix (32 MB) is decomposed in one piece.
-MAX_DENSE_SYMBOLS = 2048
-
-MAX_ITERATIONS = 500
 RESIDUAL_TOLERANCE = 1e-11
 
-_GRAM_TILE = record(first_row=LONG, first_column=LONG, width=LONG, cells=BINARY)
-
 
-def market_factor(candles: DataFrame, max_dense_symbols: int = MAX_DENSE_SYMBOLS) -> DataFrame:
+def market_factor(candles: DataFrame) -> DataFrame:
     """Each moving symbol's ``loading`` on the factor, and the share of movement it explains.
 
     Returns are scaled to unit length per symbol and not centred; absent ones count as 0.
@@ -36,10 +28,7 @@ def market_factor(candles: DataFrame, max_dense_symbols: int = MAX_DENSE_SYMBOLS
     matrix = returns.join(symbols, "symbol").select(
         "list_no", "minute", (change / F.col("length")).alias("change")
     )
-    if size <= max_dense_symbols:
-        eigenvalue, loadings = _dense_eigenpair(matrix, size)
-    else:
-        eigenvalue, loadings = _iterated_eigenpair(checkpointed(matrix), symbols.select("list_no"))
+    eigenvalue, loadings = _leading_eigenpair(checkpointed(matrix), symbols.select("list_no"))
     return symbols.join(loadings, "list_no").select(
         "symbol",
         "loading",
@@ -48,26 +37,7 @@ def market_factor(candles: DataFrame, max_dense_symbols: int = MAX_DENSE_SYMBOLS
     )
 
 
-def _gram_tile(tile: Tile) -> pa.RecordBatch:
-    moments = tile.moments
-    cells = moments.products + moments.count * moments.mean_x * moments.mean_y
-    row = [tile.rows[0] - 1, tile.columns[0] - 1, len(tile.rows), cells.tobytes()]
-    return pa.record_batch([[value] for value in row], _GRAM_TILE.names)
-
-
-def _dense_eigenpair(matrix: DataFrame, size: int) -> tuple[float, DataFrame]:
-    """Spark multiplies out the Gram matrix; only its bounded result is decomposed here."""
-    gram = np.zeros((max(size, 1), max(size, 1)))
-    for row, column, width, cells in map_tiles(matrix, size, _gram_tile, _GRAM_TILE).collect():
-        part = gram[row : row + width, column : column + width]
-        part[:] = np.frombuffer(cells).reshape(width, width)[: part.shape[0], : part.shape[1]]
-    values, vectors = np.linalg.eigh(gram, UPLO="U")
-    leading = vectors[:, -1] if vectors[:, -1].sum() >= 0 else -vectors[:, -1]
-    loadings = pa.table({"list_no": np.arange(1, len(gram) + 1), "loading": leading})
-    return float(values[-1]), matrix.sparkSession.createDataFrame(loadings)
-
-
-def _iterated_eigenpair(matrix: DataFrame, numbers: DataFrame) -> tuple[float, DataFrame]:
+def _leading_eigenpair(matrix: DataFrame, numbers: DataFrame) -> tuple[float, DataFrame]:
     """LOBPCG (Knyazev, 2001) with the vectors held as a table, for any number of symbols.
 
     Each step picks the best vector in the span of the ``guess``, its ``residual`` and the
@@ -77,7 +47,9 @@ def _iterated_eigenpair(matrix: DataFrame, numbers: DataFrame) -> tuple[float, D
     images = tuple(f"{name}_image" for name in basis)
     unused = dict.fromkeys(("guess", "guess_image", "stride", "stride_image"), F.lit(0.0))
     vectors = numbers.withColumns(unused | {"residual": 1 + F.hash("list_no") / 2**32})
-    for _ in range(MAX_ITERATIONS):
+    if numbers.isEmpty():
+        return 0.0, numbers.withColumn("loading", F.lit(0.0))
+    while True:
         vectors = checkpointed(vectors.join(_residual_image(matrix, vectors), "list_no"))
         sums = vectors.agg(
             *(F.sum(F.col(a) * F.col(b)) for a in basis for b in (*basis, *images)), F.sum("guess")
@@ -98,7 +70,6 @@ def _iterated_eigenpair(matrix: DataFrame, numbers: DataFrame) -> tuple[float, D
             _combined(basis[1:], weights[1:]).alias("stride"),
             _combined(images[1:], weights[1:]).alias("stride_image"),
         )
-    raise ArithmeticError(f"the market factor did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _residual_image(matrix: DataFrame, vectors: DataFrame) -> DataFrame:

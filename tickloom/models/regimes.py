@@ -17,7 +17,6 @@ from tickloom.session import checkpointed
 
 REGIMES = 4
 STARTS = 24
-MAX_PASSES = 100
 
 # Passes end once the centres move less than this many standard deviations.
 SETTLED = 2e-3
@@ -108,11 +107,11 @@ def _weighted_kmeans(
     while len(centres) < count and odds.any():
         centres = np.vstack([centres, places[random.choice(len(places), p=odds / odds.sum())]])
         odds = weights * distances(centres).min(axis=1)
-    for _ in range(MAX_PASSES):
+    while True:
         members = (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
         members = members[members.any(axis=1)]
         centres, before = members @ places / members.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, before):
+        if centres.shape == before.shape and np.allclose(centres, before, 0, 10**-DECIMALS):
             break
     return weights @ distances(centres).min(axis=1), centres
 
@@ -120,7 +119,7 @@ def _weighted_kmeans(
 def _refine(points: DataFrame, centres: np.ndarray, count: int) -> _Centres:
     """Move the centres to the means of all their points, splitting clusters if some lack."""
     point = F.struct("x", "y")
-    for _ in range(MAX_PASSES):
+    while True:
         clusters = sorted(
             points.groupBy(_nearest(centres).alias("number"))
             .agg(F.avg("x"), F.avg("y"), F.min(point).alias("least"), F.max(point).alias("most"))

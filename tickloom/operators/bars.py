@@ -16,7 +16,7 @@ from tickloom.functions.market import (
     volume_aggregates,
 )
 from tickloom.functions.numbers import INFINITY, ceil_div
-from tickloom.operators.blocks import BLOCK, balanced_blocks, sorted_blocks
+from tickloom.operators.blocks import BLOCK, SORTED_BLOCK_ROWS, balanced_blocks, sorted_blocks
 from tickloom.operators.recurrences import State, follow_links, run_recurrence
 from tickloom.operators.scans import running_count, scan
 from tickloom.schemas import DOUBLE, LONG, record
@@ -50,12 +50,17 @@ def tick_bars(trades: DataFrame, size: int = 100) -> DataFrame:
     )
 
 
-def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
-    """Bars that close with the trade that lifts their high to ``ratio`` times their low."""
+def range_bars(
+    trades: DataFrame, ratio: float = 1.005, block_rows: int = SORTED_BLOCK_ROWS
+) -> DataFrame:
+    """Bars that close with the trade that lifts their high to ``ratio`` times their low.
+
+    A task holds at most ``block_rows`` trades at a time; the bars are the same for any value.
+    """
     if ratio <= 1:
         raise ValueError("ratio must be above 1")
     used = trades.where(is_positive_trade()).select("symbol", *_TRADE_ORDER, "price", "quantity")
-    blocks = sorted_blocks(used, "symbol", *_TRADE_ORDER)
+    blocks = sorted_blocks(used, "symbol", *_TRADE_ORDER, block_rows=block_rows)
     return (
         run_recurrence(blocks, ["symbol"], _TRADE_ORDER, _RangeBars(ratio), _PIECE)
         .groupBy("symbol", "bar_no")

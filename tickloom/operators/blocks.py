@@ -19,6 +19,7 @@ BLOCK = "block"
 
 BLOCKS_PER_PARTITION = 4
 MAX_QUANTILES = 1024
+SORTED_BLOCK_ROWS = 2**18
 
 _EXACT_AS_DOUBLE = 2**53
 
@@ -61,14 +62,14 @@ def balanced_blocks(rows: DataFrame, order: str, ties: str | None = None) -> Dat
     return rows.withColumn(BLOCK, block).drop("_range", "_tie_range")
 
 
-def sorted_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """Blocks along any columns, at the price of a shuffle and a checkpoint.
+def sorted_blocks(rows: DataFrame, *order: str, block_rows: int = SORTED_BLOCK_ROWS) -> DataFrame:
+    """Blocks of at most ``block_rows`` along any columns, for a sort and a checkpoint.
 
-    With the key leading the order, only busy keys are cut at all, which suits Python tasks.
+    With the key leading the order, few but busy keys are cut at all, which suits Python tasks.
     Spark samples the range bounds anew on each evaluation, so the cut has to be saved.
     """
-    partition = F.spark_partition_id().cast("long")
-    return checkpointed(rows.repartitionByRange(*order).withColumn(BLOCK, partition))
+    place = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows))
+    return checkpointed(rows.orderBy(*order).withColumn(BLOCK, place))
 
 
 def split_points(rows: DataFrame, columns: list[str], ranges: int) -> list[list[float]]:

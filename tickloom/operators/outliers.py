@@ -1,7 +1,7 @@
 """Wild prints: finding them, and pricing without them."""
 
-import numpy as np
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,24 +9,12 @@ from tickloom.functions.market import is_positive_trade, is_usable_trade, trade_
 from tickloom.functions.times import HOUR, MINUTE
 from tickloom.operators.blocks import balanced_blocks
 from tickloom.operators.ranking import exact_percentiles
-from tickloom.schemas import DOUBLE, LONG, STRING, record
 from tickloom.session import checkpointed, tabled
 
 CLIP_DEVIATIONS = 3
 CLIP_SLACK = 1e-6
-MAX_PRICES_IN_TASK = 200_000
 
-_HOUR = ["symbol", "hour"]
-_CLIPPED = record(
-    symbol=STRING,
-    hour=LONG,
-    vwap=DOUBLE,
-    high=DOUBLE,
-    low=DOUBLE,
-    kept=LONG,
-    removed=LONG,
-    rounds=LONG,
-)
+_HOUR = ["symbol", "hour_start"]
 
 
 def price_outliers(trades: DataFrame, tolerance: float = 0.02, min_trades: int = 5) -> DataFrame:
@@ -52,84 +40,41 @@ def price_outliers(trades: DataFrame, tolerance: float = 0.02, min_trades: int =
     )
 
 
-def clipped_hourly_vwap(trades: DataFrame, max_prices: int = MAX_PRICES_IN_TASK) -> DataFrame:
+def clipped_hourly_vwap(trades: DataFrame) -> DataFrame:
     """Each symbol's hourly volume-weighted price after repeated three-sigma clipping.
 
-    Trades are first summed per distinct price. An hour with up to about ``max_prices`` of
-    them is clipped inside one task; any other is clipped by passes over the cluster.
+    Every round is an aggregation over the cluster, so an hour may hold any number of trades.
+    Only the hours that still have a wild print go on to the next round.
     """
-    used = trades.where(is_positive_trade()).withColumn("hour", F.unix_millis(trade_period(HOUR)))
-    levels = used.groupBy(*_HOUR, "price").agg(
-        F.count("*").alias("trades"), F.sum("quantity").alias("quantity")
-    )
-    crowded = checkpointed(
-        used.groupBy(*_HOUR)
-        .agg(F.approx_count_distinct("price", 0.2).alias("prices"))
-        .where(F.col("prices") > max_prices)
-        .select(*_HOUR)
-    )
-    if crowded.isEmpty():
-        clipped = levels.groupBy(*_HOUR).applyInArrow(_clip_in_task, _CLIPPED)
-    else:
-        ordinary = levels.join(crowded, _HOUR, "left_anti").groupBy(*_HOUR)
-        clipped = ordinary.applyInArrow(_clip_in_task, _CLIPPED).unionByName(
-            _clip_in_passes(checkpointed(levels.join(crowded, _HOUR, "left_semi")))
-        )
-    return clipped.withColumns(
-        {"hour": F.timestamp_millis("hour"), "rounds": F.col("rounds").cast("int")}
-    ).withColumnRenamed("hour", "hour_start")
-
-
-def _clip_in_task(levels: pa.Table) -> pa.Table:
-    price, trades, quantity = (levels[name].to_numpy() for name in ("price", "trades", "quantity"))
-    total, rounds = trades.sum(), 0
-    while True:
-        mean = np.average(price, weights=trades)
-        deviation = np.sqrt(np.average((price - mean) ** 2, weights=trades))
-        wild = np.abs(price - mean) > CLIP_DEVIATIONS * deviation + CLIP_SLACK * mean
-        if not wild.any():
-            break
-        price, trades, quantity = price[~wild], trades[~wild], quantity[~wild]
-        rounds += 1
-    return pa.table(
-        {
-            **{name: levels[name][:1] for name in _HOUR},
-            "vwap": [np.average(price, weights=quantity)],
-            "high": [price.max()],
-            "low": [price.min()],
-            "kept": [trades.sum()],
-            "removed": [total - trades.sum()],
-            "rounds": [rounds],
-        }
-    )
-
-
-def _clip_in_passes(levels: DataFrame) -> DataFrame:
-    """Clip by narrowing each hour's price interval; only one row per hour is rewritten."""
-    price, trades, mean = F.col("price"), F.col("trades"), F.col("mean")
+    price, mean = F.col("price"), F.col("mean")
     statistics = [
         vwap().alias("vwap"),
         F.max(price).alias("high"),
         F.min(price).alias("low"),
-        F.sum(trades).alias("kept"),
-        (F.sum(trades * price) / F.sum(trades)).alias("mean"),
-        (F.sum(trades * price * price) / F.sum(trades)).alias("mean_square"),
+        F.count("*").alias("kept"),
+        F.avg(price).alias("mean"),
+        F.stddev_pop(price).alias("deviation"),
     ]
-    deviation = F.sqrt(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0)))
-    limit = CLIP_DEVIATIONS * deviation + CLIP_SLACK * mean
+    limit = CLIP_DEVIATIONS * F.col("deviation") + CLIP_SLACK * mean
     has_wild = F.greatest(F.col("high") - mean, mean - F.col("low")) > limit
 
-    hours = tabled(
-        levels.groupBy(*_HOUR).agg(
-            F.sum(trades).alias("total"), F.lit(0).alias("rounds"), *statistics
-        )
+    left = trades.where(is_positive_trade()).select(
+        "symbol", trade_period(HOUR).alias("hour_start"), price, "quantity"
     )
-    while not hours.where(has_wild).isEmpty():
-        narrowed = (
-            levels.join(hours.where(has_wild), _HOUR)
-            .where(price.between(F.col("low"), F.col("high")) & (F.abs(price - mean) <= limit))
-            .groupBy(*_HOUR, "total", (F.col("rounds") + 1).alias("rounds"))
-            .agg(*statistics)
+    rounds = []
+    while True:
+        hours = tabled(left.groupBy(*_HOUR).agg(*statistics))
+        rounds.append(hours.withColumn("rounds", F.lit(len(rounds))))
+        if hours.where(has_wild).isEmpty():
+            break
+        unsettled = left.join(hours.where(has_wild), _HOUR)
+        left = tabled(unsettled.where(F.abs(price - mean) <= limit).select(*left.columns))
+    return (
+        reduce(DataFrame.union, rounds)
+        .groupBy(*_HOUR)
+        .agg(
+            *(F.max_by(name, "rounds").alias(name) for name in ("vwap", "high", "low", "kept")),
+            (F.max("kept") - F.min("kept")).alias("removed"),
+            F.max("rounds").alias("rounds"),
         )
-        hours = tabled(hours.where(~has_wild).unionByName(narrowed))
-    return hours.withColumn("removed", F.col("total") - F.col("kept")).select(*_CLIPPED.names)
+    )
