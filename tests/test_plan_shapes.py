@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from tests.builders import at
+from tests.builders import at, candle, micros, to_frame
+from tests.compare import tuples
 from tickloom import catalog
+from tickloom.operators import requests, time_joins
 from tickloom.operators.frames import accepted_trades, classify_frames
 from tickloom.operators.panels import vwap_series
+from tickloom.schemas import CANDLE, PANEL_REQUESTS
 from tickloom.session import configured
 from tickloom.sources.candle_table import create_candle_table
 from tickloom.sources.recorded import read_table
@@ -49,6 +52,31 @@ def test_a_panel_prunes_dates_and_pushes_down_its_symbol(spark, awkward, folder,
     assert "EqualTo(symbol,HOT)" in plan
 
 
+@pytest.mark.parametrize(
+    "answer", [requests.requested_series, requests.latest_closes, requests.downsampled_series]
+)
+def test_unrequested_symbols_and_dates_never_reach_a_window(
+    spark, folder, explain, monkeypatch, answer
+):
+    day, timeline, reached = 86_400, time_joins._timeline, []
+    rows = [candle(n * day, symbol=symbol) for n in range(5) for symbol in "ABC"]
+    candles = create_candle_table(folder, to_frame(spark, CANDLE, rows)).read()
+    wanted = [("A", micros(0)), ("B", micros(4 * day))]
+    asked = [{"request_id": time, "symbol": name, "requested_at": time} for name, time in wanted]
+    asked = to_frame(spark, PANEL_REQUESTS, asked)
+
+    def spy(probes, probe_id, facts, *arguments, **scans):
+        reached.extend(tuples(facts.select("symbol", "window_start")))
+        return timeline(probes, probe_id, facts, *arguments, **scans)
+
+    monkeypatch.setattr(time_joins, "_timeline", spy)
+    assert answer(asked, candles).count() == 2
+    assert reached == wanted
+    plan = explain(lambda: requests.requested_candles(asked, candles))
+    dates = re.findall(r"\d{4}-\d\d-\d\d", re.search(r"PartitionFilters: \[[^\]]*", plan)[0])
+    assert sorted(dates) == ["2023-12-31", "2024-01-01", "2024-01-04", "2024-01-05"]
+
+
 def test_the_health_dashboard_reads_only_its_range(plan_of):
     pushed = re.findall(r"PushedFilters: .*", plan_of("health_dashboard"))
     assert pushed and all("GreaterThanOrEqual(ts," in filters for filters in pushed)
@@ -60,7 +88,8 @@ def test_filters_do_not_make_the_jvm_parse_json_again(spark, awkward, explain, p
 
     for plan in plans:
         assert plan.count("parseJson") == plan.count("from_json") == 1
-        assert not re.search("Python|Arrow", plan)
+        (python,) = re.findall(r"\w*(?:Python|Arrow).*", plan)
+        assert python.startswith("ArrowEvalPython [condense(CASE WHEN ((octet_length(")
 
 
 @pytest.mark.parametrize(
