@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import factor, instance_health, next_candle, price_impact, regimes, volatility
-from tickloom.plans.shared_sql import POSITIVE_TRADES
+from tickloom.models import (
+    factor,
+    instance_health,
+    next_candle,
+    price_impact,
+    regimes,
+    trend_rules,
+    volatility,
+)
+from tickloom.plans.shared_sql import POSITIVE_TRADES, PRICED_CANDLES, WINDOW_DATE
 from tickloom.session import checkpointed, new_folder
 from tickloom.sources.logs import Journal
 from tickloom.sources.recorded import read_table
@@ -105,3 +113,42 @@ def detect_health_anomalies(
     signals = checkpointed(instance_health.minute_signals(samples))
     baselines = saved(instance_health.signal_baselines(signals), output, "baselines")
     return instance_health.score_signals(signals, baselines)
+
+
+def backtest_trend_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Trade each date by the symbol's best moving-average rule so far; save all rules' earnings."""
+    earnings = trend_rules.daily_earnings(read_table(spark, data_dir, "stored_candles"))
+    output = output or new_folder(spark, "backtest_trend_rules")
+    return trend_rules.walk_forward(saved(earnings, output, "rule_earnings"))
+
+
+BACKTEST_TREND_RULES_SQL = f"""
+WITH recent AS (
+    SELECT symbol, window_start, {WINDOW_DATE} AS trade_date,
+           coalesce(ln(close) - ln(lag(close) OVER history), 0) AS change,
+           list(close) OVER (history ROWS 119 PRECEDING) AS closes
+    FROM {PRICED_CANDLES} WINDOW history AS (PARTITION BY symbol ORDER BY window_start)),
+positions AS (
+    SELECT * EXCLUDE closes, len(closes) >= slow
+           AND list_avg(closes[-fast:]) > (1 + 1e-9) * list_avg(closes[-slow:]) AS holds
+    FROM recent, (VALUES (5), (10), (20)) f(fast), (VALUES (30), (60), (120)) s(slow)),
+earnings AS (
+    SELECT symbol, trade_date, fast, slow,
+           sum(held::INT * change) - 0.001 * count(*) FILTER (held <> holds) AS net_return,
+           count(*) FILTER (held <> holds) AS switches, sum(change) AS hold_return
+    FROM (
+        SELECT *, lag(holds, 1, false) OVER (PARTITION BY symbol, fast, slow ORDER BY window_start)
+                      AS held
+        FROM positions)
+    GROUP BY 1, 2, 3, 4),
+leaders AS (
+    FROM (
+        SELECT *, sum(net_return) OVER (PARTITION BY symbol, fast, slow ORDER BY trade_date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS record
+        FROM earnings)
+    QUALIFY record >= max(record) OVER (PARTITION BY symbol, trade_date) - 1e-9)
+SELECT * EXCLUDE record FROM leaders
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY fast, slow) = 1
+"""
