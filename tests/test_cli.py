@@ -56,8 +56,12 @@ def test_three_services_turn_frames_into_a_chart(spark, run, folder, log_kind):
         run(f"stream {service} --source {source} --target {target} --folder {folder}/{number}")
     chart = "panel ohlc --symbol AAAUSD --end 2024-01-01T01:00"
     run(f"{chart} --table {folder}/table --save {folder}/out")
+    run(f"{chart} --table {url} --database-table bars --save {folder}/from_database")
+    run(f"panel symbols --table {url} --database-table bars --save {folder}/symbols")
 
     assert tuples(spark.read.parquet(f"{folder}/out")) == [(micros(0), 5, 6, 5, 6)]
+    assert tuples(spark.read.parquet(f"{folder}/from_database")) == [(micros(0), 5, 6, 5, 6)]
+    assert tuples(spark.read.parquet(f"{folder}/symbols")) == [("AAAUSD", 1)]
     assert tuples(CandleDatabase(spark, url, "bars").read().select("window_end")) == [(micros(5),)]
 
 

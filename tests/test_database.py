@@ -2,11 +2,14 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from tests.builders import candle, to_frame
-from tests.compare import assert_same_rows
+from tests.builders import INF, NAN, at, candle, to_frame
+from tests.compare import assert_same_rows, tuples
+from tickloom.operators.panels import close_series
 from tickloom.schemas import CANDLE
-from tickloom.sources.database import CandleDatabase, embedded_url
+from tickloom.session import configured
+from tickloom.sources.database import URL_SETTING, CandleDatabase, embedded_url, job_database
 
 
 @pytest.fixture
@@ -39,6 +42,50 @@ def test_a_failed_batch_changes_nothing(spark, database):
     assert_same_rows(database.read(), stored)
 
 
+def test_no_commit_exceeds_the_batch_size_and_the_highest_offset_wins(spark, database, monkeypatch):
+    commits, sizes = CandleDatabase._commits, []
+
+    def recorded(*arguments):
+        for size in commits(*arguments):
+            sizes.append(size)
+            yield size
+
+    monkeypatch.setattr(CandleDatabase, "_commits", recorded)
+    for offset, count in ((2, 3), (1, 5)):
+        rows = to_frame(spark, CANDLE, [candle(10 * n, float(offset)) for n in range(count)])
+        database.upsert(rows.coalesce(1).withColumn("log_offset", F.lit(offset)))
+
+    assert sizes == [2, 1, 2, 2, 1]
+    assert tuples(database.read().select("close")) == [(1,), (1,), (2,), (2,), (2,)]
+
+
+def test_numbers_that_are_not_finite_survive(spark, database):
+    rows = to_frame(spark, CANDLE, [candle(0, 0.1, high=INF, low=-INF, vwap=NAN)])
+    database.upsert(rows)
+    assert_same_rows(database.read(), rows, rel=0, absolute=0)
+
+
+def test_panels_and_requests_are_filtered_by_the_database(spark, database, capsys):
+    rows = [candle(seconds, symbol=name) for name in ("A", "A ", "B") for seconds in (0, 90_000)]
+    database.upsert(to_frame(spark, CANDLE, rows))
+    panel = close_series(database.read("A"), "A", None, at(60))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        panel.explain()
+    spans = spark.createDataFrame([("A ", at(0), at(5))], ["symbol", "range_from", "range_to"])
+
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "*EqualTo(symbol,A)" in pushed and "*LessThanOrEqual(window_start," in pushed
+    assert panel.count() == 1
+    assert_same_rows(database.read_spans(spans), to_frame(spark, CANDLE, [rows[2]]))
+
+
+def test_each_run_has_a_table_of_its_own_in_a_configured_database(spark, database, folder):
+    with configured(spark, {URL_SETTING: database.url}):
+        job_database(spark, f"{folder}/first").upsert(to_frame(spark, CANDLE, [candle(0)]))
+        tables = [job_database(spark, f"{folder}/{run}") for run in ("first", "second")]
+    assert [table.read().count() for table in tables] == [1, 0]
+
+
 def test_an_unknown_product_is_refused(spark):
     with pytest.raises(ValueError, match="no support for abacus"):
         CandleDatabase(spark, "jdbc:abacus:beads")

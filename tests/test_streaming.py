@@ -217,7 +217,18 @@ def test_every_arrival_renews_the_memory_of_an_id(spark, trades, folder, feed_wi
     feed_with_crash(trades, job, [again(5, 1200), again(6, 1800.000001)], ParquetLog, "append")
 
     assert tuples(log.read(spark, RAW_TRADES).select("log_offset")) == [(1,), (2,), (3,), (6,)]
-    assert tuples(remembered_ids(spark, folder).read()) == [("AAAUSD", 1, micros(1800.000001))]
+    remembered = remembered_ids(spark, folder).read().select("symbol", "agg_trade_id", "last_seen")
+    assert tuples(remembered) == [("AAAUSD", 1, micros(1800.000001))]
+
+
+def test_a_batch_writes_only_its_own_ids(spark, trades, folder):
+    job = first_deliveries_job(trades.stream, ParquetLog(f"{folder}/clean"), folder)
+    trades.feed(job, [trade(1, 0, 1.0), trade(2, 1, 1.0)])
+    before = set(remembered_ids(spark, folder).read().inputFiles())
+    trades.feed(job, [trade(3, 2, 1.0)])
+
+    added = set(remembered_ids(spark, folder).read().inputFiles()) ^ before
+    assert tuples(spark.read.parquet(*added).select("agg_trade_id")) == [(3,)]
 
 
 def test_the_pause_between_alerts_spans_batches(spark, trades, folder, feed_with_crash):

@@ -11,6 +11,7 @@ from tests.builders import NAN, candle, micros, to_frame, trade, write_tables
 from tests.compare import assert_same_rows, tuples
 from tickloom.plans import candle_log, maintenance
 from tickloom.schemas import CANDLE, CANDLE_KEY, RAW_TRADES
+from tickloom.sources import keyed_table
 from tickloom.sources.archive import ArchiveMismatch, archive_trades
 from tickloom.sources.candle_table import (
     ConstraintError,
@@ -18,6 +19,7 @@ from tickloom.sources.candle_table import (
     create_candle_table,
     expire_candles,
     history_table,
+    late_table,
 )
 from tickloom.sources.files import Folder
 from tickloom.sources.keyed_table import KeyedTable
@@ -49,6 +51,37 @@ def test_an_upsert_replaces_rows_and_leaves_other_partitions_alone(spark, candle
     assert all("/window_date=2024-01-02/" in path for path in second_day)
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(candles, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FILE_ROWS", 2)
+    table = create_candle_table(folder, candles(*(candle(10 * n) for n in range(6))))
+    loaded = set(table.read().inputFiles())
+
+    table.upsert(candles(candle(60, volume=3.0)))
+    assert len(loaded) == 3 and loaded < set(table.read().inputFiles())
+    table.upsert(candles(candle(20, volume=2.0)))
+    assert len(loaded - set(table.read().inputFiles())) == 1
+    assert volumes(table) == [1, 1, 2, 1, 1, 1, 3]
+
+
+def test_small_files_are_folded_together_before_they_pile_up(spark, candles, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 3)
+    table = candle_table(spark, folder)
+    for number in range(5):
+        table.upsert(candles(candle(10 * number, volume=float(number))))
+
+    assert len(table.read().inputFiles()) == 2
+    assert volumes(table) == [0, 1, 2, 3, 4]
+
+
+def test_a_lower_offset_never_replaces_a_higher_one(spark, candles, folder):
+    table = candle_table(spark, folder)
+    for offset in (5, 4):
+        rows = candles(candle(0, volume=float(offset)), candle(10 * offset, volume=float(offset)))
+        table.upsert(rows.withColumn("log_offset", F.lit(offset)))
+
+    assert volumes(table) == [5, 4, 5]
+
+
 @pytest.mark.parametrize("hourly", [False, True])
 def test_a_table_keeps_the_layout_that_it_was_created_with(spark, candles, folder, hourly):
     create_candle_table(folder, candles(candle(0), candle(3600)), hourly)
@@ -95,7 +128,7 @@ def test_a_writer_clears_away_only_its_own_replaced_files(spark, candles, folder
     for volume in (2.0, 3.0, 4.0):
         this_run.upsert(candles(candle(0, volume=volume)))
 
-    assert [Path(path) for path in this_run.unused_folders()] == inherited
+    assert [Path(path) for path in this_run.unused_paths()] == inherited
     assert volumes(earlier_run) == [4]
 
 
@@ -139,12 +172,13 @@ def test_old_dates_go_only_after_their_history_is_written(spark, candles, folder
             patch.setattr(failing, step, crash)
             expire_candles(table, history)
         assert table.read().count() == len(rows)
-    expire_candles(table, history)
+    assert expire_candles(table, history) == 0
     table.upsert(candles(candle(30, volume=99.0)))
-    expire_candles(table, history)
+    assert [expire_candles(table, history), expire_candles(table, history)] == [1, 0]
 
     hours = history.read().select("window_end", "volume", "candles")
     assert tuples(hours) == [(micros(3600), 2, 2)]
+    assert volumes(late_table(history)) == [99]
     assert sorted(table.read().inputFiles()) == sorted(recent_files)
 
 

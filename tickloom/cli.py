@@ -3,10 +3,11 @@
 import argparse
 import json
 import signal
+import sys
 import threading
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,19 @@ from pyspark.sql import DataFrame
 from tickloom import catalog
 from tickloom.operators import panels
 from tickloom.session import build_session
-from tickloom.sources.candle_table import RECENT_DAYS, candle_table, expire_candles, history_table
+from tickloom.sources.candle_table import (
+    RECENT_DAYS,
+    candle_table,
+    expire_candles,
+    history_table,
+    late_table,
+)
+from tickloom.sources.database import CandleDatabase
 from tickloom.sources.keyed_table import KeyedTable
+from tickloom.sources.sample_table import sample_table
 from tickloom.streaming.runtime import drain, serve
 from tickloom.streaming.services import SERVICES, Settings
+from tickloom.streaming.stack import stage_samples
 
 PANELS = {
     "ohlc": panels.ohlc_series,
@@ -27,6 +37,7 @@ PANELS = {
     "trade_count": panels.trade_count_series,
     "latest_close": panels.latest_close,
 }
+OVERVIEWS = {"symbols": panels.symbol_list, "newest": panels.latest_candles}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,17 +74,39 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _panel(arguments: argparse.Namespace) -> None:
+    if arguments.panel in OVERVIEWS:
+        _deliver(OVERVIEWS[arguments.panel](_candles(arguments)).orderBy("list_no"), arguments)
+        return
+    if arguments.symbol is None:
+        raise SystemExit(f"tickloom: the panel {arguments.panel} needs --symbol")
     end = arguments.end or datetime.now(UTC)
     start = arguments.start or end - timedelta(seconds=panels.DEFAULT_RANGE_SECONDS)
-    candles = _existing_table(arguments.table).read(start.date(), end.date())
+    candles = _candles(arguments, start.date(), end.date())
     _deliver(PANELS[arguments.panel](candles, arguments.symbol, start, end), arguments)
 
 
+def _candles(arguments: argparse.Namespace, *dates: date) -> DataFrame:
+    if not arguments.table.startswith("jdbc:"):
+        return _existing_table(arguments.table).read(*dates)
+    database = CandleDatabase(
+        build_session(), arguments.table, arguments.database_table, arguments.database_properties
+    )
+    return database.read(arguments.symbol)
+
+
 def _expire(arguments: argparse.Namespace) -> None:
     table = _existing_table(arguments.table)
-    expire_candles(table, history_table(table.spark, arguments.history), arguments.keep_days)
-    for folder in table.unused_folders():
-        print(folder)
+    history = history_table(table.spark, arguments.history)
+    if late := expire_candles(table, history, arguments.keep_days):
+        print(f"{late} late candles were moved to {late_table(history).path}", file=sys.stderr)
+    for path in table.unused_paths():
+        print(path)
+
+
+def _publish_metrics(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    samples = stage_samples(spark, arguments.ingest, arguments.store, arguments.connections)
+    sample_table(spark, arguments.target).overwrite(samples)
 
 
 def _existing_table(path: str) -> KeyedTable:
@@ -124,27 +157,38 @@ def _parser() -> argparse.ArgumentParser:
     option("--folder", required=True, help="the service's checkpoint, state and rejects")
     option("--target", help="a log like the source, or a table's folder or JDBC URL")
     option("--interval", type=float, help="seconds between batches; without it, drain and stop")
-    option("--batch-size", type=int, help="files, or Kafka records, per batch")
+    option("--batch-size", type=int, help="the most rows per batch, taken in log order")
     option("--only-new", action="store_true", help="skip what was logged before the first start")
     option("--width", dest="width_s", type=int, help="seconds per candle")
     option("--delay", dest="delay_s", type=int, help="seconds by which the watermark trails")
+    option("--ledger-batch-rows", type=int, help="valid messages per batch of catch_up")
+    option("--batches-per-commit", type=int, help="batches that catch_up commits together")
     option("--database-table", help="the name of the table behind a JDBC URL")
-    option("--database-batch-rows", type=int, help="rows per JDBC batch")
+    option("--database-batch-rows", type=int, help="the most rows per transaction")
     option("--database-properties", type=_json_file, help="a JSON file of JDBC properties")
 
     panel = commands.add_parser("panel", parents=[result], help="read one chart from a table")
     panel.set_defaults(command=_panel)
-    panel.add_argument("panel", choices=PANELS)
-    panel.add_argument("--table", required=True, help="the candle table's folder")
-    panel.add_argument("--symbol", required=True)
+    panel.add_argument("panel", choices=PANELS | OVERVIEWS)
+    panel.add_argument("--table", required=True, help="the candle table's folder or JDBC URL")
+    panel.add_argument("--database-table", default=Settings.database_table)
+    panel.add_argument("--database-properties", type=_json_file)
+    panel.add_argument("--symbol", help="needed by all panels but symbols and newest")
     panel.add_argument("--start", type=_instant, help="by default an hour before the end")
     panel.add_argument("--end", type=_instant, help="by default now; UTC unless a zone is given")
 
     expire = commands.add_parser(
-        "expire", help="move old candles to hourly history, and print the folders no longer used"
+        "expire", help="move old candles to hourly history, and print the paths no longer used"
     )
     expire.set_defaults(command=_expire)
     expire.add_argument("--table", required=True, help="the candle table's folder")
     expire.add_argument("--history", required=True, help="the history table's folder")
     expire.add_argument("--keep-days", type=int, default=RECENT_DAYS)
+
+    publish = commands.add_parser("publish-metrics", help="turn the services' counts into samples")
+    publish.set_defaults(command=_publish_metrics)
+    publish.add_argument("--ingest", required=True, help="the folder of the ingest stage")
+    publish.add_argument("--store", required=True, help="the folder of the store stage")
+    publish.add_argument("--connections", help="a Parquet folder of connection events")
+    publish.add_argument("--target", required=True, help="the sample table's folder")
     return parser

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from tickloom.functions.health import FLUSH_BOUNDS
 from tickloom.functions.numbers import finite
 from tickloom.operators.blocks import balanced_blocks
-from tickloom.operators.scans import running_count, running_sum, scan
+from tickloom.operators.scans import Scan, running_count, running_sum, scan
 
 _PROCESS = ["instance", "run_id"]
 
 
-def delivery_counts(flush_log: DataFrame) -> DataFrame:
-    """The totals of each consumer process after each of its batches."""
+def delivery_totals() -> dict[str, Scan]:
+    """The counters of a consumer process, as scans over its batches."""
     ok, rows = F.col("ok"), F.col("rows_committed")
-    totals = {
+    return {
         "consumed_total": running_sum("consumed"),
         "parse_errors_total": running_sum("parse_errors"),
         "rows_committed_total": running_sum(F.when(ok, rows)),
         "batches_flushed_total": running_count(ok & (rows > 0)),
         "flush_errors_total": running_count(~ok),
     }
+
+
+def delivery_counts(flush_log: DataFrame) -> DataFrame:
+    """The totals of each consumer process after each of its batches."""
+    totals = delivery_totals()
     batches = balanced_blocks(flush_log.drop("duration_s"), "batch_id").distinct()
     return scan(batches, _PROCESS, ["batch_id"], **totals).select(
         "batch_id", *_PROCESS, "ts", *totals

@@ -1,13 +1,17 @@
 """The health of producers and consumers, from their metric samples."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.health import FLUSH_BOUNDS
 from tickloom.functions.times import utc_date
-from tickloom.operators import health_panels, metric_history, metric_pages
+from tickloom.operators import frames, health_panels, metric_history, metric_pages, stack_metrics
 from tickloom.operators.health_panels import newest_sample_time
-from tickloom.plans.shared_sql import DECIMAL, period
+from tickloom.plans.delivery import CONNECTION_STATE_SQL, DELIVERY_COUNTS_SQL
+from tickloom.plans.shared_sql import CLASSIFIED_FRAMES, DECIMAL, period
 from tickloom.session import new_folder
 from tickloom.sources.recorded import read_table, stream_table
+from tickloom.sources.sample_table import sample_table
 from tickloom.sources.tables import saved
 from tickloom.streaming.metrics import collect_jobs, collected_samples
 from tickloom.streaming.runtime import drain
@@ -238,3 +242,72 @@ FROM (SELECT *, lag(value) OVER (PARTITION BY instance, metric, le ORDER BY ts)
       FROM {_FINITE_SAMPLES})
 GROUP BY 1, 2, 3, 4
 """
+
+
+def publish_stack_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the stack's own frames, connections and writes as 5-second metric samples.
+
+    The health jobs then read them with ``output`` as their folder of tables.
+    """
+    classified = frames.classify_frames(read_table(spark, data_dir, "feed_frames"))
+    counts = classified.groupBy("instance", F.col("received_at").alias("ts"))
+    producers = stack_metrics.producer_samples(
+        counts.agg(*frames.verdict_counts()), read_table(spark, data_dir, "connection_events")
+    )
+    consumers = stack_metrics.consumer_samples(read_table(spark, data_dir, "flush_log"))
+    output = output or new_folder(spark, "publish_stack_metrics")
+    sample_table(spark, f"{output}/metric_samples.parquet").overwrite(producers.union(consumers))
+    return read_table(spark, output, "metric_samples")
+
+
+def _alive(records: str) -> str:
+    return f"(SELECT DISTINCT instance, make_timestamptz(tick) AS ts FROM {_on_grid(records, 60)})"
+
+
+PUBLISH_STACK_METRICS_SQL = f"""
+WITH frames AS MATERIALIZED (SELECT instance, received_at AS ts, status FROM {CLASSIFIED_FRAMES}),
+states AS (
+    SELECT *, min(ts) OVER (PARTITION BY instance, run_id) AS since FROM ({CONNECTION_STATE_SQL})),
+latest_events AS (
+    SELECT g.*, arg_max(s, event_id) AS state
+    FROM {_alive("(FROM frames UNION ALL BY NAME FROM connection_events)")} g
+    LEFT JOIN states s ON s.instance = g.instance AND s.ts <= g.ts GROUP BY ALL),
+producers AS (
+    SELECT g.instance, g.ts, coalesce(state.connected, 0)::DOUBLE AS producer_websocket_connected,
+           coalesce(state.reconnects, 0) AS producer_websocket_reconnects_total,
+           count(*) FILTER (status = 'trade') AS producer_messages_published_total,
+           count(*) FILTER (status = 'error') AS producer_parse_errors_total
+    FROM latest_events g LEFT JOIN frames f
+      ON f.instance = g.instance AND f.ts <= g.ts AND f.ts >= coalesce(state.since, '-infinity')
+    GROUP BY ALL),
+latest_batches AS (
+    SELECT g.*, arg_max(d, batch_id) AS batch
+    FROM {_alive("flush_log")} g
+    JOIN ({DELIVERY_COUNTS_SQL}) d ON d.instance = g.instance AND d.ts <= g.ts GROUP BY ALL),
+durations AS (
+    SELECT g.*, coalesce(list(duration_s) FILTER (duration_s IS NOT NULL), []) AS seconds
+    FROM latest_batches g
+    LEFT JOIN (SELECT DISTINCT * FROM flush_log WHERE ok AND isfinite(duration_s)) f
+      ON f.instance = g.instance AND f.run_id = batch.run_id AND f.batch_id <= batch.batch_id
+    GROUP BY ALL),
+consumers AS (
+    SELECT instance, ts, batch.consumed_total AS consumer_messages_consumed_total,
+           batch.parse_errors_total AS consumer_parse_errors_total,
+           batch.rows_committed_total AS consumer_rows_committed_total,
+           batch.batches_flushed_total AS consumer_batches_flushed_total,
+           batch.flush_errors_total AS consumer_flush_errors_total,
+           len(seconds) AS consumer_flush_duration_seconds_count,
+           coalesce(list_sum(seconds), 0) AS consumer_flush_duration_seconds_sum
+    FROM durations)
+SELECT metric, split_part(metric, '_', 1) AS service, instance, le, ts, value::DOUBLE AS value
+FROM (
+    FROM (UNPIVOT producers ON COLUMNS('^producer_') INTO NAME metric VALUE value)
+    UNION ALL BY NAME
+    FROM (UNPIVOT consumers ON COLUMNS('^consumer_') INTO NAME metric VALUE value)
+    UNION ALL BY NAME
+    SELECT 'consumer_flush_duration_seconds_bucket' AS metric, instance, ts, le,
+           len([duration FOR duration IN seconds IF duration <= le]) AS value
+    FROM (SELECT *, unnest('{list(FLUSH_BOUNDS)}'::DOUBLE[]) AS le FROM durations))
+"""

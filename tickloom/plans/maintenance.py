@@ -161,7 +161,7 @@ def expire_old_candles(spark: SparkSession, data_dir: str, output: str | None =
     candle_table.expire_candles(table, history)
 
     def as_tier(name: str, candles: DataFrame) -> DataFrame:
-        return candles.select(F.lit(name).alias("tier"), *history.schema.names)
+        return candles.select(F.lit(name).alias("tier"), *candle_table.HOURLY_CANDLE.names)
 
     recent = table.read().withColumn("candles", F.lit(1))
     return as_tier("recent", recent).union(as_tier("hourly", history.read()))

@@ -13,6 +13,7 @@ from tickloom.plans.shared_sql import (
     CANDLE_COLUMNS,
     LATEST_MESSAGES,
     NEWEST_TRADE_TIME,
+    PARSED_MESSAGES,
     ROLLUP,
     TRADE_COLUMNS,
     TRADE_DATE,
@@ -20,20 +21,21 @@ from tickloom.plans.shared_sql import (
     candles_of,
     period,
 )
-from tickloom.schemas import CANDLE, CANDLE_MESSAGES, RAW_TRADES
+from tickloom.schemas import CANDLE, RAW_TRADES
 from tickloom.session import new_folder
 from tickloom.sources.candle_table import candle_table, create_candle_table
-from tickloom.sources.database import CandleDatabase, embedded_url
+from tickloom.sources.database import BATCH_ROWS, job_database
 from tickloom.sources.logs import ParquetLog, TextLog
-from tickloom.sources.recorded import read_table
-from tickloom.streaming import alerts, live, metrics, windows
+from tickloom.sources.recorded import read_table, stream_table
+from tickloom.streaming import alerts, backlog, live, metrics, windows
 from tickloom.streaming.first_deliveries import first_deliveries_job
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runtime import Job
+from tickloom.streaming.runtime import Job, drain
 from tickloom.streaming.stack import stack_jobs
 from tickloom.streaming.store import store_job
 
-DATABASE_URL_SETTING = "spark.tickloom.database.url"
+# Nobody reads the table while history is replayed into it, so commits can be large.
+REPLAY_BATCHES_PER_COMMIT = 100_000
 
 
 def stream_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def stream_candles(spark: SparkSession, data_dir: str, output: str | None = None
 
     logged = read_table(spark, data_dir, "trade_payloads").drop("appended_at")
     replay(logged, "log_offset", output, connect)
-    return published_candles(candle_log.read(spark, CANDLE_MESSAGES))
+    return published_candles(candle_log.messages(spark))
 
 
 def store_candles(
@@ -55,7 +57,7 @@ def store_candles(
 ) -> DataFrame:
     """Upsert the candle stream into a copy of the stored table, and return that table.
 
-    A batch has about ``batch_rows`` messages; by default it is sized to the cluster.
+    A batch has about ``batch_rows`` messages; by default it is as large as a cluster can take.
     """
     output = output or new_folder(spark, "store_candles")
     table = create_candle_table(f"{output}/candles", read_table(spark, data_dir, "stored_candles"))
@@ -72,18 +74,51 @@ SELECT * FROM stored_candles ANTI JOIN winners USING (symbol, window_start)
 """
 
 
+def catch_up_candle_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+    batches_per_commit: int = REPLAY_BATCHES_PER_COMMIT,
+) -> DataFrame:
+    """Work the candle log into a copy of the stored table, and return the ledger of its batches."""
+    output = output or new_folder(spark, "catch_up_candle_backlog")
+    table = create_candle_table(f"{output}/candles", read_table(spark, data_dir, "stored_candles"))
+    messages = stream_table(spark, data_dir, "candle_messages", at_once=True)
+    drain(backlog.catch_up_job(messages, table, output, batch_rows, batches_per_commit))
+    return backlog.ledger(spark, output)
+
+
+CATCH_UP_CANDLE_BACKLOG_SQL = f"""
+WITH cut AS (
+    SELECT *, count(*) FILTER (fault IS NULL) OVER earlier // {BATCH_ROWS} + 1 AS batch_no
+    FROM {PARSED_MESSAGES}
+    WINDOW earlier AS (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+keys AS (
+    SELECT batch_no, batch_no = min(batch_no) OVER (PARTITION BY symbol, window_start)
+                     AND stored_candles.close IS NULL AS is_new
+    FROM (SELECT DISTINCT symbol, window_start, batch_no FROM cut WHERE fault IS NULL)
+    LEFT JOIN stored_candles USING (symbol, window_start))
+SELECT *, (SELECT count(*) FROM stored_candles) + sum(inserted) OVER (ORDER BY batch_no)::BIGINT
+              AS table_rows
+FROM (
+    SELECT batch_no, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+           count(log_offset) AS consumed, count(fault) AS parse_errors,
+           consumed - parse_errors AS rows_committed, count(*) FILTER (is_new) AS inserted,
+           count(*) FILTER (NOT is_new) AS replaced
+    FROM (FROM cut UNION ALL BY NAME FROM keys) GROUP BY 1)
+"""
+
+
 def store_candles_in_database(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Upsert the candle stream into a relational table, and read that table back.
 
-    ``spark.tickloom.database.url`` names the database. Without it, a local session uses an
-    embedded one in ``output``, which only its own process can see.
+    No transaction holds more than ``batch_rows`` rows. See :func:`job_database` for the table.
     """
     output = output or new_folder(spark, "store_candles_in_database")
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark, f"{output}/database")
-    database = CandleDatabase(spark, url)
-    database.create()
+    database = job_database(spark, output, batch_rows)
     messages = read_table(spark, data_dir, "candle_messages")
     replay(messages, "log_offset", output, lambda rows: store_job(rows, database, output))
     return database.read()

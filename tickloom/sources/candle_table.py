@@ -3,17 +3,22 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickloom.functions.times import HOUR, plus_seconds, utc_date, utc_hour
+from tickloom.functions.market import is_finite_candle, rollup_aggregates
+from tickloom.functions.times import HOUR, period_start, plus_seconds, utc_date, utc_hour
 from tickloom.operators.audits import constraint_violations
-from tickloom.operators.candles import rollup_candles
 from tickloom.schemas import CANDLE, CANDLE_KEY, LONG, record
+from tickloom.session import checkpointed
 from tickloom.sources.keyed_table import KeyedTable
 
 RECENT_DAYS = 3
 
-STORED_CANDLE = StructType([StructField(c.name, c.dataType, nullable=False) for c in CANDLE])
+# A candle that came from the log keeps its offset there, and no lower offset replaces it.
+STORED_CANDLE = record(
+    StructType([StructField(c.name, c.dataType, nullable=False) for c in CANDLE]), log_offset=LONG
+)
 HOURLY_CANDLE = record(CANDLE, candles=LONG)
 
 
@@ -30,12 +35,13 @@ def candle_table(
 ) -> KeyedTable:
     """Candles keyed by symbol and ``time``, partitioned by UTC date.
 
-    With ``hourly`` the dates are split further, so that a live upsert rewrites an hour and not
+    With ``hourly`` the dates are split further, so that a live upsert searches an hour and not
     a day. A table that has rows keeps its layout.
     """
     daily = {"window_date": utc_date(time)}
+    revision = "log_offset" if "log_offset" in schema.names else None
     by_date, by_hour = (
-        KeyedTable(spark, path, schema, ["symbol", time], layout)
+        KeyedTable(spark, path, schema, ["symbol", time], layout, revision=revision)
         for layout in (daily, daily | {"window_hour": utc_hour(time)})
     )
     if partitions := by_date.partitions():
@@ -44,9 +50,14 @@ def candle_table(
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The hourly candles that stand in for expired ones."""
+    """The hourly candles that stand in for expired ones, each with a checksum of those."""
     layout = {"window_date": utc_date("window_start")}
-    return KeyedTable(spark, path, HOURLY_CANDLE, CANDLE_KEY, layout)
+    return KeyedTable(spark, path, record(HOURLY_CANDLE, checksum=LONG), CANDLE_KEY, layout)
+
+
+def late_table(history: KeyedTable) -> KeyedTable:
+    """The candles that expired after their hour had been summarised, unchanged."""
+    return candle_table(history.spark, f"{history.path}/late", hourly=False)
 
 
 def create_candle_table(path: str, candles: DataFrame, hourly: bool = False) -> KeyedTable:
@@ -60,26 +71,31 @@ def create_candle_table(path: str, candles: DataFrame, hourly: bool = False) ->
     return table
 
 
-def expire_candles(table: KeyedTable, history: KeyedTable, keep_days: int = RECENT_DAYS) -> None:
-    """Move all but the last ``keep_days`` calendar days into hourly history.
+def expire_candles(table: KeyedTable, history: KeyedTable, keep_days: int = RECENT_DAYS) -> int:
+    """Move all but the last ``keep_days`` calendar days into hourly history; count the late ones.
 
-    The history is written first and an hour enters it only once, so a run that fails in
-    between can be repeated, and a straggler cannot replace the summary of a full hour.
+    An hour enters the history only once. A candle that comes later may be new or may correct one
+    that is already in the sum, so it goes to :func:`late_table` instead. Dates are dropped last,
+    and a run that fails before that can be repeated: the checksums tell it what it has written.
     """
     if keep_days < 1:
         raise ValueError("the latest day is still being written, so keep_days must be at least 1")
     dates = table.dates()
     if not dates or (dates[-1] - dates[0]).days < keep_days:
-        return
+        return 0
     last_expired = dates[-1] - timedelta(days=keep_days)
-    hours = (
-        rollup_candles(table.read(last=last_expired), [HOUR])
-        .withColumnRenamed("period_start", "window_start")
-        .withColumn("window_end", plus_seconds("window_start", HOUR))
+    old = table.read(last=last_expired).where(is_finite_candle())
+    old = old.withColumn("hour", period_start("window_start", HOUR))
+    hours = checkpointed(
+        old.groupBy("symbol", "hour")
+        .agg(*rollup_aggregates(), F.bit_xor(F.xxhash64(*CANDLE.names)).alias("checksum"))
+        .withColumns({"window_start": F.col("hour"), "window_end": plus_seconds("hour", HOUR)})
     )
+    summarised = history.read(dates[0], last_expired)
+    summarised = summarised.select(*history.key, F.col("checksum").alias("known"))
+    changed = hours.join(summarised, history.key).where(F.col("checksum") != F.col("known"))
 
-    def add_missing(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new.join(stored, history.key, "left_anti"))
-
-    history.merge(hours, add_missing)
+    late = late_table(history).upsert(old.join(changed, ["symbol", "hour"], "left_semi"))
+    history.upsert(hours.join(summarised, history.key, "left_anti"))
     table.drop_before(last_expired + timedelta(days=1))
+    return late

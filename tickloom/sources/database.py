@@ -1,7 +1,7 @@
 """The candle table in a relational database, for dashboards that speak SQL."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -9,30 +9,35 @@ from urllib.parse import urlsplit
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.schemas import CANDLE, DOUBLE, LONG, STRING, TIMESTAMP, record
-from tickloom.session import runs_in_one_process
+from tickloom.functions.numbers import finite, floor_div
+from tickloom.schemas import CANDLE, CANDLE_DOUBLES, DOUBLE, LONG, STRING, TIMESTAMP, record
+from tickloom.session import runs_in_one_process, tabled
 
 BATCH_ROWS = 500
 MAX_CONNECTIONS = 8
+URL_SETTING = "spark.tickloom.database.url"
+TABLE_SETTING = "spark.tickloom.database.table"
 
 # Standard SQL ignores trailing spaces when it compares text. With the length in the key,
 # symbols that differ only in those stay apart.
-_COLUMNS = record(CANDLE, symbol_length=LONG)
+_COLUMNS = record(CANDLE, symbol_length=LONG, log_offset=LONG, non_finite=STRING)
 _KEY = ("symbol", "window_start", "symbol_length")
+_STAGED = record(_COLUMNS, commit_no=LONG)
+_SPAN = record(symbol=STRING, symbol_length=LONG, range_from=TIMESTAMP, range_to=TIMESTAMP)
 
 
 class _Dialect(NamedTuple):
     text: str
     instant: str
-    merge_source: str
+    has_nan: bool
 
 
+# Where doubles cannot be NaN or infinite, they are 0 and the true values are in ``non_finite``.
 _DIALECTS = {
-    # A task that is retried after its commit stages its rows twice, hence the DISTINCT.
-    "postgresql": _Dialect("TEXT", "TIMESTAMP WITH TIME ZONE", "(SELECT DISTINCT * FROM {})"),
-    # Derby merges only from a plain table; rows staged twice fail the batch, which is replayed.
-    "derby": _Dialect("VARCHAR(32672)", "TIMESTAMP", "{}"),
+    "postgresql": _Dialect("TEXT", "TIMESTAMP WITH TIME ZONE", has_nan=True),
+    "derby": _Dialect("VARCHAR(32672)", "TIMESTAMP", has_nan=False),
 }
 
 
@@ -48,8 +53,8 @@ def embedded_url(spark: SparkSession, path: str) -> str:
 class CandleDatabase:
     """A table with a primary key, in PostgreSQL 15 or later or in Derby.
 
-    Executors load each batch into a staging table in parallel. A single ``MERGE`` then
-    applies it in one transaction, so readers see all of a batch or none of it.
+    Executors load rows into a staging table in parallel. They are then merged in transactions of
+    at most ``batch_rows``, which keeps locks short for the dashboards that read the table.
     """
 
     def __init__(
@@ -78,23 +83,52 @@ class CandleDatabase:
             with closing(connection.getMetaData().getTables(None, None, self.table, None)) as found:
                 if found.next():
                     return
-        key = f"PRIMARY KEY ({', '.join(map(_quoted, _KEY))})"
-        self._execute(f"CREATE TABLE {_quoted(self.table)} ({self._definitions()}, {key})")
+        self._create(_quoted(self.table), _COLUMNS, _KEY)
 
     def upsert(self, candles: DataFrame) -> int:
-        """Insert or wholly replace ``candles``, which must not repeat a key; count them."""
-        staging = _quoted(f"staged_{uuid.uuid4().hex}")
-        self._execute(f"CREATE TABLE {staging} ({self._definitions()})")
-        try:
-            rows = candles.withColumn("symbol_length", F.length("symbol")).select(*_COLUMNS.names)
-            writer = rows.write.options(batchsize=self.batch_rows, numPartitions=self.connections)
-            writer.jdbc(self.url, staging, "append", self.properties)
-            return self._execute(self._merge_from(staging))
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        """Insert or wholly replace ``candles``, which must not repeat a key; count them.
+
+        A candle with a ``log_offset`` never replaces one with a higher offset, so after a failure
+        all of them can simply be offered again.
+        """
+        commit_no = floor_div(F.monotonically_increasing_id(), self.batch_rows)
+        rows = self._as_stored(candles).coalesce(self.connections)
+        with self._scratch(_STAGED, _KEY) as staging, self._scratch(_STAGED) as batch:
+            self._load(rows.withColumn("commit_no", commit_no), staging, _STAGED)
+            self._execute(f'CREATE INDEX {_new_name()} ON {staging} ("commit_no")')
+            with self._connection() as connection:
+                connection.setAutoCommit(False)
+                try:
+                    return sum(self._commits(connection, staging, batch))
+                finally:
+                    connection.rollback()
+
+    def read(self, symbol: str | None = None) -> DataFrame:
+        """The candles of one symbol or of all. Further filters are applied by the database too."""
+        rows = self._scan(_quoted(self.table))
+        if symbol is not None:
+            rows = rows.where((F.col("symbol") == symbol) & (F.col("symbol_length") == len(symbol)))
+        return _as_candles(rows)
 
-    def read(self) -> DataFrame:
-        """The table, read in parallel slices of time."""
+    def read_spans(self, spans: DataFrame) -> DataFrame:
+        """A copy of the candles within any span of ``symbol``, ``range_from`` and ``range_to``.
+
+        The spans are sent to the database as a table, so no other candle leaves it.
+        """
+        spans = spans.distinct().withColumn("symbol_length", F.length("symbol"))
+        with self._scratch(_SPAN, _SPAN.names) as wanted:
+            self._load(spans, wanted, _SPAN)
+            query = f"""(
+                SELECT * FROM {_quoted(self.table)} stored WHERE EXISTS (
+                    SELECT 1 FROM {wanted} span
+                    WHERE span."symbol" = stored."symbol"
+                      AND span."symbol_length" = stored."symbol_length"
+                      AND stored."window_start" BETWEEN span."range_from" AND span."range_to")
+            ) requested"""
+            return tabled(_as_candles(self._scan(query)))
+
+    def _scan(self, source: str) -> DataFrame:
+        """A table or subquery of candles, read in parallel slices of time."""
         table = _quoted(self.table)
         extent = f'(SELECT MIN("window_start") a, MAX("window_start") b FROM {table}) extent'
         bounds = self.spark.read.jdbc(self.url, extent, properties=self.properties)
@@ -107,31 +141,90 @@ class CandleDatabase:
                 upperBound=last,
                 numPartitions=self.connections,
             )
-        rows = reader.jdbc(self.url, table, properties=self.properties)
-        return rows.select(*CANDLE.names)
+        return reader.jdbc(self.url, source, properties=self.properties)
 
-    def _definitions(self) -> str:
-        types = {
-            STRING: self._dialect.text,
-            TIMESTAMP: self._dialect.instant,
-            DOUBLE: "DOUBLE PRECISION",
-            LONG: "BIGINT",
-        }
-        return ", ".join(f"{_quoted(c.name)} {types[c.dataType]} NOT NULL" for c in _COLUMNS)
+    def _as_stored(self, candles: DataFrame) -> DataFrame:
+        offset = F.col("log_offset") if "log_offset" in candles.columns else F.lit(None)
+        fits = F.lit(True) if self._dialect.has_nan else finite(*CANDLE_DOUBLES)
+        return candles.withColumns(
+            {
+                "symbol_length": F.length("symbol"),
+                "log_offset": offset.cast("long"),
+                "non_finite": F.when(~fits, F.to_json(F.struct(*CANDLE_DOUBLES))).otherwise(""),
+                **{n: F.when(~fits & ~finite(n), 0.0).otherwise(F.col(n)) for n in CANDLE_DOUBLES},
+            }
+        )
 
-    def _merge_from(self, staging: str) -> str:
+    def _commits(self, connection: JavaObject, staging: str, batch: str) -> Iterator[int]:
+        """Merge the staged rows, one transaction per ``commit_no``; yield the rows of each."""
+        find_next, fill, merge, clear = map(
+            connection.prepareStatement,
+            (
+                f'SELECT COALESCE(MIN("commit_no"), -1) FROM {staging} WHERE "commit_no" > ?',
+                f'INSERT INTO {batch} SELECT * FROM {staging} WHERE "commit_no" = ?',
+                self._merge_from(batch),
+                f"DELETE FROM {batch}",
+            ),
+        )
+        number = -1
+        while True:
+            find_next.setLong(1, number)
+            with closing(find_next.executeQuery()) as found:
+                found.next()
+                number = found.getLong(1)
+            if number < 0:
+                return
+            fill.setLong(1, number)
+            rows = fill.executeUpdate()
+            merge.executeUpdate()
+            clear.executeUpdate()
+            connection.commit()
+            yield rows
+
+    def _merge_from(self, batch: str) -> str:
         names = [_quoted(name) for name in _COLUMNS.names]
         key = [_quoted(name) for name in _KEY]
         same_key = " AND ".join(f"stored.{name} = batch.{name}" for name in key)
         changes = ", ".join(f"{name} = batch.{name}" for name in names if name not in key)
         values = ", ".join(f"batch.{name}" for name in names)
         return f"""
-            MERGE INTO {_quoted(self.table)} stored
-            USING {self._dialect.merge_source.format(staging)} batch ON {same_key}
-            WHEN MATCHED THEN UPDATE SET {changes}
+            MERGE INTO {_quoted(self.table)} stored USING {batch} batch ON {same_key}
+            WHEN MATCHED AND (stored."log_offset" IS NULL OR batch."log_offset" IS NULL
+                              OR stored."log_offset" <= batch."log_offset")
+                THEN UPDATE SET {changes}
             WHEN NOT MATCHED THEN INSERT ({", ".join(names)}) VALUES ({values})
         """
 
+    def _create(self, table: str, schema: StructType, key: Sequence[str]) -> None:
+        types = {
+            STRING: self._dialect.text,
+            TIMESTAMP: self._dialect.instant,
+            DOUBLE: "DOUBLE PRECISION",
+            LONG: "BIGINT",
+        }
+        parts = [
+            f"{_quoted(c.name)} {types[c.dataType]}" + " NOT NULL" * (c.name != "log_offset")
+            for c in schema
+        ]
+        if key:
+            parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, key))})")
+        self._execute(f"CREATE TABLE {table} ({', '.join(parts)})")
+
+    @contextmanager
+    def _scratch(self, schema: StructType, key: Sequence[str] = ()) -> Iterator[str]:
+        """A new table for the length of a ``with`` block."""
+        table = _new_name()
+        self._create(table, schema, key)
+        try:
+            yield table
+        finally:
+            self._execute(f"DROP TABLE {table}")
+
+    def _load(self, rows: DataFrame, table: str, schema: StructType) -> None:
+        writer = rows.select(*schema.names).write
+        writer = writer.options(batchsize=self.batch_rows, numPartitions=self.connections)
+        writer.jdbc(self.url, table, "append", self.properties)
+
     def _execute(self, sql: str) -> int:
         """Run one statement as a transaction of its own."""
         with self._connection() as connection, closing(connection.createStatement()) as statement:
@@ -147,5 +240,29 @@ class CandleDatabase:
             yield connection
 
 
+def job_database(spark: SparkSession, output: str, batch_rows: int = BATCH_ROWS) -> CandleDatabase:
+    """The table of the job that keeps its files in ``output``, created if it is absent.
+
+    ``spark.tickloom.database.url`` names the database. Without it, a local session uses an embedded
+    one in ``output``, which only its own process can see. ``spark.tickloom.database.table`` names
+    the table; by default each ``output`` has one of its own, so a new run starts empty.
+    """
+    url = spark.conf.get(URL_SETTING, None) or embedded_url(spark, f"{output}/database")
+    table = spark.conf.get(TABLE_SETTING, f"candles_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex}")
+    database = CandleDatabase(spark, url, table, batch_rows=batch_rows)
+    database.create()
+    return database
+
+
+def _as_candles(stored: DataFrame) -> DataFrame:
+    true_values = F.from_json("non_finite", record(**dict.fromkeys(CANDLE_DOUBLES, DOUBLE)))
+    restored = {name: F.coalesce(true_values[name], name) for name in CANDLE_DOUBLES}
+    return stored.withColumns(restored).select(*CANDLE.names)
+
+
+def _new_name() -> str:
+    return _quoted(f"scratch_{uuid.uuid4().hex}")
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'

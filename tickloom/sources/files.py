@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,16 @@ class Folder:
         matches = is_folder and self._files.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, by name and in sorted order."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._child(pattern)) or ()
+        return {"/".join(f.getPath().toString().split("/")[-depth:]): f.getLen() for f in found}
+
+    def stamp(self, name: str, millis: int) -> None:
+        """Set the modification time of a file."""
+        self._files.setTimes(self._child(name), millis, -1)
+
     def create(self, name: str = "") -> None:
         """Make the folder or a subfolder, unless it exists."""
         self._files.mkdirs(self._child(name))
@@ -88,10 +99,10 @@ class Folder:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove an entry that this very object made; anything else is left alone."""
-        if name in self._made_here:
+        """Remove an entry that this very object made, or part of one; leave all else alone."""
+        if not self._made_here.isdisjoint([name, *map(str, PurePosixPath(name).parents)]):
             self._files.delete(self._child(name), True)
-            self._made_here.remove(name)
+            self._made_here.discard(name)
 
     def _child(self, name: str):
         return self._new_path(self.path_of(name))

@@ -1,21 +1,21 @@
 """Parquet tables that take upserts, all or nothing.
 
-Overwriting partitions in place is not atomic: a crash can lose the old rows. Instead Spark
-writes the changed partitions to a new folder, and a small version file that says where each
-partition now lives is then moved into place::
+Overwriting files in place is not atomic: a crash can lose the old rows. Instead Spark writes
+the new rows, and the rest of any file that holds one of their keys, to a new folder. A small
+version file that lists the table's files is then moved into place::
 
     <table>/data/write=<id>/window_date=2024-03-01/window_hour=9/*.parquet
     <table>/versions/000000000007.json
 
-Readers see one version or the next, and untouched partitions keep their files. A table
-takes one writer at a time.
+Readers see one version or the next. A table takes one writer at a time.
 """
 
 import json
 import time
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,23 +29,32 @@ from tickloom.sources.tables import clustered
 
 # How long readers may go on using a version that this writer has replaced.
 GRACE_SECONDS = 3600
+# The most rows that one changed key can cause to be rewritten.
+FILE_ROWS = 2**18
+# Once a partition has this many files under ``SMALL_FILE_BYTES``, its next write folds them in.
+MAX_SMALL_FILES = 24
+SMALL_FILE_BYTES = 2**20
 
 _VERSION_FILES = "versions/*.json"
 
 
 class Version(NamedTuple):
-    """The write that holds each partition, and the last stream batch applied."""
+    """The size of each file of the table, and the last stream batch applied."""
 
     number: int
-    writes: Mapping[str, str]
+    files: Mapping[str, int]
     batch_id: int
 
+    def files_in(self, partitions: Collection[str]) -> list[str]:
+        return [file for file in self.files if _partition_of(file) in partitions]
+
 
 class KeyedTable:
     """A table with one row per ``key``, partitioned by columns derived from that key.
 
     The first entry of ``partition_by``, if there is one, must be a date. A write fails if it
-    has a null where ``schema`` allows none.
+    has a null where ``schema`` allows none. If ``revision`` names a column, an upsert never
+    replaces a row by one with a lower value there; rows may also come without one.
     """
 
     def __init__(
@@ -56,14 +65,17 @@ class KeyedTable:
         key: Sequence[str],
         partition_by: Mapping[str, Column] | None = None,
         grace_s: float = GRACE_SECONDS,
+        revision: str | None = None,
     ):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self.key = list(key)
         self.partition_by = dict(partition_by or {})
+        self.revision = revision
         self._folder = Folder(spark, path)
         self._grace_s = grace_s
-        self._version = Version(number=0, writes={}, batch_id=-1)
+        self._version = Version(number=0, files={}, batch_id=-1)
         self._replaced: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
@@ -76,7 +88,7 @@ class KeyedTable:
 
     def partitions(self) -> list[str]:
         """The partitions that have rows, named like ``window_date=2024-03-01``."""
-        return list(self._current().writes)
+        return sorted(set(map(_partition_of, self._current().files)))
 
     def dates(self) -> list[date]:
         """The dates that have rows, in order."""
@@ -84,23 +96,32 @@ class KeyedTable:
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows and their partition columns; other dates are not even listed."""
-        partitions = self.partitions()
+        files = list(self._current().files)
         if self.partition_by:
-            partitions = [name for name in partitions if first <= _date_of(name) <= last]
-        return self._read(self.spark, partitions)
+            files = [file for file in files if first <= _date_of(_partition_of(file)) <= last]
+        return self._read(self.spark, files)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` fall."""
-        return self._read(rows.sparkSession, self._sizes(rows))
+        return self._read(rows.sparkSession, self._current().files_in(self._sizes(rows)))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(self._current(), self._write(rows), batch_id)
+        base = self._current()
+        self._commit(base, base.files, self._write(rows), batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``rows``, whose keys are known to be new, without reading any stored row."""
+        self._commit(self._current(), (), self._write(rows), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Insert ``rows``, or wholly replace the stored rows with their keys."""
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            if self.revision:
+                known = stored.select(*self.key, F.col(self.revision).alias("_stored"))
+                is_stale = (F.col(self.revision) < F.col("_stored")).eqNullSafe(True)
+                new = new.join(known, self.key, "left").where(~is_stale).drop("_stored")
             return stored.join(new, self.key, "left_anti").unionByName(new)
 
         return self.merge(rows, replace, batch_id)
@@ -111,38 +132,42 @@ class KeyedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> int:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored, rows)``.
+        """Rewrite the files that hold a key of ``rows`` as ``combine(their rows, rows)``.
 
-        ``rows`` must not repeat a key. Returns their number.
+        Without such files, ``rows`` are just added. No key may repeat. Returns their number.
         """
-        with cached(rows.select(*self.schema.names)) as new:
+        with cached(self._in_schema(rows)) as new:
             base, sizes = self._current(), self._sizes(new)
-            if sizes.keys() & base.writes.keys():
-                new = combine(self._read(new.sparkSession, sizes).select(*new.columns), new)
+            nearby = base.files_in(sizes)
+            replaced = self._files_with_keys(nearby, new) | _small_files_due(base, nearby)
+            if replaced:
+                new = combine(self._read(new.sparkSession, replaced).select(*new.columns), new)
             if sizes or base.number == 0:
-                self._commit(base, {**base.writes, **self._write(new)}, batch_id)
+                self._commit(base, replaced, self._write(new), batch_id)
         return sum(sizes.values())
 
     def drop_before(self, first: date) -> None:
         """Take all earlier dates out of the table."""
+        self.drop({name for name in self.partitions() if _date_of(name) < first})
+
+    def drop(self, partitions: Collection[str]) -> None:
+        """Take partitions out of the table."""
         base = self._current()
-        kept = {name: write for name, write in base.writes.items() if _date_of(name) >= first}
-        if kept != base.writes:
-            self._commit(base, kept, None)
+        if files := base.files_in(partitions):
+            self._commit(base, set(files), {}, None)
 
-    def unused_folders(self) -> list[str]:
-        """Partition folders that the current version does not read.
+    def unused_paths(self) -> list[str]:
+        """The partition folders, or else the single files, that the current version does not read.
 
         A writer clears away only what it wrote itself. Whatever earlier runs left behind
         is listed here for the owner of the storage to remove.
         """
-        used = self._current().writes
-        return [
-            self._folder.path_of(f"data/{write}/{partition}")
-            for write in self._folder.names("data")
-            for partition in self._partitions_in(f"data/{write}")
-            if used.get(partition) != f"data/{write}"
-        ]
+        used, written, unused = self._current().files, self._files_of("data/*"), []
+        for folder, files in groupby(written, lambda file: file.rpartition("/")[0]):
+            files = list(files)
+            spare = [file for file in files if file not in used]
+            unused += [folder] if spare == files else spare
+        return [self._folder.path_of(name) for name in unused]
 
     def _current(self) -> Version:
         newest = self._folder.last_name(_VERSION_FILES)
@@ -150,14 +175,27 @@ class KeyedTable:
             self._version = Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
         return self._version
 
+    def _in_schema(self, rows: DataFrame) -> DataFrame:
+        if self.revision and self.revision not in rows.columns:
+            rows = rows.withColumn(self.revision, F.lit(None))
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
     def _sizes(self, rows: DataFrame) -> dict[str, int]:
         """The number of ``rows`` per partition; the calendar bounds how many these are."""
         parts = (F.concat(F.lit(f"{name}="), value) for name, value in self.partition_by.items())
         return dict(rows.groupBy(F.concat_ws("/", *parts)).count().collect())
 
-    def _read(self, spark: SparkSession, partitions: Iterable[str]) -> DataFrame:
-        writes = self._current().writes
-        paths = [self._folder.path_of(f"{writes[p]}/{p}") for p in partitions if p in writes]
+    def _files_with_keys(self, files: list[str], rows: DataFrame) -> set[str]:
+        """Those of ``files`` that hold a key of ``rows``; only their key columns are read."""
+        if not files:
+            return set()
+        name = F.substring_index("_metadata.file_path", "/", -3 - len(self.partition_by))
+        keys = self._read(rows.sparkSession, files).select(*self.key, name.alias("_file"))
+        holding = keys.join(rows, self.key, "left_semi").select("_file").distinct()
+        return {file for (file,) in holding.collect()}
+
+    def _read(self, spark: SparkSession, files: Iterable[str]) -> DataFrame:
+        paths = [self._folder.path_of(file) for file in sorted(files)]
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         empty = spark.range(0).select(*nulls).withColumns(self.partition_by).limit(0)
         if not paths:
@@ -165,32 +203,33 @@ class KeyedTable:
         reader = spark.read.schema(record(empty.schema, write=STRING))
         return reader.option("basePath", self._folder.path_of("data")).parquet(*paths).drop("write")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
         write = self._folder.new_name("data/write=")
         columns = list(self.partition_by)
-        placed = rows.select(*map(_checked, self.schema)).withColumns(self.partition_by)
+        checked = self._in_schema(rows).select(*map(_checked, self.schema))
         try:
-            writer = clustered(placed, columns, self.key).write.partitionBy(*columns)
+            writer = clustered(checked.withColumns(self.partition_by), columns, self.key).write
+            writer = writer.partitionBy(*columns).option("maxRecordsPerFile", FILE_ROWS)
             writer.parquet(self._folder.path_of(write))
         except Exception:
             self._folder.discard(write)
             raise
-        return dict.fromkeys(self._partitions_in(write), write)
+        return self._files_of(write)
 
-    def _partitions_in(self, write: str) -> list[str]:
-        found = [""]
-        for _ in self.partition_by:
-            found = [f"{up}/{name}" for up in found for name in self._folder.names(write + up)]
-        return [partition.lstrip("/") for partition in found]
+    def _files_of(self, write: str) -> dict[str, int]:
+        return self._folder.sizes(write + "/*=*" * len(self.partition_by) + "/part-*.parquet")
 
-    def _commit(self, base: Version, writes: Mapping[str, str], batch_id: int | None) -> None:
-        version = Version(base.number + 1, writes, base.batch_id if batch_id is None else batch_id)
+    def _commit(
+        self, base: Version, removed: Collection[str], added: dict[str, int], batch_id: int | None
+    ) -> None:
+        files = {file: size for file, size in base.files.items() if file not in removed} | added
+        version = Version(base.number + 1, files, base.batch_id if batch_id is None else batch_id)
         self._folder.write_text(_file_of(version.number), json.dumps(version._asdict()))
         self._version = version
 
         now = time.monotonic()
-        replaced = {_file_of(base.number), *base.writes.values()} - set(writes.values())
-        self._replaced.extend((now, name) for name in replaced)
+        emptied = set(map(_write_of, removed)) - set(map(_write_of, files))
+        self._replaced.extend((now, name) for name in (_file_of(base.number), *removed, *emptied))
         while self._replaced and now - self._replaced[0][0] >= self._grace_s:
             self._folder.discard(self._replaced.popleft()[1])
 
@@ -200,6 +239,12 @@ def is_keyed_table(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).last_name(_VERSION_FILES) is not None
 
 
+def _small_files_due(version: Version, files: list[str]) -> set[str]:
+    small = [file for file in files if version.files[file] < SMALL_FILE_BYTES]
+    groups = (list(group) for _, group in groupby(sorted(small, key=_partition_of), _partition_of))
+    return {file for group in groups if len(group) >= MAX_SMALL_FILES for file in group}
+
+
 def _checked(field: StructField) -> Column:
     if field.nullable:
         return F.col(field.name)
@@ -210,5 +255,13 @@ def _file_of(version: int) -> str:
     return f"versions/{version:012d}.json"
 
 
+def _write_of(file: str) -> str:
+    return "/".join(file.split("/")[:2])
+
+
+def _partition_of(file: str) -> str:
+    return "/".join(file.split("/")[2:-1])
+
+
 def _date_of(partition: str) -> date:
     return date.fromisoformat(partition.split("/")[0].split("=")[1])

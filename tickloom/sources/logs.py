@@ -9,106 +9,125 @@ column is the message.
 import json
 import time
 from dataclasses import dataclass
+from typing import ClassVar
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import BINARY, STRING, TIMESTAMP
+from tickloom.session import checkpointed
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import write_once
 
-MAX_LINES_PER_FILE = 2**19
 MAX_TOPIC_PARTITIONS = 2**14
 
 _Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
-class ParquetLog:
-    """A folder of Parquet files whose rows carry their own position."""
-
+class _FileLog:
     path: str
 
-    file_format = "parquet"
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Everything that the log holds now."""
-        return self._records(self._files(spark, spark.read, schema), schema)
-
-    def stream(
-        self,
-        spark: SparkSession,
-        schema: StructType,
-        batch_size: int | None = None,
-        since_ms: int | None = None,
-    ) -> DataFrame:
-        """The log, oldest files first, ``batch_size`` files at a time.
-
-        With ``since_ms``, files written before that time are skipped.
-        """
-        reader = spark.readStream
-        if batch_size:
-            reader = reader.option("maxFilesPerTrigger", batch_size)
-        files = self._files(spark, reader, schema)
-        if since_ms is not None:
-            since = F.timestamp_millis(F.lit(since_ms))
-            files = files.where(F.col("_metadata.file_modification_time") >= since)
-        return self._records(files, schema)
+    file_format: ClassVar[str]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, whole or not at all; one that is already there is not added again."""
-        write_once(
-            self._stored(rows),
-            self.path,
-            f"batch-{batch_id:012d}",
-            format=self.file_format,
-            maxRecordsPerFile=MAX_LINES_PER_FILE,
-        )
+        write_once(self._stored(rows), self.path, f"batch-{batch_id:012d}", format=self.file_format)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
-        writer = self._stored(rows).writeStream.format(self.file_format)
-        return writer.options(path=self.path, maxRecordsPerFile=MAX_LINES_PER_FILE)
+        return self._stored(rows).writeStream.format(self.file_format).option("path", self.path)
 
-    def _files(self, spark: SparkSession, reader: _Reader, schema: StructType) -> DataFrame:
+    def _load(self, spark: SparkSession, reader: _Reader, since_ms: int | None = None) -> DataFrame:
         Folder(spark, self.path).create()
-        return self._load(reader.option("recursiveFileLookup", True), schema)
-
-    def _load(self, reader: _Reader, schema: StructType) -> DataFrame:
-        return reader.schema(schema).parquet(self.path)
-
-    def _records(self, files: DataFrame, schema: StructType) -> DataFrame:
-        return files
+        files = reader.load(self.path, self.file_format, recursiveFileLookup=True)
+        if since_ms is None:
+            return files
+        since = F.timestamp_millis(F.lit(since_ms))
+        return files.where(F.col("_metadata.file_modification_time") >= since)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
 
-class TextLog(ParquetLog):
-    """A folder of text files with one message per line, ordered by file time and line.
+class ParquetLog(_FileLog):
+    """A folder of Parquet files whose rows carry their own position."""
+
+    file_format = "parquet"
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Everything that the log holds now."""
+        return self._load(spark, spark.read.schema(schema))
+
+    def stream(
+        self, spark: SparkSession, schema: StructType, since_ms: int | None = None, **options: int
+    ) -> DataFrame:
+        """The log, without files written before ``since_ms``. A batch takes all that has landed.
+
+        For smaller batches in log order, see :func:`tickloom.streaming.intake.follow`.
+        """
+        return self._load(spark, spark.readStream.schema(schema).options(**options), since_ms)
+
 
-    A file is read in one piece to number its lines, so writers should roll over to a new one
-    by ``MAX_LINES_PER_FILE``.
+class TextLog(_FileLog):
+    """A folder of text files of any size, with one message per line that is not empty.
+
+    Lines are ordered by the time of their file, then its path, then their place in it.
     """
 
     file_format = "text"
 
-    def _load(self, reader: _Reader, schema: StructType) -> DataFrame:
-        return reader.text(self.path, wholetext=True)
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """Every ``message`` that the log holds now, for readers that need no order."""
+        return self._lines(spark, spark.read).select(F.col("line").alias("message"))
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Everything that the log holds now, with positions from 0."""
+        return self.numbered(self._lines(spark, spark.read), schema, 0)
+
+    def stream_lines(
+        self, spark: SparkSession, schema: StructType, since_ms: int | None = None
+    ) -> DataFrame:
+        """The lines as a stream, whose batches :meth:`numbered` can bring into ``schema``."""
+        _require_message(schema, self.path)
+        return self._lines(spark, spark.readStream, since_ms)
+
+    def numbered(self, lines: DataFrame, schema: StructType, first: int) -> DataFrame:
+        """Lines just as they were read, in ``schema``, with consecutive positions from ``first``.
 
-    def _records(self, files: DataFrame, schema: StructType) -> DataFrame:
-        lines = files.select(
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.posexplode(F.split("value", "\n")).alias("index", "line"),
-        ).where(F.col("line") != "")
-        position = F.unix_millis("written_at") * MAX_LINES_PER_FILE + F.col("index")
-        return lines.select(
+        A task reads a split of a file in order, so only one row per split has to be sorted.
+        """
+        split = ["written_at", "file", "split_start"]
+        lines = checkpointed(lines.withColumn("place", F.monotonically_increasing_id()))
+        earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+        shift = F.zeroifnull(F.sum("lines").over(earlier)) - F.col("start")
+        shifts = (
+            lines.groupBy(*split)
+            .agg(F.count("*").alias("lines"), F.min("place").alias("start"))
+            .select(*split, shift.alias("shift"))
+        )
+        position = first + F.col("place") + F.col("shift")
+        return lines.join(shifts, split).select(
             _message_columns(schema, position, F.col("written_at"), F.col("line"), self.path)
         )
 
+    def _lines(
+        self, spark: SparkSession, reader: _Reader, since_ms: int | None = None
+    ) -> DataFrame:
+        return (
+            self._load(spark, reader.option("lineSep", "\n"), since_ms)
+            .where(F.col("value") != "")
+            .select(
+                F.col("_metadata.file_modification_time").alias("written_at"),
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.col("value").alias("line"),
+            )
+        )
+
     def _stored(self, rows: DataFrame) -> DataFrame:
         if rows.schema[-1].dataType != STRING:
             raise ValueError(f"{self.path} holds lines of text; use a Parquet log or a topic")
@@ -168,7 +187,9 @@ class Topic:
 
     def decode(self, records: DataFrame, schema: StructType) -> DataFrame:
         """The connector's rows in ``schema``; positions are unique across partitions."""
-        position = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
+        too_many = F.raise_error(f"{self.name} has over {MAX_TOPIC_PARTITIONS} partitions")
+        partition = F.when(F.col("partition") < MAX_TOPIC_PARTITIONS, F.col("partition"))
+        position = F.col("offset") * MAX_TOPIC_PARTITIONS + partition.otherwise(too_many)
         return records.select(
             _message_columns(schema, position, F.col("timestamp"), F.col("value"), self.name)
         )
@@ -179,7 +200,7 @@ class Topic:
         return rows.select(key.alias("key"), F.col(rows.columns[-1]).alias("value"))
 
 
-Log = ParquetLog | Topic
+Log = ParquetLog | TextLog | Topic
 
 
 def open_log(location: str) -> Log:
@@ -220,12 +241,16 @@ def first_start_ms(spark: SparkSession, job_folder: str) -> int:
     return journal.entry("first_start")["millis"]
 
 
+def _require_message(schema: StructType, origin: str) -> None:
+    if schema[-1].dataType not in (STRING, BINARY):
+        raise ValueError(f"{origin} holds messages; typed rows must come from a Parquet log")
+
+
 def _message_columns(
     schema: StructType, position: Column, arrival: Column, message: Column, origin: str
 ) -> list[Column]:
+    _require_message(schema, origin)
     first, *middle, last = schema.fields
-    if last.dataType not in (STRING, BINARY):
-        raise ValueError(f"{origin} holds messages; typed rows must come from a Parquet log")
     return [
         position.alias(first.name),
         *(

@@ -5,24 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.schemas import TABLES
 from tickloom.sources.candle_table import candle_table
 from tickloom.sources.keyed_table import is_keyed_table
+from tickloom.sources.sample_table import sample_table
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet file or folder, or the log or candle table that a service keeps there.
+    """A Parquet file or folder, or the log or table that a service keeps there.
 
     A candle table comes with its partition columns, by which range reads skip dates.
     """
     path, schema = f"{data_dir}/{name}.parquet", TABLES[name]
     if name == "stored_candles" and is_keyed_table(spark, path):
-        return candle_table(spark, path).read()
+        return candle_table(spark, path).read().drop("log_offset")
+    if name == "metric_samples" and is_keyed_table(spark, path):
+        return sample_table(spark, path).read().select(*schema.names)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet file or folder as a stream, in any order and in batches sized to the cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """A Parquet file or folder as one batch, or as batches in any order, sized to the cluster."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if not at_once:
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream insists on a folder unless its path is a pattern.
     return reader.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

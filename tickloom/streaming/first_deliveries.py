@@ -1,13 +1,14 @@
 """Resent trades out of the live stream.
 
 ``dropDuplicatesWithinWatermark`` forgets an id a fixed time after its *first* arrival. Here
-every arrival renews the memory, so the ids are kept in a table that each batch rewrites.
+every arrival renews the memory, so each batch appends its ids to a table that is partitioned by
+the minute, and minutes that are out of memory are dropped whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, period_number, plus_seconds
+from tickloom.functions.times import MICROS, MINUTE, period_number, plus_seconds, utc_date
 from tickloom.operators.resends import TRADE_KEY, trade_identity
 from tickloom.schemas import LONG, STRING, TIMESTAMP, record
 from tickloom.session import cached
@@ -33,17 +34,19 @@ def first_deliveries_job(
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
         if seen.has_applied(batch_id):
             return
-        known = _arrivals(batch, memory_s).unionByName(seen.read(), allowMissingColumns=True)
-        with cached(known) as arrivals:
-            clean_log.append(_new_trades(arrivals, memory_s).select(*batch.columns), batch_id)
-            seen.overwrite(_still_remembered(arrivals, memory_s), batch_id)
+        with cached(_arrivals(batch, memory_s)) as arrivals:
+            remembered = seen.read().join(arrivals, list(TRADE_KEY), "left_semi")
+            known = arrivals.unionByName(remembered.select(*_SEEN.names), allowMissingColumns=True)
+            clean_log.append(_new_trades(known, memory_s).select(*batch.columns), batch_id)
+            _remember(seen, arrivals, memory_s, batch_id)
 
     return Job.for_each_batch(trades, filter_batch, folder)
 
 
 def remembered_ids(spark: SparkSession, folder: str) -> KeyedTable:
-    """The state of :func:`first_deliveries_job`: when each recent id was last seen."""
-    return KeyedTable(spark, f"{folder}/seen_ids", _SEEN, TRADE_KEY)
+    """The state of :func:`first_deliveries_job`: when each recent batch last saw its ids."""
+    layout = {"seen_date": utc_date("last_seen"), "minute": period_number("last_seen", MINUTE)}
+    return KeyedTable(spark, f"{folder}/seen_ids", _SEEN, _SEEN.names, layout, grace_s=0)
 
 
 def _arrivals(trades: DataFrame, memory_s: int) -> DataFrame:
@@ -72,7 +75,13 @@ def _new_trades(arrivals: DataFrame, memory_s: int) -> DataFrame:
     )
 
 
-def _still_remembered(arrivals: DataFrame, memory_s: int) -> DataFrame:
-    horizon = arrivals.agg(plus_seconds(F.max("last_seen"), -memory_s)).scalar()
-    recent = arrivals.dropna(subset=TRADE_KEY).where(F.col("last_seen") >= horizon)
-    return recent.groupBy(*TRADE_KEY).agg(F.max("last_seen").alias("last_seen"))
+def _remember(seen: KeyedTable, arrivals: DataFrame, memory_s: int, batch_id: int) -> None:
+    """Add the ids of one batch, and forget the minutes that ended over ``memory_s`` before it."""
+    newest = arrivals.agg(F.unix_micros(F.max("last_seen"))).first()[0]
+    if newest is None:
+        return
+    horizon = newest - memory_s * MICROS
+    recent = arrivals.dropna(subset=TRADE_KEY).where(F.unix_micros("last_seen") >= horizon)
+    seen.append(recent.groupBy(*TRADE_KEY).agg(F.max("last_seen").alias("last_seen")), batch_id)
+    first_minute = horizon // (MINUTE * MICROS)
+    seen.drop({name for name in seen.partitions() if int(name.rpartition("=")[2]) < first_minute})

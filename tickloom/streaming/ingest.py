@@ -10,12 +10,13 @@ from tickloom.operators.frames import (
     verdict_counts,
 )
 from tickloom.operators.payloads import encode_trades
-from tickloom.schemas import LONG, TRADE, record
+from tickloom.schemas import LONG, STRING, TIMESTAMP, TRADE, record
 from tickloom.session import cached
-from tickloom.sources.logs import Journal, Log, ParquetLog
+from tickloom.sources.logs import Log, ParquetLog
 from tickloom.streaming.runtime import Job
 
-INGEST_COUNTS = record(batch_id=LONG, published=LONG, ignored=LONG, parse_errors=LONG)
+_VERDICTS = record(published=LONG, ignored=LONG, parse_errors=LONG)
+INGEST_COUNTS = record(record(batch_id=LONG, instance=STRING, ts=TIMESTAMP), _VERDICTS)
 
 
 def ingest_job(frames: DataFrame, trade_log: Log, folder: str) -> Job:
@@ -24,24 +25,31 @@ def ingest_job(frames: DataFrame, trade_log: Log, folder: str) -> Job:
     Broken frames go to ``<folder>/rejected_frames`` and other message types are skipped.
     """
     rejects = ParquetLog(f"{folder}/rejected_frames")
-    journal = Journal(frames.sparkSession, f"{folder}/counts")
+    tally = ParquetLog(f"{folder}/counts")
+    newest = F.max("received_at").alias("ts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as classified:
-            counts = classified.agg(*verdict_counts()).first()
+            counts = classified.groupBy("instance").agg(newest, *verdict_counts())
             trades = accepted_trades(classified).select(
                 F.col("frame_id").alias("log_offset"),
                 F.col("received_at").alias("appended_at"),
                 *TRADE.names,
             )
             trade_log.append(encode_trades(trades, keep=["symbol"]), batch_id)
-            if counts.parse_errors:
-                rejects.append(rejected_frames(classified), batch_id)
-        journal.note(batch_id, batch_id=batch_id, **counts.asDict())
+            if not (rejected := rejected_frames(classified)).isEmpty():
+                rejects.append(rejected, batch_id)
+            tally.append(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return Job.for_each_batch(classify_frames(frames), publish, folder)
 
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The frames published, ignored and rejected in each batch of :func:`ingest_job`."""
-    return Journal(spark, f"{folder}/counts").read(INGEST_COUNTS)
+    totals = (F.sum(name).alias(name) for name in _VERDICTS.names)
+    return instance_counts(spark, folder).groupBy("batch_id").agg(*totals)
+
+
+def instance_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Those counts for each batch and producer, with the arrival ``ts`` of its last frame."""
+    return ParquetLog(f"{folder}/counts").read(spark, INGEST_COUNTS)

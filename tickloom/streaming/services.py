@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,11 +12,13 @@ from tickloom.functions.market import CANDLE_SECONDS, WATERMARK_SECONDS
 from tickloom.operators.payloads import decode_trades
 from tickloom.sources.candle_table import candle_table
 from tickloom.sources.database import BATCH_ROWS, CandleDatabase
-from tickloom.sources.logs import ParquetLog, first_start_ms, open_log
+from tickloom.sources.logs import ParquetLog, open_log
 from tickloom.streaming import live, metrics, windows
 from tickloom.streaming.alerts import price_alerts_job
+from tickloom.streaming.backlog import catch_up_job
 from tickloom.streaming.first_deliveries import first_deliveries_job
 from tickloom.streaming.ingest import ingest_job
+from tickloom.streaming.intake import follow
 from tickloom.streaming.runtime import Job
 from tickloom.streaming.stack import stack_jobs
 from tickloom.streaming.store import CandleStore, store_job
@@ -26,7 +29,8 @@ class Settings:
     """Where a service reads and writes; see :func:`tickloom.sources.logs.open_log`.
 
     ``target`` is a log or a candle table, and lies in ``folder`` unless given. Services
-    whose table is also their state always keep it in ``folder``.
+    whose table is also their state always keep it in ``folder``. ``batch_size`` counts rows; for a
+    folder of Parquet files it may change between starts, but not be added or taken away.
     """
 
     spark: SparkSession
@@ -37,6 +41,8 @@ class Settings:
     only_new: bool = False
     width_s: int = CANDLE_SECONDS
     delay_s: int = WATERMARK_SECONDS
+    ledger_batch_rows: int = BATCH_ROWS
+    batches_per_commit: int = 1
     database_table: str = "candles"
     database_batch_rows: int = BATCH_ROWS
     database_properties: Mapping[str, str] = field(default_factory=dict)
@@ -45,11 +51,6 @@ class Settings:
     def location(self) -> str:
         return self.target or f"{self.folder}/output"
 
-    def stream(self, schema: StructType) -> DataFrame:
-        """The source as a stream; a restart continues from the checkpoint in any case."""
-        since_ms = first_start_ms(self.spark, self.folder) if self.only_new else None
-        return open_log(self.source).stream(self.spark, schema, self.batch_size, since_ms)
-
     def candle_store(self) -> CandleStore:
         """The target as a candle table: in a database for a JDBC URL, else in Parquet."""
         if not self.location.startswith("jdbc:"):
@@ -65,101 +66,116 @@ class Settings:
         return database
 
 
-def ingest(given: Settings) -> list[Job]:
+SERVICES: dict[str, Callable[[Settings], list[Job]]] = {}
+
+
+def _service(schema: StructType) -> Callable:
+    """Register a function that sets up jobs over the source, as a stream of ``schema``."""
+
+    def register(connect: Callable[[DataFrame, Settings], list[Job]]) -> Callable:
+        @wraps(connect)
+        def service(given: Settings) -> list[Job]:
+            log, folder = open_log(given.source), f"{given.folder}/intake"
+            source = follow(given.spark, log, schema, folder, given.batch_size, given.only_new)
+            return [*source.jobs, *connect(source.rows, given)]
+
+        SERVICES[connect.__name__] = service
+        return service
+
+    return register
+
+
+@_service(schemas.FEED_FRAMES)
+def ingest(frames: DataFrame, given: Settings) -> list[Job]:
     """Feed frames to the binary trade log."""
-    return [ingest_job(given.stream(schemas.FEED_FRAMES), open_log(given.location), given.folder)]
+    return [ingest_job(frames, open_log(given.location), given.folder)]
 
 
-def aggregate(given: Settings) -> list[Job]:
+@_service(schemas.TRADE_PAYLOADS)
+def aggregate(payloads: DataFrame, given: Settings) -> list[Job]:
     """The binary trade log to the JSON candle log."""
-    payloads = given.stream(schemas.TRADE_PAYLOADS).drop("appended_at")
-    trades, log = decode_trades(payloads, windows.WINDOW_FIELDS), open_log(given.location)
+    trades = decode_trades(payloads.drop("appended_at"), windows.WINDOW_FIELDS)
+    log = open_log(given.location)
     return [windows.candle_log_job(trades, log, given.folder, given.width_s, given.delay_s)]
 
 
-def store(given: Settings) -> list[Job]:
+@_service(schemas.CANDLE_MESSAGES)
+def store(messages: DataFrame, given: Settings) -> list[Job]:
     """The JSON candle log to the candle table."""
-    return [store_job(given.stream(schemas.CANDLE_MESSAGES), given.candle_store(), given.folder)]
+    return [store_job(messages, given.candle_store(), given.folder)]
+
+
+@_service(schemas.CANDLE_MESSAGES)
+def catch_up(messages: DataFrame, given: Settings) -> list[Job]:
+    """A backlog of the JSON candle log to a Parquet candle table, with a ledger of its batches."""
+    table, rows = candle_table(given.spark, given.location), given.ledger_batch_rows
+    return [catch_up_job(messages, table, given.folder, rows, given.batches_per_commit)]
 
 
-def stack(given: Settings) -> list[Job]:
+@_service(schemas.FEED_FRAMES)
+def stack(frames: DataFrame, given: Settings) -> list[Job]:
     """Feed frames to the candle table, through both logs."""
-    frames = given.stream(schemas.FEED_FRAMES)
     return stack_jobs(frames, given.candle_store(), given.folder, given.width_s, given.delay_s)
 
 
-def candles(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def candles(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades straight to the candle table."""
-    trades, table = given.stream(schemas.RAW_TRADES), given.candle_store()
+    table = given.candle_store()
     return [windows.candle_table_job(trades, table, given.folder, given.width_s, given.delay_s)]
 
 
-def revised_candles(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def revised_candles(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades to candles that late trades correct."""
-    trades = given.stream(schemas.RAW_TRADES)
     return [live.revised_candles_job(trades, given.folder, given.width_s)]
 
 
-def minute_rollup(given: Settings) -> list[Job]:
+@_service(schemas.CANDLE_MESSAGES)
+def minute_rollup(messages: DataFrame, given: Settings) -> list[Job]:
     """The JSON candle log to one-minute candles."""
-    return [live.minute_rollup_job(given.stream(schemas.CANDLE_MESSAGES), given.folder)]
+    return [live.minute_rollup_job(messages, given.folder)]
 
 
-def ticker(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def ticker(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades to the ticker table."""
-    return [live.ticker_job(given.stream(schemas.RAW_TRADES), given.folder)]
+    return [live.ticker_job(trades, given.folder)]
 
 
-def first_deliveries(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def first_deliveries(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades to a log without resends."""
-    return [first_deliveries_job(*_trades_to_log(given))]
+    return [first_deliveries_job(trades, ParquetLog(given.location), given.folder)]
 
 
-def sliding_vwap(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def sliding_vwap(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades to a log of sliding volume-weighted prices."""
-    return [windows.sliding_vwap_job(*_trades_to_log(given), delay_s=given.delay_s)]
+    log = ParquetLog(given.location)
+    return [windows.sliding_vwap_job(trades, log, given.folder, delay_s=given.delay_s)]
 
 
-def trade_bursts(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def trade_bursts(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades to a log of bursts."""
-    return [windows.trade_bursts_job(*_trades_to_log(given), delay_s=given.delay_s)]
+    log = ParquetLog(given.location)
+    return [windows.trade_bursts_job(trades, log, given.folder, delay_s=given.delay_s)]
 
 
-def price_alerts(given: Settings) -> list[Job]:
+@_service(schemas.RAW_TRADES)
+def price_alerts(trades: DataFrame, given: Settings) -> list[Job]:
     """Typed trades to a log of price jumps."""
-    return [price_alerts_job(*_trades_to_log(given))]
+    return [price_alerts_job(trades, ParquetLog(given.location), given.folder)]
 
 
-def collect_metrics(given: Settings) -> list[Job]:
+@_service(schemas.METRIC_SCRAPES)
+def collect_metrics(scrapes: DataFrame, given: Settings) -> list[Job]:
     """Metric pages to the sample table."""
-    return metrics.collect_jobs(given.stream(schemas.METRIC_SCRAPES), given.location, given.folder)
+    return metrics.collect_jobs(scrapes, given.location, given.folder)
 
 
-def counter_totals(given: Settings) -> list[Job]:
+@_service(schemas.METRIC_SAMPLES)
+def counter_totals(samples: DataFrame, given: Settings) -> list[Job]:
     """Metric samples to lifetime totals."""
-    return [metrics.counter_totals_job(given.stream(schemas.METRIC_SAMPLES), given.folder)]
-
-
-def _trades_to_log(given: Settings) -> tuple[DataFrame, ParquetLog, str]:
-    return given.stream(schemas.RAW_TRADES), ParquetLog(given.location), given.folder
-
-
-SERVICES: dict[str, Callable[[Settings], list[Job]]] = {
-    service.__name__: service
-    for service in (
-        ingest,
-        aggregate,
-        store,
-        stack,
-        candles,
-        revised_candles,
-        minute_rollup,
-        ticker,
-        first_deliveries,
-        sliding_vwap,
-        trade_bursts,
-        price_alerts,
-        collect_metrics,
-        counter_totals,
-    )
-}
+    return [metrics.counter_totals_job(samples, given.folder)]

@@ -1,14 +1,16 @@
 """All three stages together: frames to trade log to candle log to candle table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.market import CANDLE_SECONDS, WATERMARK_SECONDS
 from tickloom.operators.payloads import decode_trades
-from tickloom.schemas import CANDLE_MESSAGES, TRADE_PAYLOADS
+from tickloom.operators.stack_metrics import consumer_samples, producer_samples
+from tickloom.schemas import CANDLE_MESSAGES, CONNECTION_EVENTS, TRADE_PAYLOADS
 from tickloom.sources.logs import ParquetLog, TextLog
-from tickloom.streaming.ingest import ingest_job
+from tickloom.streaming.ingest import ingest_job, instance_counts
+from tickloom.streaming.intake import follow
 from tickloom.streaming.runtime import Job
-from tickloom.streaming.store import CandleStore, store_job
+from tickloom.streaming.store import CandleStore, flush_log, store_job
 from tickloom.streaming.windows import WINDOW_FIELDS, candle_log_job
 
 
@@ -29,8 +31,22 @@ def stack_jobs(
     trade_log, candle_log = ParquetLog(f"{folder}/trade_log"), TextLog(f"{folder}/candle_log")
     payloads = trade_log.stream(spark, TRADE_PAYLOADS).select("log_offset", "payload")
     trades = decode_trades(payloads, WINDOW_FIELDS)
+    messages = follow(spark, candle_log, CANDLE_MESSAGES, f"{folder}/store/intake")
     return [
         ingest_job(frames, trade_log, f"{folder}/ingest"),
         candle_log_job(trades, candle_log, f"{folder}/aggregate", width_s, delay_s),
-        store_job(candle_log.stream(spark, CANDLE_MESSAGES), table, f"{folder}/store"),
+        *messages.jobs,
+        store_job(messages.rows, table, f"{folder}/store"),
     ]
+
+
+def stage_samples(
+    spark: SparkSession, ingest_folder: str, store_folder: str, connection_log: str | None = None
+) -> DataFrame:
+    """Metric samples from the counts that running ingest and store stages have logged."""
+    if connection_log:
+        events = ParquetLog(connection_log).read(spark, CONNECTION_EVENTS)
+    else:
+        events = spark.createDataFrame([], CONNECTION_EVENTS)
+    producers = producer_samples(instance_counts(spark, ingest_folder), events)
+    return producers.union(consumer_samples(flush_log(spark, store_folder)))
