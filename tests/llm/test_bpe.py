@@ -13,7 +13,7 @@ from tickloom.llm.bpe import chunk_bounds, decode_documents, encode_documents, l
 from tickloom.llm.bpe_codec import Codec
 from tickloom.llm.queries import TOKENIZER_FILE
 from tickloom.llm.words import Texts
-from tickloom.session import configured
+from tickloom.session import configured, tabled
 
 TRICKY = ["a", "the", " ", "  ", "\n", "'", "s", "ll", "1", "é", " ", "\x85", "🙂", "<|endoftext|>"]
 
@@ -42,11 +42,13 @@ def test_ids_are_those_of_whole_texts_and_decode_back(spark, vocabulary, whole,
     texts += [f"{prose(source, n)} {edited(source, passage, 1)}" for n in range(12)]
     rows = [*enumerate(texts), (20, texts[20]), (None, passage), (3, "a second text of this id")]
     docs = with_clashing(documents(spark, rows), "key", "digest", "token_ids")
-    found = decode_documents(encode_documents(docs, vocabulary, chunk_bytes), vocabulary).collect()
+    encoded = tabled(encode_documents(docs, vocabulary, chunk_bytes, decode=True))
+    found = encoded.collect()
 
     expected = [(doc_id, text or "", whole(text)) for doc_id, text in rows]
     actual = [(row.doc_id, row.text, row.token_ids) for row in found]
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
+    assert decode_documents(encoded, vocabulary).collect() == found
     assert next(row for row in found if row.doc_id is None).shared_bytes > len(passage) / 2
 
 

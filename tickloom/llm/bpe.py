@@ -39,7 +39,7 @@ def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
 ) -> DataFrame:
     """``doc_id``, the ``token_ids`` of its whole ``text``, and ``shared_bytes``, those reused.
 
@@ -48,6 +48,8 @@ def encode_documents(
     digests cost only time. A null or empty text has no tokens, and bytes that are not UTF-8
     count as U+FFFD. Every row, repeated or without an id, gives one row. Other columns are
     ignored, and an empty table stays empty.
+
+    With ``decode``, the same Python worker also does what :func:`decode_documents` does.
     """
     text = F.make_valid_utf8(or_empty("text")).cast("binary")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", text.alias("text"))
@@ -75,8 +77,8 @@ def encode_documents(
     )
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return packed.join(reusable.hint("shuffle_hash"), "key", "left").mapInArrow(
-        partial(_encode_texts, vocabulary),
-        f"doc_id {id_type}, token_ids array<int>, shared_bytes long",
+        partial(_encode_texts, vocabulary, decode),
+        f"doc_id {id_type}, token_ids array<int>, shared_bytes long" + ", text string" * decode,
     )
 
 
@@ -89,10 +91,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
-        for column in columns:
-            texts = (codec.decode(ids.values.drop_null().to_numpy()) for ids in column)
-            yield pa.array((text.decode(errors="replace") for text in texts), pa.string())
+        return map(partial(_decoded, Codec(vocabulary)), columns)
 
     return encoded.withColumn("text", decode(F.coalesce("token_ids", F.array())))
 
@@ -167,15 +166,19 @@ def _encode_chunks(vocabulary: Vocabulary, chunk_bytes: int, batches: Batches) -
         yield pa.record_batch({"digest": pa.array(list(chunks), pa.int64()), "ids": ids})
 
 
-def _encode_texts(vocabulary: Vocabulary, batches: Batches) -> Batches:
+def _encode_texts(vocabulary: Vocabulary, decode: bool, batches: Batches) -> Batches:
     codec = Codec(vocabulary)
     for batch in _in_small_batches(batches):
         pairs = zip(_unpacked(batch["text"]), batch["reusable"].to_pylist())
         ids, shared = zip(*(_encode_around(codec, text, chunks or []) for text, chunks in pairs))
         lists = list_array(np.concatenate(ids, dtype=np.int32), offsets_of(list(map(len, ids))))
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "token_ids": lists, "shared_bytes": pa.array(shared)}
-        )
+        columns = {"doc_id": batch["doc_id"], "token_ids": lists, "shared_bytes": pa.array(shared)}
+        yield pa.record_batch(columns | {"text": _decoded(codec, lists)} if decode else columns)
+
+
+def _decoded(codec: Codec, lists: pa.Array) -> pa.Array:
+    texts = (codec.decode(ids.values.drop_null().to_numpy()) for ids in lists)
+    return pa.array((text.decode(errors="replace") for text in texts), pa.string())
 
 
 def _encode_around(codec: Codec, text: bytes, reusable: list[dict]) -> tuple[np.ndarray, int]:
