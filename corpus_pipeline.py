@@ -8,7 +8,7 @@ still exist, and then judge the stage's own input.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.bpe import decode_documents, encode_documents, load_vocabulary
+from tickloom.llm.bpe import encode_documents, load_vocabulary
 from tickloom.llm.corpus import read_corpus_table
 from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.mixing import mix_sources, tempered_mixture
@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number, and the digest of the text that they decode to."""
     vocabulary = load_vocabulary(spark, TOKENIZER_FILE)
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    return encode_documents(docs, vocabulary, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
