@@ -62,6 +62,14 @@ def test_groups_and_links_are_those_of_comparing_all_pairs(spark, corpus, width,
     assert_same_rows(found, all_pairs(corpus, width, Fraction(percent, 100)))
 
 
+@pytest.mark.parametrize("width, percent, block", [(5, 80, 1000), (2, 60, 300)])
+def test_skipping_known_groups_keeps_the_same_rows(spark, corpus, width, percent, block):
+    rows = list({doc_id: text for doc_id, text in corpus if doc_id is not None}.items())
+    kept = drop_near_duplicates(documents(spark, rows), width, percent / 100, block)
+    groups = {row[2] for row in all_pairs(rows, width, Fraction(percent, 100))}
+    assert_same_rows(kept, [row for row in rows if row[0] in groups])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     source = random.Random(3)
     text, other = prose(source, 200), prose(source, 200)

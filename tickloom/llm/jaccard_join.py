@@ -12,11 +12,7 @@ join narrows the search by that count in steps, none of which can lose a link:
    to span the groups leave the task.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import batched, chain, groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import row_key, utf8
-from tickloom.llm.divide_skip import InvertedIndex
+from tickloom.llm.jaccard_tiles import all_visits, envoy_visits, in_blocks, search_tiles
 from tickloom.llm.shingles import shingle_sets
 from tickloom.llm.words import list_array, offsets_of
 from tickloom.operators.components import connected_components
@@ -33,7 +29,7 @@ from tickloom.session import configured, tabled
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BLOCK_SHINGLES = 2**18
+BLOCK_SHINGLES = 2**17
 # The slice of step 2, as a multiple of the share of its shingles that a node may have alone.
 SCREEN_MARGIN = 1.5
 
@@ -56,25 +52,36 @@ def jaccard_groups(
     if it has no other. Other columns are ignored, and an empty table stays empty.
     ``block_shingles`` bounds the memory of a task and does not affect the result.
     """
-    members = _members(docs, width, threshold, block_shingles)
+    members = _members(docs, width, threshold, block_shingles, count_links=True)
     return members.select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Of each group of :func:`jaccard_groups`, the one row with the least id, all columns kept."""
-    members = _members(docs, width, threshold, BLOCK_SHINGLES)
+    """Of each group of :func:`jaccard_groups`, the one row with the least id, all columns kept.
+
+    No links are counted here, so even a huge group of near copies is not compared pair by pair.
+    """
+    members = _members(docs, width, threshold, block_shingles, count_links=False)
     keepers = members.where(F.col("key") == F.col("first.key")).select("key")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     kept = rows.join(keepers.hint("shuffle_hash"), "key", "left_semi")
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
-def _members(docs: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Each row's ``key``, ``doc_id``, ``n_shingles``, ``n_links`` and its group's ``first`` row."""
+def _members(
+    docs: DataFrame, width: int, threshold: float, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each row's ``key``, ``doc_id`` and ``n_shingles``, and its group's ``first`` row.
+
+    ``n_links`` is complete only with ``count_links``.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -86,24 +93,46 @@ def _members(docs: DataFrame, width: int, threshold: float, block_shingles: int)
         screened = nodes.where(F.col("n_lone") <= _spare(ratio)).where(F.col("n_shingles") > 0)
         sets = tabled(_with_shingles(screened, texts, width))
         prefixes = tabled(_prefixes(sets, ratio))
-        visits = sets.join(_visits(prefixes, block_shingles), "node")
-        found = tabled(
-            visits.select("block", "is_query", "node", "copies", "shingles")
-            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
-            .sortWithinPartitions("block", "is_query", "node")
-            .mapInArrow(partial(_search, ratio), "node long, joined_to long, links long")
-        )
+        search = _all_links if count_links else _spanning_links
+        found = search(sets, prefixes, ratio, block_shingles)
 
-    roots = connected_components(found.select("node", "joined_to"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = _with_roots(nodes, found)
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
-    by_set = grouped.drop("first").join(firsts, "root").join(links, "node", "left")
-    n_links = F.zeroifnull("links") + F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
-    by_set = by_set.select("digest", "first", n_links.alias("n_links"))
+    twins = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+    by_set = (
+        grouped.drop("first")
+        .join(firsts, "root")
+        .join(links, "node", "left")
+        .select("digest", "first", (F.zeroifnull("links") + twins).alias("n_links"))
+    )
     return rows.select("key", "doc_id", "n_shingles", "digest").join(by_set, "digest")
 
 
+def _all_links(sets: DataFrame, prefixes: DataFrame, ratio: Fraction, size: int) -> DataFrame:
+    homes = tabled(in_blocks(prefixes, size))
+    return tabled(search_tiles(sets, homes, all_visits(homes), ratio, size))
+
+
+def _spanning_links(sets: DataFrame, prefixes: DataFrame, ratio: Fraction, size: int) -> DataFrame:
+    """Enough links to form the exact groups, in time that is linear in a tight group's size.
+
+    A first search, within blocks and by envoys, finds most of each group. The second compares only
+    nodes that are not yet known to belong together.
+    """
+    homes = tabled(in_blocks(prefixes, size))
+    nearby = tabled(search_tiles(sets, homes, envoy_visits(homes), ratio, size))
+    grouped = _with_roots(prefixes, nearby).withColumn("anchor", F.col("root"))
+    homes = tabled(in_blocks(grouped, size))
+    visits = all_visits(homes, party="anchor")
+    return nearby.union(tabled(search_tiles(sets, homes, visits, ratio, size, within_blocks=False)))
+
+
+def _with_roots(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    roots = connected_components(found.select("node", "joined_to"))
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _spare(ratio: Fraction) -> Column:
     """``n - T``: how many of its shingles a node may fail to share with a partner."""
     scaled = F.col("n_shingles") * (ratio.denominator - ratio.numerator)
@@ -184,6 +213,7 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Those of each node's ``n - T + 1`` rarest shingles that others have too, if there are any.
 
     ``anchor`` is the least node that has the last of them, on which near copies mostly agree.
+    ``typicality`` grows with the number of their holders.
     """
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = (
@@ -208,82 +238,6 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
             "n_shingles",
             F.col("prefix.shingle").alias("prefix"),
             F.element_at("prefix", -1).anchor.alias("anchor"),
+            F.aggregate("prefix.holders", F.lit(0).cast("long"), F.try_add).alias("typicality"),
         )
     )
-
-
-def _visits(prefixes: DataFrame, block_shingles: int) -> DataFrame:
-    """The ``block`` that indexes each ``node``, and those it visits as a query.
-
-    Blocks are ordered by the weight of their anchor. A node visits only blocks after its own, so
-    each pair of nodes meets once.
-    """
-    weights = prefixes.groupBy("anchor").agg(F.sum("n_shingles").alias("weight"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / block_shingles))
-    homes = prefixes.join(weights, "anchor").select(
-        "node", "prefix", F.struct("weight", "anchor", part.alias("part")).alias("home")
-    )
-    postings = homes.select("node", "home", F.explode("prefix").alias("shingle"))
-    holders = postings.select("shingle", F.col("home").alias("block")).distinct()
-    asking = postings.select("shingle", "home").distinct()
-    routes = (
-        asking.join(holders, "shingle")
-        .where(F.col("home") < F.col("block"))
-        .select("home", "block")
-        .distinct()
-    )
-    queries = homes.join(routes, "home").select("node", "block", F.lit(True).alias("is_query"))
-    indexed = homes.select("node", F.col("home").alias("block"), F.lit(False).alias("is_query"))
-    return indexed.unionByName(queries)
-
-
-class _Visit(NamedTuple):
-    block: dict
-    is_query: bool
-    node: int
-    copies: int
-    shingles: np.ndarray
-
-
-def _search(ratio: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index each block's own nodes, and stream its visitors past them."""
-    visits = (
-        _Visit(*fields, shingles.values.to_numpy())
-        for batch in batches
-        for *fields, shingles in zip(*(c.to_pylist() for c in batch.columns[:-1]), batch["shingles"])
-    )
-    blocks = groupby(visits, lambda visit: visit.block)
-    found = chain.from_iterable(_search_block(ratio, own) for _, own in blocks)
-    for rows in batched(found, 2**14):
-        yield pa.record_batch(list(np.array(rows, np.int64).T), ["node", "joined_to", "links"])
-
-
-def _search_block(ratio: Fraction, visits: Iterator[_Visit]) -> Iterator[tuple[int, int, int]]:
-    """Rows of a node, a node that links lead to from it, and a number of documents it links to."""
-    members: list[_Visit] = []
-    for visit in visits:
-        if visit.is_query:
-            visits = chain([visit], visits)
-            break
-        members.append(visit)
-    index = InvertedIndex([member.shingles for member in members])
-    nodes = np.array([member.node for member in members])
-    copies = np.array([member.copies for member in members])
-    links, groups = np.zeros_like(copies), np.arange(len(members))
-
-    for place, query in enumerate(chain(members, visits)):
-        size = len(query.shingles)
-        needed = -(-size * ratio.numerator // ratio.denominator)
-        found, overlaps = index.search(query.shingles, needed, min(place, len(members)))
-        unions = size + index.sizes[found] - overlaps
-        partners = found[overlaps * ratio.denominator >= unions * ratio.numerator]
-        if len(partners):
-            links[partners] += query.copies
-            touched = groups[partners]
-            if touched.min() < touched.max():
-                groups[np.isin(groups, touched)] = touched.min()
-            if place < len(members):
-                groups[place] = touched.min()
-            yield query.node, nodes[touched.min()], copies[partners].sum()
-    linked = np.flatnonzero(links)
-    yield from zip(nodes[linked], nodes[groups[linked]], links[linked])
