@@ -76,7 +76,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.struct("*").alias("row"),
     )
     lookups = tabled(_lookups(rows.where("is_valid"), intervals))
-    decisions = (
+    decisions = tabled(
         _in_force(lookups, intervals)
         .groupBy("url_digest", "at", F.lit(True).alias("is_valid"))
         .agg(F.count("*").alias("n_active"), F.max("entry").alias("entry"))

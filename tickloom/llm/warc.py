@@ -155,7 +155,7 @@ def _revisits(listing: DataFrame, min_bytes: int) -> DataFrame:
     same_payload = ["sha1", "second_hash"]
     eligible = listing.where(F.col("size") >= min_bytes)
     last = F.max(F.struct("order", "page_id", "url", "date"))
-    originals = (
+    originals = tabled(
         eligible.groupBy(*same_payload)
         .agg(last.alias("original"), F.count("*").alias("pages"))
         .where(F.col("pages") > 1)
