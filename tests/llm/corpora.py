@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "One TWO three",
     "one two three",
-    "ÉCOLE école nbsp separator　wide \x00 nul",
+    "ÉCOLE école\u00a0nbsp\u2028separator\u3000wide \x00 nul",
     "emoji 🙂🙂 and 日本語のテキスト",
     "line\nline\n\nline\r\n line",
     "x" * 70_000,

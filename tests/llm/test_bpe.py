@@ -15,7 +15,8 @@ from tickloom.llm.queries import TOKENIZER_FILE
 from tickloom.llm.words import Texts
 from tickloom.session import configured, tabled
 
-TRICKY = ["a", "the", " ", "  ", "\n", "'", "s", "ll", "1", "é", " ", "\x85", "🙂", "<|endoftext|>"]
+TRICKY = ["a", "the", " ", "  ", "\n", "'", "s", "ll", "1", "é", "\xa0", "\x85", "🙂"]
+TRICKY += ["<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def test_an_empty_table_has_no_tokens(spark, vocabulary):
 def test_odd_ids_decode_to_nothing_or_a_replacement(spark, vocabulary, whole):
     rows = [(None,), ([-1, None, 10**6, *whole("ok")],), (whole("🙂")[:1],)]
     decoded = decode_documents(spark.createDataFrame(rows, "token_ids array<int>"), vocabulary)
-    assert [row.text for row in decoded.collect()] == ["", "ok", "�"]
+    assert [row.text for row in decoded.collect()] == ["", "ok", "\ufffd"]
 
 
 @settings(max_examples=500)
