@@ -1,9 +1,11 @@
 """The streaming jobs, replayed over recorded history.
 
-History arrives in at least two segments, and the jobs stop and resume between them. Each
-function returns what its job has written by the end.
+A replay delivers history in at least two segments, and the jobs stop and resume between them.
+Each function returns what its job has written by the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.market import is_usable_trade
@@ -57,12 +59,16 @@ def store_candles(
 ) -> DataFrame:
     """Upsert the candle stream into a copy of the stored table, and return that table.
 
-    A batch has about ``batch_rows`` messages; by default it is as large as a cluster can take.
+    A batch has about ``batch_rows`` messages; by default all that have landed are one batch.
     """
     output = output or new_folder(spark, "store_candles")
     table = create_candle_table(f"{output}/candles", read_table(spark, data_dir, "stored_candles"))
-    messages = read_table(spark, data_dir, "candle_messages")
-    replay(messages, "log_offset", output, lambda rows: store_job(rows, table, output), batch_rows)
+    connect = partial(store_job, table=table, folder=output)
+    if batch_rows:
+        messages = read_table(spark, data_dir, "candle_messages")
+        replay(messages, "log_offset", output, connect, batch_rows)
+    else:
+        drain(connect(stream_table(spark, data_dir, "candle_messages", at_once=True)))
     return table.read().select(*CANDLE.names)
 
 
