@@ -21,7 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import row_key, utf8
-from tickloom.llm.jaccard_tiles import all_visits, envoy_visits, in_blocks, search_tiles
+from tickloom.llm.jaccard_tiles import (
+    all_visits,
+    envoy_visits,
+    in_blocks,
+    merged_into_groups,
+    search_tiles,
+)
 from tickloom.llm.shingles import shingle_sets
 from tickloom.llm.words import list_array, offsets_of
 from tickloom.operators.components import connected_components
@@ -117,14 +123,13 @@ def _all_links(sets: DataFrame, prefixes: DataFrame, ratio: Fraction, size: int)
 def _spanning_links(sets: DataFrame, prefixes: DataFrame, ratio: Fraction, size: int) -> DataFrame:
     """Enough links to form the exact groups, in time that is linear in a tight group's size.
 
-    A first search, within blocks and by envoys, finds most of each group. The second compares only
-    nodes that are not yet known to belong together.
+    A first search, within blocks and by envoys, finds most of each group. The second does the
+    rest, but for pairs within one of the large groups found.
     """
     homes = tabled(in_blocks(prefixes, size))
     nearby = tabled(search_tiles(sets, homes, envoy_visits(homes), ratio, size))
-    grouped = _with_roots(prefixes, nearby).withColumn("anchor", F.col("root"))
-    homes = tabled(in_blocks(grouped, size))
-    visits = all_visits(homes, party="anchor")
+    homes = tabled(merged_into_groups(_with_roots(homes, nearby), size))
+    visits = all_visits(homes)
     return nearby.union(tabled(search_tiles(sets, homes, visits, ratio, size, within_blocks=False)))
 
 

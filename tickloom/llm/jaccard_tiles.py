@@ -24,25 +24,40 @@ _ROWS_AT_ONCE = 2**14
 def in_blocks(prefixes: DataFrame, block_shingles: int) -> DataFrame:
     """Add each node's ``home``: a part of its anchor's nodes, with about ``block_shingles``.
 
-    Blocks compare by the weight of their anchor, so that light ones travel to heavy ones.
+    Blocks compare by the weight of their anchor, so that light ones travel to heavy ones. Each is
+    a ``party``: a set of nodes that need not visit each other.
     """
     weights = prefixes.groupBy("anchor").agg(F.sum("n_shingles").alias("weight"))
-    part = _one_of(F.ceil(F.col("weight") / block_shingles), "part")
-    return prefixes.join(weights, "anchor").withColumn("home", F.struct("weight", "anchor", part))
+    home = F.struct("weight", "anchor", _part(block_shingles))
+    return prefixes.join(weights, "anchor").withColumns({"home": home, "party": home})
 
 
-def all_visits(homes: DataFrame, party: str = "home") -> DataFrame:
+def merged_into_groups(homes: DataFrame, block_shingles: int) -> DataFrame:
+    """Give each known group that outweighs a block new blocks of its own, which form one party.
+
+    Groups are named by ``root``. All other nodes stay where they are, so parties stay few.
+    """
+    weights = homes.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
+    large = weights.where(F.col("weight") > block_shingles)
+    home = F.struct("weight", (-1 - F.col("root")).alias("anchor"), _part(block_shingles))
+    stays = F.when(F.col("weight").isNull(), F.col("home"))
+    return (
+        homes.drop("weight")
+        .join(large, "root", "left")
+        .withColumn("party", stays.otherwise(home.withField("part", F.lit(0))))
+        .withColumn("home", stays.otherwise(home))
+    )
+
+
+def all_visits(homes: DataFrame) -> DataFrame:
     """Each ``block`` that a node must visit to meet all possible partners of other parties once.
 
-    A party is a ``home`` or an ``anchor``. It visits the later blocks with which it shares a prefix
-    shingle.
+    A party visits the blocks of later parties with which it shares a prefix shingle.
     """
-    rank = F.col("home") if party == "home" else F.col("home").dropFields("part")
-    ranked = homes.withColumn("party", rank)
-    postings = ranked.select("party", "home", F.explode("prefix").alias("shingle"))
+    postings = homes.select("party", "home", F.explode("prefix").alias("shingle"))
     hosts = postings.toDF("host", "block", "shingle").distinct()
     routes = postings.drop("home").distinct().join(hosts, "shingle").where("party < host")
-    return ranked.join(routes.select("party", "block").distinct(), "party")
+    return homes.join(routes.select("party", "block").distinct(), "party")
 
 
 def envoy_visits(homes: DataFrame) -> DataFrame:
@@ -102,6 +117,10 @@ def search_tiles(
     )
 
 
+def _part(block_shingles: int) -> Column:
+    return _one_of(F.ceil(F.col("weight") / block_shingles), "part")
+
+
 def _one_of(choices: Column, name: str) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(name)), choices).alias(name)
 
