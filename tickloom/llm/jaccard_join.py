@@ -10,6 +10,8 @@ join narrows the search by that count in steps, none of which can lose a link:
    inverted index, and a node is sent as a query only to blocks with which it shares such a shingle.
 5. DivideSkip answers the queries. Links are counted where they are found, and only enough of them
    to span the groups leave the task.
+
+Aggregates are stored before they are joined back, since only then can Spark split a hot key.
 """
 
 from fractions import Fraction
@@ -104,7 +106,7 @@ def _members(
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = _with_roots(nodes, found)
-    firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = tabled(grouped.groupBy("root").agg(F.min("first").alias("first")))
     twins = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
     by_set = (
         grouped.drop("first")
@@ -221,7 +223,7 @@ def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     ``typicality`` grows with the number of their holders.
     """
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = (
+    shared = tabled(
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("anchor"))
         .where(F.col("holders") > 1)

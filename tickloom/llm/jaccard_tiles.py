@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.divide_skip import InvertedIndex
+from tickloom.session import tabled
 
 _ROWS_AT_ONCE = 2**14
 
@@ -27,7 +28,7 @@ def in_blocks(prefixes: DataFrame, block_shingles: int) -> DataFrame:
     Blocks compare by the weight of their anchor, so that light ones travel to heavy ones. Each is
     a ``party``: a set of nodes that need not visit each other.
     """
-    weights = prefixes.groupBy("anchor").agg(F.sum("n_shingles").alias("weight"))
+    weights = tabled(prefixes.groupBy("anchor").agg(F.sum("n_shingles").alias("weight")))
     home = F.struct("weight", "anchor", _part(block_shingles))
     return prefixes.join(weights, "anchor").withColumns({"home": home, "party": home})
 
@@ -38,7 +39,7 @@ def merged_into_groups(homes: DataFrame, block_shingles: int) -> DataFrame:
     Groups are named by ``root``. All other nodes stay where they are, so parties stay few.
     """
     weights = homes.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
-    large = weights.where(F.col("weight") > block_shingles)
+    large = tabled(weights.where(F.col("weight") > block_shingles))
     home = F.struct("weight", (-1 - F.col("root")).alias("anchor"), _part(block_shingles))
     stays = F.when(F.col("weight").isNull(), F.col("home"))
     return (
@@ -95,7 +96,9 @@ def search_tiles(
     A result row is a ``node``, another that it is ``joined_to``, and a number of ``links`` to add
     to its count. The rows span the same groups as all links would, but are far fewer.
     """
-    lanes = visits.groupBy("block").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("lanes"))
+    visits = tabled(visits.select("node", "n_shingles", "block"))
+    needed = F.ceil(F.sum("n_shingles") / block_shingles)
+    lanes = tabled(visits.groupBy("block").agg(needed.alias("lanes")))
     visitors = visits.join(lanes, "block").select(
         "block", _one_of(F.col("lanes"), "lane"), F.lit(False), F.lit(True), "node"
     )
