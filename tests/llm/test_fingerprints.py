@@ -30,7 +30,7 @@ def test_differences_are_those_of_the_paragraph_sets(spark):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), *zip(ODD_TEXTS, ODD_TEXTS), (None, None)]
     for size in (1, 2, 5, 10, 20, 40, 80) * 15:
         pairs.append(tuple(numbered(source.choices(range(2 * size), k=size)) for _ in range(2)))
-    pairs.append((numbered(range(3000)), numbered(range(2000, 5000))))
+    pairs.append((numbered(range(12_000)), numbered(range(8000, 20_000))))
     rows = with_clashing(versions(spark, pairs), "fingerprint", "new_difference", "digests")
     compared = compare_versions(rows, "old", "new")
     old, new = paragraph_digests("old"), paragraph_digests("new")

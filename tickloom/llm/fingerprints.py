@@ -18,9 +18,12 @@ from tickloom.llm.expressions import empty_array, let, record
 
 CELLS = 48
 HASHES = 3
-GROWTH = 4
+GROWTH = 16
 
-_MAX_CELLS = 2**40
+# The last table has thousands of times more cells than any text has lines.
+_ATTEMPTS = 11
+# Passes grow as log log of the difference, unless a table is nearly full; it then counts as stuck.
+_PASSES = 12
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -31,7 +34,7 @@ def paragraph_digests(text: Column | str) -> Column:
 
 def fingerprint(text: Column | str, cells: int = CELLS) -> Column:
     """The table of a text's paragraphs as a string, whose length ``cells`` bounds."""
-    return _serialised(_table(paragraph_digests(text), F.lit(cells)), cells)
+    return _serialised(_table(paragraph_digests(text), _width(cells)), cells)
 
 
 def fingerprint_difference(left: Column, right: Column) -> Column:
@@ -41,7 +44,7 @@ def fingerprint_difference(left: Column, right: Column) -> Column:
     fingerprints. The result is null if either is null or their sizes differ.
     """
     cells, other_cells = (F.substring_index(side, "|", 1).cast("long") for side in (left, right))
-    peeled = _peeled(_subtracted(_parsed(left), _parsed(right)), cells)
+    peeled = _peeled(_subtracted(_parsed(left), _parsed(right)), _width(cells))
     return F.when(cells == other_cells, peeled)
 
 
@@ -53,7 +56,7 @@ def compare_versions(rows: DataFrame, text: str, *others: str, cells: int = CELL
 
     - ``only_left`` and ``only_right``: the digests of the paragraphs that just one side has.
     - ``likeness``: the share of all paragraphs that both have; 1 if neither has any.
-    - ``cells``: the table size that sufficed. The fingerprints are tried first, then tables four
+    - ``cells``: the table size that sufficed. The fingerprints are tried first, then tables 16
       times as large, and so on, so the difference is always whole.
 
     A null text is an empty one, and a paragraph counts once however often and wherever it stands.
@@ -65,7 +68,7 @@ def compare_versions(rows: DataFrame, text: str, *others: str, cells: int = CELL
 
     def sketch(name: str) -> Column:
         digests = paragraph_digests(name)
-        return let(digests, lambda own: record(digests=own, table=_table(own, F.lit(cells))))
+        return let(digests, lambda own: record(digests=own, table=_table(own, _width(cells))))
 
     def results(sketches: Column) -> Column:
         fields = {"fingerprint": _serialised(sketches[0].table, cells)}
@@ -82,15 +85,19 @@ def compare_versions(rows: DataFrame, text: str, *others: str, cells: int = CELL
 
 def _difference(left: Column, right: Column, cells: int) -> Column:
     """Peel the difference of two sketches, rebuilding both larger until that succeeds."""
-    sizes = [cells * GROWTH**step for step in range(20) if cells * GROWTH**step <= _MAX_CELLS]
+    sizes = [cells * GROWTH**step for step in range(_ATTEMPTS)]
 
-    def attempt(last: Column, size: Column) -> Column:
+    def peeled_at(width: Column) -> Column:
         ours, theirs = (
-            F.when(size == cells, side.table).otherwise(_table(side.digests, size))
+            F.when(width == _width(cells), side.table).otherwise(_table(side.digests, width))
             for side in (left, right)
         )
-        fresh = _peeled(_subtracted(ours, theirs), size).withField("cells", size)
-        return F.when(last.complete, last).otherwise(fresh)
+        return _peeled(_subtracted(ours, theirs), width)
+
+    def attempt(last: Column, size: Column) -> Column:
+        fresh = let(_width(size), peeled_at).withField("cells", size)
+        is_hopeless = size < F.abs(F.size(left.digests) - F.size(right.digests))
+        return F.when(last.complete | is_hopeless, last).otherwise(fresh)
 
     def with_likeness(last: Column) -> Column:
         common = F.size(left.digests) - F.size(last.only_left)
@@ -105,22 +112,28 @@ def _difference(left: Column, right: Column, cells: int) -> Column:
     return F.aggregate(F.lit(sizes).cast("array<long>"), start, attempt, with_likeness)
 
 
+def _width(cells: Column | int) -> Column:
+    """The cells in each third of a table."""
+    return F.floor(F.lit(cells) / HASHES)
+
+
 def _checksum(digest: Column) -> Column:
     return F.xxhash64(digest)
 
 
-def _entries(digest: Column, count: Column, cells: Column) -> Column:
-    """What ``count`` copies of a digest, 1 or -1, add to its cells."""
-    cells = cells.cast("long")
-    width = F.floor(cells / HASHES)
-    places = (n * width + F.pmod(F.xxhash64(digest, cells + n), width) for n in range(HASHES))
-    return F.array(
-        *(record(cell=at, count=count, digests=digest, checks=_checksum(digest)) for at in places)
-    )
+def _entries(digests: Column, count: int, width: Column) -> Column:
+    """What ``count`` copies of each digest, 1 or -1, add to a table whose thirds have ``width``."""
+
+    def of_one(digest: Column) -> Column:
+        places = (F.pmod(F.xxhash64(digest, width, F.lit(n)), width) for n in range(HASHES))
+        content = {"count": F.lit(count), "digests": digest, "checks": _checksum(digest)}
+        return F.array(*(record(cell=at * HASHES + n, **content) for n, at in enumerate(places)))
 
+    return F.flatten(F.transform(digests, of_one))
 
-def _table(digests: Column, cells: Column) -> Column:
-    return _summed(F.flatten(F.transform(digests, lambda d: _entries(d, F.lit(1), cells))))
+
+def _table(digests: Column, width: Column) -> Column:
+    return _summed(_entries(digests, 1, width))
 
 
 def _subtracted(left: Column, right: Column) -> Column:
@@ -145,8 +158,11 @@ def _summed(entries: Column) -> Column:
 
         def totals(starts: Column) -> Column:
             def total(at: Column, run: Column) -> Column:
-                end = F.coalesce(F.get(starts, run + 1), F.size(ordered))
-                return F.aggregate(F.slice(ordered, at + 2, end - at - 1), ordered[at], add)
+                # Inside a lambda, ``slice`` would copy the whole array for every run.
+                last = F.coalesce(F.get(starts, run + 1), F.size(ordered)) - 1
+                rest = F.sequence(at + 1, last)
+                summed = F.aggregate(rest, ordered[at], lambda so_far, n: add(so_far, ordered[n]))
+                return F.when(at == last, ordered[at]).otherwise(summed)
 
             return F.transform(starts, total)
 
@@ -156,7 +172,7 @@ def _summed(entries: Column) -> Column:
     return F.filter(cells, lambda c: (c["count"] != 0) | (c.digests != 0) | (c.checks != 0))
 
 
-def _peeled(table: Column, cells: Column) -> Column:
+def _peeled(table: Column, width: Column) -> Column:
     """Take digests out of a difference table, in each pass all that stand alone in a cell."""
 
     def with_lone(table: Column, found: tuple[Column, Column]) -> Column:
@@ -169,11 +185,9 @@ def _peeled(table: Column, cells: Column) -> Column:
             table=table, only_left=found[0], only_right=found[1], left=lone(1), right=lone(-1)
         )
 
-    def removal(digests: Column, count: int) -> Column:
-        return F.flatten(F.transform(digests, lambda d: _entries(d, F.lit(-count), cells)))
-
     def peel(state: Column, _: Column) -> Column:
-        rest = _summed(F.concat(state.table, removal(state.left, 1), removal(state.right, -1)))
+        removals = _entries(state.left, -1, width), _entries(state.right, 1, width)
+        rest = _summed(F.concat(state.table, *removals))
         found = F.concat(state.only_left, state.left), F.concat(state.only_right, state.right)
         stuck = F.size(state.left) + F.size(state.right) == 0
         return F.when(stuck, state).otherwise(let(rest, lambda table: with_lone(table, found)))
@@ -185,9 +199,9 @@ def _peeled(table: Column, cells: Column) -> Column:
             complete=F.size(state.table) == 0,
         )
 
-    # Each pass that finds anything empties a cell, so there is one pass per cell at most.
     nothing = empty_array("long"), empty_array("long")
-    return let(table, lambda table: F.aggregate(table, with_lone(table, nothing), peel, outcome))
+    start = let(table, lambda table: with_lone(table, nothing))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PASSES)), start, peel, outcome)
 
 
 def _serialised(table: Column, cells: int) -> Column:
