@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,14 @@ def labelled_sample(
         .groupBy("draw")
         .agg(F.min("features").alias("features"), F.min("labels").alias("labels"))
     )
-    return sample.toArrow().sort_by("draw")
+    ordered = _sorted_by_draw(sample.toArrow())
+    pa.default_memory_pool().release_unused()
+    return ordered
+
+
+def _sorted_by_draw(sample: pa.Table) -> pa.Table:
+    """A sorted copy outside Arrow's own pool, which would hold on to the memory after the fit."""
+    return pc.take(sample, pc.sort_indices(sample["draw"]), memory_pool=pa.system_memory_pool())
 
 
 def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
