@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.boosted_trees import Forest
-from tickloom.llm.bpe import decode_documents, encode_documents, load_vocabulary
+from tickloom.llm.bpe import encode_documents, load_vocabulary
 from tickloom.llm.corpus import read_corpus_table
 from tickloom.llm.jaccard_join import jaccard_groups
 from tickloom.llm.mixing import schedule_sources, tempered_mixture
@@ -42,9 +42,9 @@ def trained_quality_rules(spark: SparkSession, data_dir: str) -> Forest:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and the digests of both."""
     vocabulary = load_vocabulary(spark, TOKENIZER_FILE)
-    encoded = encode_documents(_documents(spark, data_dir), vocabulary)
+    encoded = encode_documents(_documents(spark, data_dir), vocabulary, decode=True)
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_documents(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
