@@ -49,6 +49,21 @@ def test_annotated_categories_are_chained_in_the_order_given(tables):
     assert all((row.p_alien > 0.5) == (row.doc_id % 7 == 6) for row in scored)
 
 
+def test_dwelling_on_a_stem_is_flagged_but_not_a_mention_or_a_few_in_a_long_text(spark):
+    source = random.Random(4)
+
+    def text(uses: int, length: int = 100) -> str:
+        family = (f"zorblax{source.randrange(10**6)}" for _ in range(uses))
+        return " ".join([prose(source, length), *family])
+
+    rows = [(text(uses), int(uses > 1)) for uses in (0, 0, 0, 1, 1, 2, 4) * 60]
+    chain = fit_toxicity_chain(*labelled(spark, rows, "toxic"), cues={})
+    unseen = documents(spark, enumerate([text(3), text(1), text(3, 5000), text(30, 5000)]))
+
+    flagged = [row.flagged for row in score_toxicity(unseen, chain).collect()]
+    assert flagged == [True, False, False, True]
+
+
 def test_later_links_learn_from_predictions_that_never_saw_their_row(monkeypatch):
     # Each term marks only rows of one fold, so it tells nothing to a model of the other folds.
     rows = np.arange(600)

@@ -35,14 +35,18 @@ CATEGORY_CUES = {
 }
 
 STEM_BYTES = 6
+# A stem recurs in a text that has it twice or more, and at least once in this many words.
+RECURRENCE_WORDS = 500
 DESCENT_STEPS = 200
 LASSO = 0.1
 # A term is weighed only if it is at least e times as common in the category as outside it,
 # after this many standard errors are taken off.
-SELECTION_ERRORS = 1.0
+SELECTION_ERRORS = 1.5
 
 _LETTERS = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 _SIEVE_SLOTS = 2**18
+# Above the bits that the sieve reads, so a stem passes it whenever its recurrence has weight.
+_RECURRENCE_BIT = 2**30
 _ROWS_AT_ONCE = 1024
 
 
@@ -150,16 +154,31 @@ def _term_hashes(words: Words) -> np.ndarray:
 
 
 def _terms(texts: Texts, sieve: np.ndarray | None = None) -> FeatureSets:
-    """Each text's words and their stems. A sieve spares the sorting of terms without weight."""
+    """Each text's words, their stems, and as terms of their own the stems that recur in it.
+
+    Recurrence tells a text that dwells on a family of words from a long one that has some by
+    chance. A sieve spares the sorting of terms without weight.
+    """
     words = texts.lower().words(_LETTERS)
-    hashes = np.concatenate([_term_hashes(words), _term_hashes(words.stems(STEM_BYTES))])
-    owners = np.tile(words.owners, 2)
-    if sieve is not None:
-        passed = np.flatnonzero(sieve[hashes & (_SIEVE_SLOTS - 1)])
-        hashes, owners = hashes[passed], owners[passed]
+
+    def sieved(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        passed = slice(None) if sieve is None else sieve[hashes & (_SIEVE_SLOTS - 1)]
+        return words.owners[passed], hashes[passed]
+
+    whole, stems = sieved(_term_hashes(words)), sieved(_term_hashes(words.stems(STEM_BYTES)))
+    owners, hashes = map(np.concatenate, zip(whole, stems, _recurring(*stems, words.counts)))
     return FeatureSets.of(owners, hashes, len(texts))
 
 
+def _recurring(
+    owners: np.ndarray, stems: np.ndarray, word_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the term of each stem that recurs."""
+    pairs, uses = np.unique(owners << 31 | stems, return_counts=True)
+    pairs = pairs[(uses > 1) & (uses * RECURRENCE_WORDS >= word_counts[pairs >> 31])]
+    return pairs >> 31, (pairs & (2**31 - 1)) ^ _RECURRENCE_BIT
+
+
 def _holds_any(terms: FeatureSets, cue_words: Sequence[str]) -> np.ndarray:
     cues = Texts.of([word.encode() for word in cue_words]).lower().words(_LETTERS)
     return terms.where(np.isin(terms.features, _term_hashes(cues).astype(np.int32))).counts > 0
