@@ -109,6 +109,30 @@ def test_odd_captures_all_get_a_verdict(spark):
     assert all(row.kept == (row.verdict == "unlisted") and row.at == "clash" for row in rows)
 
 
+def test_another_spelling_of_a_listed_url_does_not_get_past_the_list(spark):
+    patterns = ["a.example/news", "a.example/caf%C3%A9", "a.example/c++", "a.example/x/../100%"]
+    verdicts = {
+        "http://%41.example/%6Eew%73/1": "blocked",
+        "http://a.example/./sport/../news": "blocked",
+        "http://a.example/../../sport/%2e%2E/news": "blocked",
+        "http://a.example/news//../1": "blocked",
+        "http://a.example/café": "blocked",
+        "http://a.example/caf%c3%a9": "blocked",
+        "http://a.example/%63+%2b": "blocked",
+        "http://a.example/100%": "blocked",
+        "http://a.example/100%25": "blocked",
+        "http://a.example/news/..": "unlisted",
+        "http://a.example/news%2F1": "unlisted",
+        "http://a.example/%256Eews": "unlisted",
+        "http://a.example/%zz/%": "unlisted",
+        "http://a.example%2Fnews": "unlisted",
+    }
+    listed = entries(spark, [("spam", pattern, "block", 0, None) for pattern in patterns])
+    judged = judge_captures(captures(spark, [(url, 1) for url in verdicts]), listed)
+
+    assert dict(judged.select("url", "verdict").collect()) == verdicts
+
+
 def test_either_table_may_be_empty(spark):
     [row] = judge_captures(captures(spark, [("a.example", 1)]), entries(spark, [])).collect()
     listed = entries(spark, [("spam", "a.example", "block", 0, None)])

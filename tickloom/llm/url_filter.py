@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import or_empty
-from tickloom.llm.expressions import record
+from tickloom.llm.expressions import empty_array, let, record
 from tickloom.operators.blocks import balanced_blocks
 from tickloom.operators.scans import following, latest, scan
 from tickloom.session import tabled
@@ -65,7 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     before ``allow``, then the last list name. The verdict is ``blocked`` or ``allowed`` by it,
     ``unlisted`` without one, or ``invalid`` if the capture has no host or no time. Allowed and
     unlisted captures are kept. Hosts match whatever their case and port, and paths of any length
-    by whole segments. Every row, repeated or not, comes back once, and either table may be empty.
+    by whole segments, once percent-escapes are decoded and dot segments followed. Every row,
+    repeated or not, comes back once, and either table may be empty.
     """
     intervals = tabled(validity_intervals(entries))
     is_valid = (F.size(_labels(F.col("url"))) > 0) & F.col("fetched_at").isNotNull()
@@ -152,11 +153,33 @@ def _micros(name: str) -> Column:
 
 def _labels(url: Column) -> Column:
     """The labels of the host in lower case; none if there is no host."""
-    return F.array_remove(F.split(F.lower(F.regexp_extract(or_empty(url), _URL, 1)), r"\."), "")
+    host = let(F.regexp_extract(or_empty(url), _URL, 1), _decoded)
+    return F.array_remove(F.split(F.lower(host), r"\."), "")
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.rtrim(F.regexp_extract(or_empty(url), _URL, 2)), r"[/\\]"), "")
+    """The segments of the path that a server would serve, with ``.`` and ``..`` followed."""
+
+    def step(path: Column, name: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(name == "..", parent).otherwise(F.array_append(path, name))
+
+    def resolved(names: Column) -> Column:
+        walked = F.aggregate(names, empty_array("string"), step)
+        return F.when(F.array_contains(names, ".."), walked).otherwise(names)
+
+    written = F.split(F.rtrim(F.regexp_extract(or_empty(url), _URL, 2)), r"[/\\]")
+    return F.array_remove(let(F.array_remove(F.transform(written, _decoded), "."), resolved), "")
+
+
+def _decoded(part: Column) -> Column:
+    """One spelling for all percent-encodings of a part, in which only ``%`` and ``/`` are escaped.
+
+    A part with a broken escape is taken literally.
+    """
+    plain = F.coalesce(F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), part)
+    escaped = F.replace(F.replace(plain, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    return F.when(part.contains("%"), escaped).otherwise(part)
 
 
 def _key(labels: Column, segments: Column) -> Column:
