@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import checkpointed
+from tickloom.session import checkpointed, tabled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,8 +40,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to that end's own least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
+    """Move the lower end of each edge on to that end's own least neighbour.
+
+    All edges of a large component come to share their lower end. Spark can split that key over
+    tasks only if the other side of the join is a table and not an aggregate.
+    """
+    onward = tabled(_least_neighbours(edges).withColumnRenamed("node", "root"))
     moved = edges.join(onward, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
