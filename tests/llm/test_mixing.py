@@ -66,6 +66,43 @@ def test_tempering_damps_the_hot_source_and_a_tiny_one_does_not_end_the_mix(spar
     assert all(kept[name] >= 392 for name in "abcdefgh")
 
 
+@pytest.mark.parametrize(
+    "small",
+    [
+        {"few": 4, "more": 9},
+        {None: 2} | {f"small{n}": 1 + n % 9 for n in range(200)},
+    ],
+    ids=["at 0.8 and 1.8 in 2048", "long tail"],
+)
+def test_small_sources_keep_every_row_at_their_own_weight(spark, small):
+    sizes = {f"usual{n}": 500 for n in range(20)} | small
+    docs = sourced(spark, sizes)
+    rows = schedule_sources(docs, tempered_mixture(docs)).collect()
+    blocks = {name: math.ceil(size / 4) for name, size in sizes.items()}
+    period = sum(blocks.values())
+
+    assert Counter(row.source for row in rows if row.in_mix) == sizes
+    assert {row.slot for row in rows} == set(range(period))
+    for row in rows:
+        weight = Fraction(blocks[row.source], period)
+        assert row.weight == float(weight)
+        assert row.release == math.floor(row.source_block / weight) <= row.slot
+        assert row.deadline == math.ceil((row.source_block + 1) / weight) > row.slot
+
+
+@pytest.mark.parametrize("stretch_slots", [1, 256])
+def test_stretches_join_up_to_the_schedule_of_a_simulation(spark, monkeypatch, stretch_slots):
+    monkeypatch.setattr("tickloom.llm.mixing.STRETCH_SLOTS", stretch_slots)
+    shares = dict(zip("abcdefghijklmno", [3, 3, 3, 701, 1, 1, 1, 1, 97, 97, 2, 310, 5, 11, 43]))
+    weights = {name: Fraction(share, sum(shares.values())) for name, share in shares.items()}
+    targets = spark.createDataFrame(list(shares.items()), "source string, target_rows long")
+    scheduled = schedule_sources(sourced(spark, shares), targets, block_rows=1)
+    slots = sorted((row.slot, row.source) for row in scheduled.collect())
+
+    assert runs_no_python(scheduled)
+    assert slots == list(enumerate(slot_by_slot(weights, shares)))
+
+
 def test_odd_rows_all_come_back(spark):
     rows = [(n, "a", text) for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None, "a", "no id"), (50, None, "no source"), (51, "unnamed", "")]

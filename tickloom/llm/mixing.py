@@ -6,27 +6,35 @@ the released block with the earliest deadline. No deadline is then missed, so af
 slots each source is less than one block from its exact share.
 
 With whole-number shares, that schedule repeats after as many slots as the shares sum to. One
-period is worked out, and every block finds its slot by a join and a multiplication. All of it is
-built-in Spark expressions.
+period, however long, is worked out in stretches side by side, and every block finds its slot by a
+join and a multiplication. All of it is built-in Spark expressions.
+
+Sources with equal shares have the same releases and deadlines, so they can take turns as the
+members of one lane. A period of ``n`` slots then has fewer than ``sqrt(2 * n)`` lanes with a share,
+however many sources there are.
 """
 
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.expressions import empty_array, let, record
-from tickloom.operators.blocks import BLOCK, BLOCKS_PER_PARTITION
+from tickloom.operators.blocks import BLOCK, BLOCKS_PER_PARTITION, sorted_blocks
 from tickloom.operators.scans import running_count, scan
+from tickloom.session import tabled
 
 BLOCK_ROWS = 4
-PERIOD = 2048
+STRETCH_SLOTS = 256
 MAX_PERIOD = 10_000
 
 SCHEDULE_COLUMNS = ["weight", "source_block", "release", "deadline", "slot", "position", "in_mix"]
 
+_LANE = "struct<lane: int, share: long, members: long, first_turn: long>"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -52,29 +60,22 @@ class Mixture:
         return sum(self.lane_shares)
 
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.5, period: int = PERIOD) -> Mixture:
-    """Target weights that keep large sources from dominating, and ask no source for repeats.
+def tempered_mixture(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with ``target_rows`` that keep large ones from dominating, without repeats.
 
     Sources up to the typical size, that of the source holding the median document, count in
-    full. One ``r`` times as large counts ``r ** exponent`` times as much. Shares are rounded down
-    to one part in ``period``; sources below that, and rows without one, are pooled as the others.
+    full, however small. One ``r`` times as large counts ``r ** exponent`` times as much. Rows
+    without a source count as one source.
     """
-    counts = docs.groupBy("source").agg(F.count("*").alias("rows"))
-    typical = counts.agg(F.percentile("rows", 0.5, F.col("rows"))).first()[0]
-    if typical is None:
-        return Mixture({}, others=1)
+    counts = tabled(docs.groupBy("source").agg(F.count("*").alias("rows")))
+    typical = F.lit(counts.agg(F.percentile("rows", 0.5, F.col("rows"))).first()[0])
     rows = F.col("rows")
-    targets = counts.withColumn("n", F.least(rows, typical * (rows / typical) ** exponent))
-    share = F.col("n") * period / targets.agg(F.sum("n")).first()[0]
-    # At most ``period`` sources have a whole share, which bounds what is collected.
-    pooled = targets.groupBy(F.when(share >= 1, F.col("source"))).agg(F.floor(F.sum(share)))
-    shares = dict(pooled.collect())
-    others = shares.pop(None, 0)
-    return Mixture(shares, others)
+    target = F.least(rows, typical * (rows / typical) ** exponent)
+    return counts.select("source", target.alias("target_rows"))
 
 
 def schedule_sources(
-    docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: int = 0
+    docs: DataFrame, mixture: Mixture | DataFrame, block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:
     """Give every row its place in the mix. These columns are added, or replaced if present:
 
@@ -84,42 +85,60 @@ def schedule_sources(
     - ``in_mix``: the slot comes before the first one whose source has run out. Later rows are the
       surplus, which cannot be used at the target weights.
 
+    ``mixture`` may be a table with one row per ``source`` and its ``target_rows``. A source's share
+    is then the number of blocks that hold those rows, so that a last, partly filled block is in
+    the mix too. Sources that the table lacks have no share.
+
     Rows are shuffled within a source by a hash of ``doc_id`` and ``seed``, whatever the
     partitioning. Rows with equal or null ids take neighbouring ranks, in no fixed order. A null
-    source is one of the others. Rows of a source without a share have no slot, and a source
-    without rows leaves its slots empty. Texts are not read, and an empty table stays empty.
+    source is one of a ``Mixture``'s others. Rows of a source without a share have no slot, and a
+    source without rows leaves its slots empty. Texts are not read, and an empty table stays empty.
     """
     if block_rows < 1:
         raise ValueError("a block needs at least one row")
-    spark, period = docs.sparkSession, mixture.period
-    lanes = _one_period(spark, mixture)
-    rows = _in_lanes(docs, mixture, seed)
-
-    def slot_of(block: Column) -> Column:
-        share = F.nullif("share", F.lit(0))
-        return _quotient(block, share) * period + F.get("slots", (block % share).cast("int"))
-
-    first_missing = F.ceil(F.col("count") / block_rows)
-    supply = rows.groupBy("lane").count().join(F.broadcast(lanes), "lane")
-    horizon = supply.agg(F.min(slot_of(first_missing))).first()[0] or 0
-
-    ranked = scan(rows, ["lane"], ["draw"], rank=running_count()).join(F.broadcast(lanes), "lane")
-    block, share = _quotient(F.col("rank") - 1, F.lit(block_rows)), F.nullif("share", F.lit(0))
+    spark = docs.sparkSession
+    if isinstance(mixture, Mixture):
+        sources, sizes = _lanes_by_name(spark, mixture)
+    else:
+        sources, sizes = _lanes_by_share(mixture, block_rows)
+    *first_turns, period = accumulate((share * members for share, members in sizes), initial=0)
+    lanes = [
+        {"lane": lane, "share": share, "members": members, "first_turn": first_turns[lane]}
+        for lane, (share, members) in enumerate(sizes)
+    ]
+    lane_table = F.broadcast(spark.range(1).select(F.inline(_constant(lanes, _LANE))))
+    turns = tabled(_one_period(spark, [lane for lane in lanes if lane["share"]], period))
+    rows = _in_lanes(docs, sources, len(lanes) - 1, seed)
+    block, share = F.col("source_block"), F.nullif("share", F.lit(0))
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        turn = F.col("first_turn") + block % share * F.col("members") + F.col("member")
+        placed = blocks.join(lane_table, "lane").withColumn("turn", turn)
+        slot = _quotient(block, share) * period + F.col("slot")
+        return placed.join(turns, "turn", "left").withColumn("slot", slot)
+
+    first_missing = F.ceil(F.count("*") / block_rows).alias("source_block")
+    supply = with_slot(rows.groupBy("lane", "member").agg(first_missing))
+    horizon = supply.agg(F.min("slot")).first()[0] or 0
+
+    ranked = scan(rows, ["lane", "member"], ["draw"], rank=running_count())
+    before = F.col("rank") - 1
+    ranked = with_slot(ranked.withColumn("source_block", _quotient(before, F.lit(block_rows))))
     columns = {
-        "weight": F.col("share") / period,
+        "weight": F.zeroifnull(share / period),
         "source_block": block,
         "release": _release(block, share, period),
         "deadline": _deadline(block, share, period),
-        "slot": slot_of(block),
-        "position": slot_of(block) * block_rows + (F.col("rank") - 1) % block_rows,
-        "in_mix": F.coalesce(slot_of(block) < horizon, F.lit(False)),
+        "slot": F.col("slot"),
+        "position": F.col("slot") * block_rows + before % block_rows,
+        "in_mix": F.coalesce(F.col("slot") < horizon, F.lit(False)),
     }
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in columns)
     return ranked.select(*own, *(columns[name].alias(name) for name in SCHEDULE_COLUMNS))
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, block_rows: int = BLOCK_ROWS, seed: int = 0
+    docs: DataFrame, mixture: Mixture | DataFrame, block_rows: int = BLOCK_ROWS, seed: int = 0
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` puts in the mix, unchanged and in training order."""
     packed = docs.select("doc_id", "source", F.struct("*").alias("whole"))
@@ -131,30 +150,62 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _wide(number: Column) -> Column:
+    """A whole number whose products may exceed 64 bits."""
+    return number.cast("decimal(19, 0)")
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
+    return _quotient(_wide(block) * period, share)
 
 
 def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
+    return _quotient(_wide(block + 1) * period + (share - 1), share)
+
+
+def _released_before(slot: Column, share: Column, period: int) -> Column:
+    return _quotient(_wide(slot) * share + (period - 1), F.lit(period))
 
 
 def _constant(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _in_lanes(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    """Each ``row`` with its ``lane`` and ``draw``. Ranges of draws split up the large sources."""
-    spark = docs.sparkSession
-    names = _constant(sorted(mixture.shares), "string")
-    named = spark.range(1).select(F.posexplode(names).alias("lane", "source"))
-    ranges = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _lanes_by_name(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, list[tuple]]:
+    """Each ``source`` with its ``lane`` and ``member``, and each lane's share and member count.
+
+    The last lane is that of the others.
+    """
+    names = F.posexplode(_constant(sorted(mixture.shares), "string")).alias("lane", "source")
+    sources = spark.range(1).select(names, F.lit(0).alias("member"))
+    return F.broadcast(sources), [(share, 1) for share in mixture.lane_shares]
+
+
+def _lanes_by_share(targets: DataFrame, block_rows: int) -> tuple[DataFrame, list[tuple]]:
+    """Like :func:`_lanes_by_name`, with one lane per share. Names order lanes and members."""
+    shares = targets.select("source", F.ceil(F.col("target_rows") / block_rows).alias("share"))
+    blocks = sorted_blocks(shares.where(F.col("share") > 0), "share", "source")
+    lanes = blocks.groupBy("share").agg(F.count("*").alias("n"), F.min("source").alias("name"))
+    sizes = [(lane.share, lane.n) for lane in lanes.orderBy("name").collect()]
+    numbers = F.posexplode(_constant([share for share, _ in sizes], "long")).alias("lane", "share")
+    sources = (
+        scan(blocks, ["share"], ["source"], rank=running_count())
+        .join(F.broadcast(targets.sparkSession.range(1).select(numbers)), "share")
+        .select("source", "lane", (F.col("rank") - 1).alias("member"))
+    )
+    return tabled(sources), [*sizes, (0, 1)]
+
+
+def _in_lanes(docs: DataFrame, sources: DataFrame, others: int, seed: int) -> DataFrame:
+    """Each ``row`` with ``lane``, ``member`` and ``draw``. Ranges of draws split large sources."""
+    ranges = BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64("doc_id", F.lit(seed))
     return (
-        docs.select("source", draw.alias("draw"), F.struct("*").alias("row"))
-        .join(F.broadcast(named), "source", "left")
+        docs.select(F.col("source").alias("name"), draw.alias("draw"), F.struct("*").alias("row"))
+        .join(sources, F.col("name").eqNullSafe(F.col("source")), "left")
         .select(
-            F.coalesce("lane", F.lit(len(mixture.shares))).alias("lane"),
+            F.coalesce("lane", F.lit(others)).alias("lane"),
+            F.coalesce("member", F.lit(0)).alias("member"),
             F.shiftright("draw", 64 - ranges.bit_length()).alias(BLOCK),
             "draw",
             "row",
@@ -162,30 +213,96 @@ def _in_lanes(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     )
 
 
-def _one_period(spark: SparkSession, mixture: Mixture) -> DataFrame:
-    """Each ``lane`` with its ``share``, and the ``slots`` it wins by earliest deadline first."""
-    shares, period = _constant(mixture.lane_shares, "long"), mixture.period
+def _one_period(spark: SparkSession, lanes: list[dict], period: int) -> DataFrame:
+    """Each ``slot`` with the ``turn`` that wins it by earliest deadline first.
+
+    A lane's turns count up from its ``first_turn``, through all its members for each block.
+    """
+
+    def bid(lane: Column, done: Column) -> Column:
+        block = _quotient(done, lane.members)
+        return record(
+            deadline=_deadline(block, lane.share, period),
+            turn=lane.first_turn + done,
+            release=_release(block, lane.share, period),
+            done=done,
+            lane=lane,
+        )
 
     def serve(state: Column, slot: Column) -> Column:
-        def bid(done: Column, lane: Column) -> Column:
-            share = F.nullif(shares[lane], F.lit(0))
-            due = record(deadline=_deadline(done, share, period), lane=lane)
-            return F.when(_release(done, share, period) <= slot, due)
-
-        def served(winner: Column) -> Column:
-            done = F.transform(state.done, lambda n, lane: n + (lane == winner).cast("long"))
-            return record(done=done, winners=F.array_append(state.winners, winner))
-
-        return let(F.array_min(F.transform(state.done, bid)).lane, served)
-
-    idle = _constant([0] * len(mixture.lane_shares), "long")
-    start = record(done=idle, winners=empty_array("int"))
-    winners = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, serve).winners
-    slots = (
-        spark.range(1)
-        .select(F.posexplode(winners).alias("slot", "lane"))
-        .groupBy("lane")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        def served(turn: Column) -> Column:
+            bids = F.transform(
+                state.bids, lambda b: F.when(b.turn == turn, bid(b.lane, b.done + 1)).otherwise(b)
+            )
+            return record(bids=bids, turns=F.concat(state.turns, F.array(turn)))
+
+        return let(F.array_min(F.filter(state.bids, lambda b: b.release <= slot)).turn, served)
+
+    bids = F.transform("progress", lambda entry: bid(entry.lane, entry.done))
+    opening = record(bids=bids, turns=empty_array("long"))
+    turns = F.aggregate(F.sequence("start", "last"), opening, serve, lambda state: state.turns)
+    return (
+        _stretches(spark, lanes, period)
+        .select("start", F.posexplode_outer(turns).alias("step", "turn"))
+        .select("turn", (F.col("start") + F.col("step")).alias("slot"))
     )
-    lanes = spark.range(1).select(F.posexplode(shares).alias("lane", "share"))
-    return lanes.join(slots, "lane", "left")
+
+
+def _stretches(spark: SparkSession, lanes: list[dict], period: int) -> DataFrame:
+    """Runs of slots from ``start`` to ``last``, with the ``progress`` of all lanes before each.
+
+    No slot is idle, so the backlog at a slot is the number of blocks released before it less the
+    slots gone by. No deadline is missed, so only a source's newest block can be waiting. That
+    block's ``room`` is the lowest backlog since its release: no more blocks of its age or older
+    can still be waiting.
+    """
+    length, table = max(STRETCH_SLOTS, len(lanes)), _constant(lanes, _LANE)
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), period // length + 1)
+    start, share, released = F.col("start"), F.col("lane.share"), F.col("released")
+
+    def backlog(slot: Column) -> Column:
+        return F.aggregate(
+            table, -slot, lambda n, x: n + x.members * _released_before(slot, x.share, period)
+        )
+
+    since = F.greatest(start - length + 1, F.lit(0))
+    release = _release(released - 1, share, period)
+    skipped = F.greatest(release + 1 - since, F.lit(0)).cast("int")
+    same_block = Window.partitionBy("lane.lane", "released").orderBy("start")
+    newest = record(
+        deadline=_deadline(released - 1, share, period),
+        lane=F.col("lane"),
+        release=release,
+        room=F.min("lowest").over(same_block),
+        done=released * F.col("lane.members"),
+    )
+    last = F.least(start + length, F.lit(period)) - 1
+    return (
+        spark.range(0, period, length, tasks)
+        .toDF("start")
+        .withColumn("backlogs", F.transform(F.sequence(since, start), backlog))
+        .withColumn("lane", F.explode(table))
+        .withColumn("released", _released_before(start, share, period))
+        .withColumn("lowest", F.array_min(F.slice("backlogs", skipped + 1, length)))
+        .select("start", newest.alias("newest"))
+        .repartition(tasks, "start")
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list("newest"), asc=False).alias("newest"))
+        .select("start", last.alias("last"), _without_waiting(F.col("newest")).alias("progress"))
+    )
+
+
+def _without_waiting(newest: Column) -> Column:
+    """Take the waiting blocks off ``done``: from the latest deadline down, all that have room."""
+
+    def wait(entries: Column, block: Column) -> Column:
+        def left(entry: Column, waiting: Column) -> Column:
+            room = entry.room - waiting * (entry.release >= block.release).cast("long")
+            done = entry.done - waiting * (entry.lane.lane == block.lane.lane).cast("long")
+            return entry.withField("room", room).withField("done", done)
+
+        room = F.array_min(F.filter(entries, lambda entry: entry.release >= block.release).room)
+        waiting = F.least(block.lane.members, room)
+        return let(waiting, lambda n: F.transform(entries, lambda entry: left(entry, n)))
+
+    return F.aggregate(newest, newest, wait)
