@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing
-from tickloom.llm.warc import MANIFEST, read_archive, write_archive
+from tickloom.llm.warc import FILE_BYTES, MANIFEST, read_archive, write_archive
 from tickloom.sources.files import Folder
 
 SMALL = {"file_bytes": 6000, "shard_bytes": 50_000}
@@ -82,6 +82,19 @@ def test_files_are_sorted_rolled_and_made_of_linked_records(rows, archive):
     assert set() < set(values("WARC-Refers-To")) < set(values("WARC-Record-ID"))
 
 
+def test_the_default_sizes_roll_files_by_compressed_size(spark, folder):
+    # Made-up pages of 64 KB, which compress about fourfold, as web pages do.
+    def line(n):
+        return F.concat(F.sha2(F.concat_ws("-", "id", n), 256), F.lit("<br>" * 24))
+
+    html = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(400)), line), "")
+    crawl = spark.range(300).withColumns({"page_id": F.col("id"), "url": F.lit("u"), "html": html})
+    *rolled, last = sorted(write_archive(crawl, folder).collect())
+
+    assert rolled and all(0.99 * FILE_BYTES < file.bytes <= FILE_BYTES for file in rolled)
+    assert sum(file.records for file in [*rolled, last]) == 300
+
+
 def test_a_run_that_failed_before_its_manifest_is_repeated_to_the_same_bytes(
     spark, rows, archive, folder, monkeypatch, small_blocks
 ):

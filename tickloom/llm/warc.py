@@ -40,8 +40,10 @@ from tickloom.operators.scans import running_sum, scan
 from tickloom.session import tabled
 from tickloom.sources.files import Folder
 
-FILE_BYTES = 10**9
-SHARD_BYTES = 16 * 2**20
+# Files are measured compressed and shards uncompressed, and no file spans two shards. So that a
+# shard fills several files, keep it many times as large, and raise the two together.
+FILE_BYTES = 4 * 2**20
+SHARD_BYTES = 16 * FILE_BYTES
 MAX_SHARDS = 2**16
 MANIFEST = "manifest"
 
