@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing, words
+from tickloom.llm import jaccard_join
 from tickloom.llm.divide_skip import InvertedIndex
 from tickloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from tickloom.llm.lone_shingles import lone_counts
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -70,6 +73,49 @@ def test_skipping_known_groups_keeps_the_same_rows(spark, corpus, width, percent
     assert_same_rows(kept, [row for row in rows if row[0] in groups])
 
 
+def test_copies_that_just_miss_a_large_group_do_not_visit_all_its_blocks(spark, monkeypatch):
+    source, search, visits = random.Random(4), jaccard_join.search_tiles, []
+    original = words(source, 200)
+
+    def copy(number: int, changes: int) -> str:
+        places = source.sample(range(4, 196, 5), changes)
+        return " ".join(f"edit{number}" if n in places else word for n, word in enumerate(original))
+
+    def counted(sets, homes, planned, *rest, **options):
+        visits.append(planned.count())
+        return search(sets, homes, planned, *rest, **options)
+
+    monkeypatch.setattr(jaccard_join, "search_tiles", counted)
+    rows = [(n, copy(n, changes)) for n, changes in enumerate([0, *[1, 4, 5, 6] * 100])]
+    kept = drop_near_duplicates(documents(spark, rows), 5, 0.8, 2000)
+
+    groups = {row[2] for row in all_pairs(rows, 5, Fraction(4, 5))}
+    assert len(groups) == 201
+    assert_same_rows(kept, [row for row in rows if row[0] in groups])
+    assert sum(visits) < len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_links_at_the_threshold_are_found_between_blocks_of_mixed_sizes(spark, percent):
+    source, vocabulary = random.Random(5), [f"w{n}" for n in range(16)]
+    rows = [(n, " ".join(source.sample(vocabulary, source.randint(1, 16)))) for n in range(250)]
+    found = jaccard_groups(documents(spark, rows), 1, percent / 100, 20)
+    assert_same_rows(found, all_pairs(rows, 1, Fraction(percent, 100)))
+
+
+@pytest.mark.parametrize("chunk", [50, 2**20])
+def test_lone_shingles_are_counted_across_chunks_and_buckets(spark, chunk):
+    source = random.Random(6)
+    sets = {n * 1500: [2**63 - 1, *source.sample(range(-999, 999), n)] for n in range(70)}
+    sets |= {2**40: [-(2**63)], 2**40 + 1: []}
+    rows = spark.createDataFrame(list(sets.items()), "node long, shingles array<long>")
+
+    holders = Counter(shingle for members in sets.values() for shingle in members)
+    alone = Counter(node for node in sets for shingle in sets[node] if holders[shingle] == 1)
+    found = lone_counts(rows, "node", "shingles", F.size("shingles"), chunk)
+    assert_same_rows(found, list(alone.items()))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     source = random.Random(3)
     text, other = prose(source, 200), prose(source, 200)

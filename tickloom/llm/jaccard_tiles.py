@@ -5,6 +5,7 @@ nodes visit as queries. A *tile* is a block with one lane of its visitors, so th
 whole group of near copies.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -29,18 +30,19 @@ def in_blocks(prefixes: DataFrame, block_shingles: int) -> DataFrame:
     a ``party``: a set of nodes that need not visit each other.
     """
     weights = tabled(prefixes.groupBy("anchor").agg(F.sum("n_shingles").alias("weight")))
-    home = F.struct("weight", "anchor", _part(block_shingles))
+    home = _home(F.col("anchor"), block_shingles, is_group=False)
     return prefixes.join(weights, "anchor").withColumns({"home": home, "party": home})
 
 
 def merged_into_groups(homes: DataFrame, block_shingles: int) -> DataFrame:
     """Give each known group that outweighs a block new blocks of its own, which form one party.
 
-    Groups are named by ``root``. All other nodes stay where they are, so parties stay few.
+    Groups are named by ``root``. All other nodes stay where they are, so parties stay few. Groups
+    come after all other blocks, so that a large group never travels to the strays around it.
     """
     weights = homes.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
     large = tabled(weights.where(F.col("weight") > block_shingles))
-    home = F.struct("weight", (-1 - F.col("root")).alias("anchor"), _part(block_shingles))
+    home = _home(F.col("root"), block_shingles, is_group=True)
     stays = F.when(F.col("weight").isNull(), F.col("home"))
     return (
         homes.drop("weight")
@@ -50,34 +52,55 @@ def merged_into_groups(homes: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def all_visits(homes: DataFrame) -> DataFrame:
+def all_visits(homes: DataFrame, ratio: Fraction) -> DataFrame:
     """Each ``block`` that a node must visit to meet all possible partners of other parties once.
 
-    A party visits the blocks of later parties with which it shares a prefix shingle.
+    A party has a route to the blocks of later parties with which it shares a prefix shingle. Of
+    its nodes, only those take it that share as many as a partner there would.
     """
-    postings = homes.select("party", "home", F.explode("prefix").alias("shingle"))
-    hosts = postings.toDF("host", "block", "shingle").distinct()
-    routes = postings.drop("home").distinct().join(hosts, "shingle").where("party < host")
-    return homes.join(routes.select("party", "block").distinct(), "party")
+    postings = homes.select("party", "home", "n_shingles", F.explode("prefix").alias("shingle"))
+    hosts = (
+        postings.toDF("host", "block", "n_shingles", "shingle")
+        .groupBy("host", "block", "shingle")
+        .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+    )
+    routes = tabled(
+        postings.select("party", "shingle")
+        .distinct()
+        .join(hosts, "shingle")
+        .where("party < host")
+        .groupBy("party", "block")
+        .agg(
+            F.collect_list("shingle").alias("common"),
+            F.min("smallest").alias("smallest"),
+            F.max("largest").alias("largest"),
+        )
+    )
+    return homes.join(routes, "party").where(_may_find_partner(ratio))
 
 
 def envoy_visits(homes: DataFrame) -> DataFrame:
     """A few visits that are likely to link the blocks of one group of near copies.
 
     Each block sends its most typical node to the last block of each of that node's prefix shingles.
+    It also receives the most typical holder of each, as many copies link only with their original.
     """
+    guest = F.struct("typicality", "node", "n_shingles", "home").alias("guest")
     hosts = (
-        homes.select("home", F.explode("prefix").alias("shingle"))
+        homes.select("home", guest, F.explode("prefix").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.max("home").alias("block"))
+        .agg(F.max("home").alias("block"), F.max("guest").alias("guest"))
     )
     envoy = F.max(F.struct("typicality", "node", "n_shingles", "prefix")).alias("envoy")
+    sent = F.struct("node", "n_shingles", "home", "block")
+    taken = F.struct("guest.node", "guest.n_shingles", "guest.home", F.col("home").alias("block"))
     return (
         homes.groupBy("home")
         .agg(envoy)
         .select("home", "envoy.*", F.explode("envoy.prefix").alias("shingle"))
         .join(hosts, "shingle")
-        .where("home < block")
+        .select(F.inline(F.array(sent, taken)))
+        .where("home != block")
         .select("node", "n_shingles", "block")
         .distinct()
     )
@@ -120,8 +143,25 @@ def search_tiles(
     )
 
 
-def _part(block_shingles: int) -> Column:
-    return _one_of(F.ceil(F.col("weight") / block_shingles), "part")
+def _may_find_partner(ratio: Fraction) -> Column:
+    """Whether a node has enough ``common`` shingles for a partner of ``smallest`` to ``largest``.
+
+    At threshold ``t``, partners of sizes ``a <= b`` share at least ``t * (a + b) / (1 + t)``
+    shingles, of which fewer than ``t * b`` come after the prefix that ends first. So their
+    prefixes share more than ``t * (a - t * b) / (1 + t)``, which is least at an end of the range.
+    """
+    above, below = ratio.numerator, ratio.denominator
+    size, smallest, largest = map(F.col, ("n_shingles", "smallest", "largest"))
+    scaled = F.least(smallest * below - size * above, size * below - largest * above)
+    margin = F.greatest(F.call_function("div", scaled, F.lit(below)), F.lit(0))
+    shared = F.size(F.array_intersect("common", "prefix")).cast("long")
+    sizes_fit = (largest * below >= size * above) & (size * below >= smallest * above)
+    return sizes_fit & (shared * (above + below) > margin * above)
+
+
+def _home(anchor: Column, block_shingles: int, is_group: bool) -> Column:
+    part = _one_of(F.ceil(F.col("weight") / block_shingles), "part")
+    return F.struct(F.lit(is_group).alias("is_group"), "weight", anchor.alias("anchor"), part)
 
 
 def _one_of(choices: Column, name: str) -> Column:
@@ -156,12 +196,13 @@ def _search_tile(ratio: Fraction, entries: list[_Entry]) -> Iterator[tuple[int,
     nodes = np.array([member.node for member in members])
     copies = np.array([member.copies for member in members])
     links, groups = np.zeros_like(copies), np.arange(len(members))
+    smallest, share = int(index.sizes.min()), ratio / (1 + ratio)
 
     for place, query in enumerate(entries):
         if not query.is_query:
             continue
         size = len(query.shingles)
-        needed = -(-size * ratio.numerator // ratio.denominator)
+        needed = math.ceil(max(size * ratio, (size + smallest) * share))
         found, overlaps = index.search(query.shingles, needed, min(place, len(members)))
         unions = size + index.sizes[found] - overlaps
         partners = found[overlaps * ratio.denominator >= unions * ratio.numerator]
