@@ -59,6 +59,25 @@ def test_no_commit_exceeds_the_batch_size_and_the_highest_offset_wins(spark, dat
     assert tuples(database.read().select("close")) == [(1,), (1,), (2,), (2,), (2,)]
 
 
+def test_an_upsert_into_a_new_table_reads_no_candles_of_other_keys(spark, database):
+    other, first, second = candle(0, symbol="Z"), candle(0, symbol="A"), candle(10, symbol="A")
+    database.upsert(to_frame(spark, CANDLE, [other]))
+    database._execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '5')")
+
+    # A scan of the table would wait for this uncommitted change, and time out.
+    with database._connection() as writer:
+        writer.setAutoCommit(False)
+        writer.createStatement().executeUpdate(
+            """UPDATE "odd ""name" SET "close" = 0 WHERE "symbol" = 'Z'"""
+        )
+        try:
+            assert database.upsert(to_frame(spark, CANDLE, [first, second])) == 2
+        finally:
+            writer.rollback()
+
+    assert_same_rows(database.read(), to_frame(spark, CANDLE, [other, first, second]))
+
+
 def test_numbers_that_are_not_finite_survive(spark, database):
     rows = to_frame(spark, CANDLE, [candle(0, 0.1, high=INF, low=-INF, vwap=NAN)])
     database.upsert(rows)
