publish_stack_metrics: expand to samples only in the writing task

Symptom: Tasks sorted rows that had already been multiplied, twelve ticks per record and then up to eighteen samples per tick. These compress so well that partitions sized by shuffle bytes were very large in memory.
Evidence: On 0.02 GB the write sorted 8,174,550 shuffled samples in 15 tasks and held up to 151 MB in one, although no task read more than 8 MB of shuffle.
Fix: Scan only the ticks that have a record, cut the grid into stretches of time of about 200,000 samples, and expand each stretch in the task that sorts and writes it. The number of tasks follows the data; the table stays partitioned by date, sorted and atomically replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1058 -> 1007 s, shuffle 2.07 -> 0.95 GB, spill 0.39 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 872 -> 143 MB; at 6 GB of input CPU 3969 -> 3345 s, shuffle 12.69 -> 5.84 GB, spill 3.04 -> 0.00 GB, read 2.00 -> 2.02 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 1010 -> 956 s, shuffle 2.12 -> 0.99 GB, spill 0.40 -> 0.00 GB, read 0.35 -> 0.33 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 872 -> 143 MB.

@@ -1,5 +1,6 @@
 """The stack's own records as metric samples, as if its processes had been scraped."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,14 @@ from tickloom.functions.times import HOUR, MICROS, MINUTE
 from tickloom.operators.blocks import BLOCK, balanced_blocks
 from tickloom.operators.connections import connection_state
 from tickloom.operators.deliveries import delivery_totals
-from tickloom.operators.scans import Scan, running_count, running_max, running_sum, scan
+from tickloom.operators.scans import Scan, following, running_count, running_max, running_sum, scan
 from tickloom.schemas import METRIC_SAMPLES
 from tickloom.session import checkpointed
 
 # An instance is sampled for this long after each of its records.
 ALIVE_SECONDS = MINUTE
+# About how many samples a task gets: few enough to sort in memory and to fit one file of a table.
+TASK_SAMPLES = 200_000
 
 _STEP = SCRAPE_SECONDS * MICROS
 _PROCESS = ["instance", "run_id"]
@@ -78,20 +81,20 @@ def consumer_samples(flush_log: DataFrame) -> DataFrame:
 
 
 def _on_grid(records: DataFrame, totals: Mapping[str, Scan]) -> DataFrame:
-    """For each instance and ``tick`` at which it is alive, its greatest ``state`` and totals."""
+    """For each instance and ``tick`` at which it is alive, its greatest ``state`` and totals.
+
+    Nothing changes between records, so only the ticks that have one are scanned. Each is then
+    repeated until the next, or for as long as it keeps the instance alive.
+    """
     merged = [F.max("state").alias("state"), *(F.sum(name).alias(name) for name in totals)]
     by_tick = records.groupBy("instance", ceil_to("at", _STEP).alias("tick"))
-    busy = checkpointed(by_tick.agg(*merged))
     tick = F.col("tick")
-    alive = F.sequence(tick, tick + ALIVE_SECONDS * MICROS - _STEP, F.lit(_STEP))
-    ticks = (
-        busy.select("instance", F.explode(alive).alias("tick"))
-        .unionByName(busy, allowMissingColumns=True)
-        .groupBy("instance", "tick")
-        .agg(*merged)
-        .withColumn(BLOCK, floor_div(tick, HOUR * MICROS))
-    )
-    return scan(ticks, ["instance"], ["tick"], state=running_max("state"), **totals)
+    busy = by_tick.agg(*merged).withColumn(BLOCK, floor_div(tick, HOUR * MICROS))
+    scans = {"state": running_max("state"), "next_tick": following(tick), **totals}
+    changes = checkpointed(scan(busy, ["instance"], ["tick"], **scans))
+    until = F.least("next_tick", tick + ALIVE_SECONDS * MICROS)
+    alive = F.sequence(tick, until - _STEP, F.lit(_STEP))
+    return changes.select("instance", F.explode_outer(alive).alias("tick"), "state", *totals)
 
 
 def _reading(metric: str, value: Column, le: float | None = None) -> Column:
@@ -103,6 +106,13 @@ def _reading(metric: str, value: Column, le: float | None = None) -> Column:
 
 
 def _as_samples(grid: DataFrame, service: str, readings: Sequence[Column]) -> DataFrame:
+    """One row per tick and reading, in partitions that each hold a short stretch of time.
+
+    The grid is cut before it is multiplied, and by rows: samples compress so well that
+    partitions sized by their shuffled bytes are too large to sort in memory.
+    """
+    tasks = max(math.ceil(grid.count() * len(readings) / TASK_SAMPLES), 1)
+    stretches = grid.repartitionByRange(tasks, "tick", "instance")
     ts = F.timestamp_micros("tick").alias("ts")
-    samples = grid.select("instance", ts, F.inline(F.array(*readings)))
+    samples = stretches.select("instance", ts, F.inline(F.array(*readings)))
     return samples.withColumn("service", F.lit(service)).select(*METRIC_SAMPLES.names)

@@ -55,6 +55,7 @@ class KeyedTable:
     The first entry of ``partition_by``, if there is one, must be a date. A write fails if it
     has a null where ``schema`` allows none. If ``revision`` names a column, an upsert never
     replaces a row by one with a lower value there; rows may also come without one.
+    Without ``rebalance``, a write sorts rows in the tasks that they come in and shuffles nothing.
     """
 
     def __init__(
@@ -66,6 +67,7 @@ class KeyedTable:
         partition_by: Mapping[str, Column] | None = None,
         grace_s: float = GRACE_SECONDS,
         revision: str | None = None,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -75,6 +77,7 @@ class KeyedTable:
         self.revision = revision
         self._folder = Folder(spark, path)
         self._grace_s = grace_s
+        self._rebalance = rebalance
         self._version = Version(number=0, files={}, batch_id=-1)
         self._replaced: deque[tuple[float, str]] = deque()
 
@@ -207,8 +210,9 @@ class KeyedTable:
         write = self._folder.new_name("data/write=")
         columns = list(self.partition_by)
         checked = self._in_schema(rows).select(*map(_checked, self.schema))
+        spread_by, sort_by = (columns, self.key) if self._rebalance else ([], columns + self.key)
         try:
-            writer = clustered(checked.withColumns(self.partition_by), columns, self.key).write
+            writer = clustered(checked.withColumns(self.partition_by), spread_by, sort_by).write
             writer = writer.partitionBy(*columns).option("maxRecordsPerFile", FILE_ROWS)
             writer.parquet(self._folder.path_of(write))
         except Exception:

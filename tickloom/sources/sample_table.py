@@ -8,6 +8,11 @@ from tickloom.sources.keyed_table import KeyedTable
 
 
 def sample_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Samples partitioned by UTC date, and sorted so that a read skips other metrics and times."""
+    """Samples partitioned by UTC date, and sorted so that a read skips other metrics and times.
+
+    A write keeps the partitions of its rows, which should be short stretches of time like those
+    of :mod:`tickloom.operators.stack_metrics`.
+    """
     key = ["metric", "ts", "service", "instance", "le"]
-    return KeyedTable(spark, path, METRIC_SAMPLES, key, {"sample_date": utc_date("ts")})
+    layout = {"sample_date": utc_date("ts")}
+    return KeyedTable(spark, path, METRIC_SAMPLES, key, layout, rebalance=False)
