@@ -7,6 +7,7 @@ import pytest
 from tests.builders import at, candle, micros, to_frame
 from tests.compare import tuples
 from tickloom import catalog
+from tickloom.models.trend_rules import daily_earnings
 from tickloom.operators import requests, time_joins
 from tickloom.operators.frames import accepted_trades, classify_frames
 from tickloom.operators.panels import vwap_series
@@ -82,6 +83,14 @@ def test_the_health_dashboard_reads_only_its_range(plan_of):
     assert pushed and all("GreaterThanOrEqual(ts," in filters for filters in pushed)
 
 
+def test_all_trend_rules_share_one_short_sliding_frame(spark, awkward, explain):
+    plan = explain(lambda: daily_earnings(read_table(spark, awkward, "stored_candles")))
+
+    assert re.findall(r"(?:avg|sum)\(close#\d+\) window.*?RowFrame, (-\d+)", plan) == ["-4"]
+    assert len(re.findall(r"Sort \[.*position#", plan)) == 1
+    assert plan.index("Generate inline") < plan.index("HashAggregate")
+
+
 def test_filters_do_not_make_the_jvm_parse_json_again(spark, awkward, explain, plan_of):
     frames = read_table(spark, awkward, "feed_frames")
     plans = explain(lambda: accepted_trades(classify_frames(frames))), plan_of("candle_freshness")

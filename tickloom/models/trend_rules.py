backtest_trend_rules: work out all rules in one shared pass

Symptom: The backtest took 1,025 JVM CPU seconds a GB to compare six moving averages.
Evidence: On 900,000 candles the window stage took 40 JVM CPU seconds and no other stage more than 2. Each rule asked for four sliding means, which Spark adds up anew for every candle, and each candle became nine rows before the daily totals.
Fix: The rules share their work. All means come from one sliding sum of five closes, the previous position is a lag, and rules become rows only after the daily totals. For this, trailing also takes steps that build on each other.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 187 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 48 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3329 -> 517 s, shuffle 1.87 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 202 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 632 -> 214 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,5 +1,6 @@
 """A walk-forward backtest of moving-average rules, with a cost for every change of position."""
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite_positive
 from tickloom.functions.times import utc_date
 from tickloom.operators.blocks import time_blocks
-from tickloom.operators.scans import trailing
+from tickloom.operators.scans import TRAILING_BLOCK_ROWS, trailing
 
 FAST_CANDLES = (5, 10, 20)
 SLOW_CANDLES = (30, 60, 120)
@@ -16,44 +17,27 @@ SWITCH_COST = 0.001
 # Means and totals this close count as equal, so that rounding decides nothing.
 TOLERANCE = 1e-9
 
+_RULES = tuple(product(FAST_CANDLES, SLOW_CANDLES))
+_REACH = max(SLOW_CANDLES)
+# Every mean covers a whole number of runs of this many candles.
+_RUN = math.gcd(*FAST_CANDLES, *SLOW_CANDLES)
+
 
 def daily_earnings(candles: DataFrame) -> DataFrame:
     """What every rule earned on each symbol and UTC date, beside the return of just holding.
 
     A rule holds the symbol after a candle if its fast mean of closes is above its slow one.
     """
-
-    def outcomes(rows: WindowSpec) -> dict[str, Column]:
-        def holds(fast: int, slow: int, ago: int) -> Column:
-            frames = (rows.rowsBetween(1 - count - ago, -ago) for count in (fast, slow))
-            quick, calm = map(F.avg("close").over, frames)
-            return (F.col("position") - ago >= slow) & (quick > (1 + TOLERANCE) * calm)
-
-        rules = (
-            F.struct(
-                F.lit(fast).alias("fast"),
-                F.lit(slow).alias("slow"),
-                holds(fast, slow, 1).alias("held"),
-                holds(fast, slow, 0).alias("holds"),
-            )
-            for fast, slow in product(FAST_CANDLES, SLOW_CANDLES)
-        )
-        change = F.zeroifnull(F.log("close") - F.log(F.lag("close").over(rows)))
-        return {"rules": F.array(*rules), "change": change}
-
     priced = candles.where(finite_positive("close")).select("symbol", "window_start", "close")
     blocks = time_blocks(priced, "window_start")
-    switches = F.count_if(F.col("held") != F.col("holds"))
-    gains = F.sum(F.when(F.col("held"), F.col("change")).otherwise(0.0))
+    steps = [_latest_run, _earlier_runs, _positions, _since_previous_candle]
+    # A block and its overlap then fit a window's plain row buffer, so no step takes sort memory.
+    block_rows = TRAILING_BLOCK_ROWS - _REACH
     return (
-        trailing(blocks, ["symbol"], ["window_start"], max(SLOW_CANDLES), outcomes)
-        .select("symbol", utc_date("window_start").alias("trade_date"), "change", F.inline("rules"))
-        .groupBy("symbol", "trade_date", "fast", "slow")
-        .agg(
-            (gains - SWITCH_COST * switches).alias("net_return"),
-            switches.alias("switches"),
-            F.sum("change").alias("hold_return"),
-        )
+        trailing(blocks, ["symbol"], ["window_start"], _REACH, steps, block_rows)
+        .groupBy("symbol", utc_date("window_start").alias("trade_date"))
+        .agg(F.array(*(_earnings(*rule) for rule in _RULES)).alias("rules"))
+        .select("symbol", "trade_date", F.inline("rules"))
     )
 
 
@@ -75,3 +59,48 @@ def walk_forward(earnings: DataFrame) -> DataFrame:
         .agg(F.min(outcome).alias("outcome"))
         .select("symbol", "trade_date", "outcome.*")
     )
+
+
+def _latest_run(rows: WindowSpec) -> dict[str, Column]:
+    return {"run_0": F.sum("close").over(rows.rowsBetween(1 - _RUN, Window.currentRow))}
+
+
+def _earlier_runs(rows: WindowSpec) -> dict[str, Column]:
+    return {f"run_{ago}": F.lag("run_0", ago).over(rows) for ago in range(_RUN, _REACH, _RUN)}
+
+
+def _mean(count: int) -> Column:
+    """The mean of the last ``count`` closes, from the sums of their runs.
+
+    Spark would add up a sliding frame anew for every row and mean, and a difference of running
+    totals would lose its precision after one outsized close.
+    """
+    return sum(F.col(f"run_{ago}") for ago in range(0, count, _RUN)) / count
+
+
+def _positions(_: WindowSpec) -> dict[str, Column]:
+    def holds(fast: int, slow: int) -> Column:
+        return (F.col("position") >= slow) & (_mean(fast) > (1 + TOLERANCE) * _mean(slow))
+
+    return {f"holds_{fast}_{slow}": holds(fast, slow) for fast, slow in _RULES}
+
+
+def _since_previous_candle(rows: WindowSpec) -> dict[str, Column]:
+    held = {
+        f"held_{fast}_{slow}": F.lag(f"holds_{fast}_{slow}", default=False).over(rows)
+        for fast, slow in _RULES
+    }
+    return {**held, "change": F.zeroifnull(F.log("close") - F.log(F.lag("close").over(rows)))}
+
+
+def _earnings(fast: int, slow: int) -> Column:
+    held, holds = F.col(f"held_{fast}_{slow}"), F.col(f"holds_{fast}_{slow}")
+    switches = F.count_if(held != holds)
+    gains = F.sum(F.when(held, F.col("change")).otherwise(0.0))
+    return F.struct(
+        F.lit(fast).alias("fast"),
+        F.lit(slow).alias("slow"),
+        (gains - SWITCH_COST * switches).alias("net_return"),
+        switches.alias("switches"),
+        F.sum("change").alias("hold_return"),
+    )

@@ -19,6 +19,8 @@ from tickloom.operators.blocks import BLOCK
 
 TRAILING_BLOCK_ROWS = 4096
 
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -122,25 +124,23 @@ def trailing(
     keys: Sequence[str],
     order: Sequence[str],
     reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: WindowColumns | Sequence[WindowColumns],
     block_rows: int = TRAILING_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``position`` and window ``columns`` that look at most ``reach`` rows back.
 
     ``rows`` needs a ``block`` column. Once numbered, they are cut into blocks of
     ``block_rows``, each of which also gets a copy of the ``reach`` rows before it.
+    ``columns`` may be steps that build on each other; ``reach`` must then cover them together.
     """
     position = F.col("position")
     home = floor_div(position, block_rows)
     needed_in = F.sequence(home, floor_div(position + reach, block_rows))
     window = Window.partitionBy(*keys, BLOCK).orderBy(position)
-    return (
-        scan(rows, keys, order, position=running_count())
-        .withColumn(BLOCK, F.explode(needed_in))
-        .withColumns(dict(columns(window)))
-        .where(F.col(BLOCK) == home)
-        .drop(BLOCK)
-    )
+    rows = scan(rows, keys, order, position=running_count()).withColumn(BLOCK, F.explode(needed_in))
+    for step in [columns] if callable(columns) else columns:
+        rows = rows.withColumns(dict(step(window)))
+    return rows.where(F.col(BLOCK) == home).drop(BLOCK)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
