@@ -231,6 +231,61 @@ def test_a_batch_writes_only_its_own_ids(spark, trades, folder):
     assert tuples(spark.read.parquet(*added).select("agg_trade_id")) == [(3,)]
 
 
+def test_ids_are_not_regrouped_and_only_a_short_batch_is_joined_with_the_memory(
+    trades, folder, monkeypatch
+):
+    def plans_given_to(owner: type) -> list[str]:
+        append, plans = owner.append, []
+
+        def spy(sink, rows, batch_id):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            append(sink, rows, batch_id)
+
+        monkeypatch.setattr(owner, "append", spy)
+        return plans
+
+    passed, remembered = plans_given_to(ParquetLog), plans_given_to(KeyedTable)
+    job = first_deliveries_job(trades.stream, ParquetLog(f"{folder}/clean"), folder)
+    short, long = [trade(2, 1, 1.0), trade(3, 2, 1.0)], [trade(4, 3, 1.0), trade(5, 900, 1.0)]
+    trades.feed(job, [trade(1, 0, 1.0)], short, long)
+
+    assert [plan.count("InMemoryRelation") for plan in passed] == [1, 2, 1]
+    assert [plan.split()[0] for plan in remembered] == ["Project"] * 3
+
+
+@pytest.mark.parametrize("last_s", [1001, 2000])
+def test_the_latest_of_several_sightings_in_the_memory_decides(spark, trades, folder, last_s):
+    log = ParquetLog(f"{folder}/clean")
+    trades.feed(
+        first_deliveries_job(trades.stream, log, folder),
+        [trade(1, 0, 1.0)],
+        [trade(2, 500, 1.0, agg_trade_id=1), *(trade(n, 500, 1.0) for n in range(3, 50))],
+        [trade(50, 1000, 1.0, agg_trade_id=1), trade(51, last_s, 1.0)],
+    )
+
+    passed = tuples(log.read(spark, RAW_TRADES).select("log_offset"))
+    assert passed == [(n,) for n in (1, *range(3, 50), 51)]
+
+
+@pytest.mark.parametrize("last_s", [1211, 2000])
+def test_the_memory_with_copies_nulls_and_an_empty_batch(spark, trades, folder, last_s):
+    def nameless(offset: int, seconds: float) -> list[dict]:
+        no_symbol = trade(offset, seconds, 1.0, symbol=None, agg_trade_id=1)
+        return [no_symbol, trade(offset + 1, seconds, 1.0, agg_trade_id=None)]
+
+    log = ParquetLog(f"{folder}/clean")
+    trades.feed(
+        first_deliveries_job(trades.stream, log, folder),
+        [*[trade(1, 590, 1.0)] * 2, trade(2, 610, 1.0, agg_trade_id=1), *nameless(3, 610)],
+        [],
+        [trade(5, 0, 1.0, appended_at=None)],
+        [trade(6, 1210, 1.0, agg_trade_id=1), *nameless(7, 1210), trade(9, last_s, 1.0)],
+    )
+
+    passed = tuples(log.read(spark, RAW_TRADES).select("log_offset"))
+    assert passed == [(1,), (3,), (4,), (7,), (8,), (9,)]
+
+
 def test_the_pause_between_alerts_spans_batches(spark, trades, folder, feed_with_crash):
     log = ParquetLog(f"{folder}/alerts")
     job = alerts.price_alerts_job(trades.stream, log, folder)

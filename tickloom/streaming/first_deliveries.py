@@ -35,16 +35,23 @@ def first_deliveries_job(
         if seen.has_applied(batch_id):
             return
         with cached(_arrivals(batch, memory_s)) as arrivals:
-            remembered = seen.read().join(arrivals, list(TRADE_KEY), "left_semi")
+            times = F.min("appended_at"), F.max("last_seen")
+            oldest, newest = arrivals.agg(*map(F.unix_micros, times)).first()
+            remembered = seen.read()
+            # Narrowing the memory to the ids of a batch takes another pass over that batch,
+            # which pays only if it is the shorter of the two.
+            if newest is None or newest - oldest < memory_s * MICROS:
+                remembered = remembered.join(arrivals, list(TRADE_KEY), "left_semi")
             known = arrivals.unionByName(remembered.select(*_SEEN.names), allowMissingColumns=True)
             clean_log.append(_new_trades(known, memory_s).select(*batch.columns), batch_id)
-            _remember(seen, arrivals, memory_s, batch_id)
+            if newest is not None:
+                _remember(seen, arrivals, newest - memory_s * MICROS, batch_id)
 
     return Job.for_each_batch(trades, filter_batch, folder)
 
 
 def remembered_ids(spark: SparkSession, folder: str) -> KeyedTable:
-    """The state of :func:`first_deliveries_job`: when each recent batch last saw its ids."""
+    """The state of :func:`first_deliveries_job`: recent sightings of ids; the latest counts."""
     layout = {"seen_date": utc_date("last_seen"), "minute": period_number("last_seen", MINUTE)}
     return KeyedTable(spark, f"{folder}/seen_ids", _SEEN, _SEEN.names, layout, grace_s=0)
 
@@ -68,20 +75,17 @@ def _arrivals(trades: DataFrame, memory_s: int) -> DataFrame:
 
 def _new_trades(arrivals: DataFrame, memory_s: int) -> DataFrame:
     """The arrivals that repeat nothing; remembered ids have no arrival time and sort first."""
-    in_order = Window.partitionBy(*trade_identity()).orderBy(F.asc_nulls_first("appended_at"))
+    order = F.asc_nulls_first("appended_at"), "last_seen"
+    in_order = Window.partitionBy(*trade_identity()).orderBy(*order)
     repeats = F.col("appended_at") <= plus_seconds("seen_before", memory_s)
     return arrivals.withColumn("seen_before", F.lag("last_seen").over(in_order)).where(
         F.col("appended_at").isNotNull() & ~repeats.eqNullSafe(True)
     )
 
 
-def _remember(seen: KeyedTable, arrivals: DataFrame, memory_s: int, batch_id: int) -> None:
-    """Add the ids of one batch, and forget the minutes that ended over ``memory_s`` before it."""
-    newest = arrivals.agg(F.unix_micros(F.max("last_seen"))).first()[0]
-    if newest is None:
-        return
-    horizon = newest - memory_s * MICROS
+def _remember(seen: KeyedTable, arrivals: DataFrame, horizon: int, batch_id: int) -> None:
+    """Add a batch's ids from ``horizon`` (epoch microseconds) on, and forget earlier minutes."""
     recent = arrivals.dropna(subset=TRADE_KEY).where(F.unix_micros("last_seen") >= horizon)
-    seen.append(recent.groupBy(*TRADE_KEY).agg(F.max("last_seen").alias("last_seen")), batch_id)
+    seen.append(recent.select(*_SEEN.names), batch_id)
     first_minute = horizon // (MINUTE * MICROS)
     seen.drop({name for name in seen.partitions() if int(name.rpartition("=")[2]) < first_minute})
